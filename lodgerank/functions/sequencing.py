@@ -38,6 +38,7 @@ def chunked_sequence(
     *,
     index: str = "seq",
     previous: Sequence[str] = (),
+    following: Sequence[str] = (),
     sums_before: Sequence[str] = (),
     first: Sequence[str] = (),
 ) -> DataFrame:
@@ -50,7 +51,8 @@ def chunked_sequence(
     needed; only the per-chunk summary moves.
 
     Adds ``index``; ``prev_<c>`` (value of the previous row in the group) for
-    ``previous``; ``sum_before_<c>`` and ``nulls_before_<c>`` (sum of the
+    ``previous``; ``next_<c>`` (value of the next row) for ``following``;
+    ``sum_before_<c>`` and ``nulls_before_<c>`` (sum of the
     non-null values and count of nulls over all earlier rows) for
     ``sums_before``; ``first_<c>`` (value on the group's first row) for
     ``first``.
@@ -68,6 +70,8 @@ def chunked_sequence(
     local_cols = [F.row_number().over(w).alias("_lrn")]
     for c in previous:
         local_cols.append(F.lag(c).over(w).alias(f"_lprev_{c}"))
+    for c in following:
+        local_cols.append(F.lead(c).over(w).alias(f"_lnext_{c}"))
     for c in sums_before:
         local_cols.append(F.sum(c).over(w_before).alias(f"_lsum_{c}"))
         local_cols.append(
@@ -79,6 +83,8 @@ def chunked_sequence(
     aggs = [F.count(F.lit(1)).alias("_n")]
     for c in previous:
         aggs.append(F.max(F.struct(*ordered, F.col(c).alias("v")))["v"].alias(f"_last_{c}"))
+    for c in following:
+        aggs.append(F.min(F.struct(*ordered, F.col(c).alias("v")))["v"].alias(f"_head_{c}"))
     for c in sums_before:
         aggs.append(F.sum(c).alias(f"_csum_{c}"))
         aggs.append(F.sum(F.col(c).isNull().cast("long")).alias(f"_cnull_{c}"))
@@ -89,9 +95,11 @@ def chunked_sequence(
     ws = Window.partitionBy(*keys).orderBy(chunk)
     ws_before = ws.rowsBetween(Window.unboundedPreceding, -1)
     ws_upto = ws.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    off_cols = [F.coalesce(F.sum("_n").over(ws_before), F.lit(0)).alias("_off")]
+    off_cols = [F.coalesce(F.sum("_n").over(ws_before), F.lit(0)).alias("_off"), F.col("_n").alias("_cn")]
     for c in previous:
         off_cols.append(F.lag(f"_last_{c}").over(ws).alias(f"_cprev_{c}"))
+    for c in following:
+        off_cols.append(F.lead(f"_head_{c}").over(ws).alias(f"_cnext_{c}"))
     for c in sums_before:
         off_cols.append(F.sum(f"_csum_{c}").over(ws_before).alias(f"_csumb_{c}"))
         off_cols.append(
@@ -110,6 +118,12 @@ def chunked_sequence(
             .otherwise(F.col(f"_lprev_{c}"))
             .alias(f"prev_{c}")
         )
+    for c in following:
+        result.append(
+            F.when(F.col("_lrn") == F.col("_cn"), F.col(f"_cnext_{c}"))
+            .otherwise(F.col(f"_lnext_{c}"))
+            .alias(f"next_{c}")
+        )
     for c in sums_before:
         result.append(
             (
@@ -127,6 +141,21 @@ def chunked_sequence(
     return out.select(*result)
 
 
+def reliable_checkpoint(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the session's shared checkpoint folder and continue
+    from there: later reads see exactly these rows, even after executor loss."""
+    from lodgerank.sources.files import work_root
+
+    work_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
+def ordered_partitions(df: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Rows range-partitioned and sorted by ``order``, with ``_pid`` = the
+    partition number, which never decreases along the order."""
+    return df.orderBy(*[_col(c) for c in order]).withColumn("_pid", F.spark_partition_id())
+
+
 def dense_index(df: DataFrame, order: Sequence[Column | str], name: str = "row_id") -> DataFrame:
     """Add ``name`` = 1..n over the whole frame in ``order`` (a total order).
 
@@ -135,11 +164,10 @@ def dense_index(df: DataFrame, order: Sequence[Column | str], name: str = "row_i
     shuffle partitions, not by the data.
     """
     cols = list(df.columns)
-    ordered = (
-        df.orderBy(*[_col(c) for c in order])
-        .withColumn("_pid", F.spark_partition_id())
-        .withColumn("_mid", F.monotonically_increasing_id())
-    )
+    ordered = ordered_partitions(df, order).withColumn("_mid", F.monotonically_increasing_id())
+    # Partition ids only mean something for one execution of the sort, and
+    # the ids are read twice below; a reliable checkpoint fixes them once.
+    ordered = reliable_checkpoint(ordered)
     per_part = ordered.groupBy("_pid").agg(
         F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_m0")
     )

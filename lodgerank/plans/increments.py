@@ -1,0 +1,169 @@
+"""Tables that grow or change batch by batch and can be rerun safely.
+
+Plain Parquet folders have no transactions, so both tables here keep a small
+commit log next to their data: a batch first writes its data folder
+(overwriting any half-written attempt), then records a commit.  Readers only
+see committed data, a batch that already committed is skipped when run
+again, and a batch stopped half-way is simply redone.
+
+* ``IncrementalLog`` appends the bookings of each arrival batch that are not
+  yet in the table (by booking_id) as a new part.
+* ``CatalogueTable`` keeps the catalogue's state (with the time and id of the
+  change that set each row, and tombstones for deletes) as versions; each
+  batch of changes produces the next version.  A change only wins over the
+  stored state when it is later by (changed_at, change_id), so replays,
+  reordered batches and redelivered copies leave the result unchanged.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from lodgerank.operators.changes import winning_changes
+from lodgerank.sources.tables import ATTRIBUTE_COLUMNS, BOOKING_COLUMNS, BOOKING_SCHEMA, LISTING_COLUMNS
+
+_COMMIT_SCHEMA = T.StructType(
+    [T.StructField("tag", T.StringType(), False), T.StructField("version", T.LongType(), False)]
+)
+
+
+class CommitLog:
+    """Committed (tag, version) records stored as one tiny table per commit."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    def _fs_exists(self, path: str) -> bool:
+        jvm = self.spark.sparkContext._jvm
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        return p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+    def records(self) -> list[tuple[str, int]]:
+        path = f"{self.root}/_commits"
+        if not self._fs_exists(path):
+            return []
+        rows = self.spark.read.schema(_COMMIT_SCHEMA).json(f"{path}/*").collect()
+        return sorted((r["tag"], int(r["version"])) for r in rows)
+
+    def tags(self) -> set[str]:
+        return {t for t, _ in self.records()}
+
+    def latest(self) -> int | None:
+        recs = self.records()
+        return max(v for _, v in recs) if recs else None
+
+    def commit(self, tag: str, version: int) -> None:
+        rec = self.spark.createDataFrame([(tag, int(version))], _COMMIT_SCHEMA)
+        rec.coalesce(1).write.mode("overwrite").json(f"{self.root}/_commits/{tag}")
+
+
+class IncrementalLog:
+    """Deduplicated booking log fed by arrival batches."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.log = CommitLog(spark, root)
+
+    def _parts(self) -> list[str]:
+        return [f"{self.root}/parts/{t}" for t, _ in self.log.records()]
+
+    def table(self) -> DataFrame:
+        parts = self._parts()
+        if not parts:
+            return self.spark.createDataFrame([], BOOKING_SCHEMA)
+        return self.spark.read.parquet(*parts).select(*BOOKING_COLUMNS)
+
+    def merge_batch(self, tag: str, batch: DataFrame) -> bool:
+        """Append the batch's bookings not yet present; False if ``tag`` was
+        already committed (nothing is done)."""
+        if tag in self.log.tags():
+            return False
+        new = batch.select(*BOOKING_COLUMNS).dropDuplicates(["booking_id"])
+        if self._parts():
+            seen = self.table().select("booking_id")
+            new = new.join(seen, "booking_id", "left_anti")
+        new.write.mode("overwrite").parquet(f"{self.root}/parts/{tag}")
+        self.log.commit(tag, (self.log.latest() or 0) + 1)
+        return True
+
+
+STATE_COLUMNS = LISTING_COLUMNS + ["last_changed_at", "last_change_id", "deleted"]
+
+
+class CatalogueTable:
+    """The catalogue as versioned state with change-feed merges."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.log = CommitLog(spark, root)
+
+    def state(self) -> DataFrame:
+        v = self.log.latest()
+        if v is None:
+            raise FileNotFoundError(f"catalogue table {self.root} has no committed version")
+        return self.spark.read.parquet(f"{self.root}/v{v:08d}")
+
+    def read(self) -> DataFrame:
+        """Surviving listings with the id of the change that set them."""
+        return self.state().where(~F.col("deleted")).select(*LISTING_COLUMNS, "last_change_id")
+
+    def _write_version(self, tag: str, df: DataFrame) -> None:
+        version = (self.log.latest() or 0) + 1
+        df.select(*STATE_COLUMNS).write.mode("overwrite").parquet(f"{self.root}/v{version:08d}")
+        self.log.commit(tag, version)
+
+    def initialise(self, listings: DataFrame, tag: str = "initial") -> None:
+        if tag in self.log.tags():
+            return
+        state = listings.select(
+            *LISTING_COLUMNS,
+            F.lit(None).cast("timestamp").alias("last_changed_at"),
+            F.lit(None).cast("long").alias("last_change_id"),
+            F.lit(False).alias("deleted"),
+        )
+        self._write_version(tag, state)
+
+    def apply_changes(self, changes: DataFrame, tag: str = "changes") -> bool:
+        """Merge a batch of changes into the next version; False if ``tag``
+        was already committed."""
+        if tag in self.log.tags():
+            return False
+        self._write_version(tag, merge_state(self.state(), changes))
+        return True
+
+
+def merge_state(state: DataFrame, changes: DataFrame) -> DataFrame:
+    """Apply changes to a catalogue state: per listing the later of the stored
+    (last_changed_at, last_change_id) and the batch's winning change wins."""
+    win = winning_changes(changes)
+    incoming = win.select(
+        "listing_id",
+        F.struct(F.col("changed_at").alias("t"), F.col("change_id").alias("id")).alias("new_order"),
+        F.col("op").alias("new_op"),
+        *[F.col(c).alias(f"new_{c}") for c in ATTRIBUTE_COLUMNS],
+    )
+    cur = state.withColumn(
+        "old_order",
+        F.when(
+            F.col("last_change_id").isNotNull(),
+            F.struct(F.col("last_changed_at").alias("t"), F.col("last_change_id").alias("id")),
+        ),
+    )
+    j = cur.join(incoming, "listing_id", "full")
+    take_new = F.col("new_order").isNotNull() & (
+        F.col("old_order").isNull() | (F.col("new_order") > F.col("old_order"))
+    )
+    return j.select(
+        "listing_id",
+        *[F.when(take_new, F.col(f"new_{c}")).otherwise(F.col(c)).alias(c) for c in ATTRIBUTE_COLUMNS],
+        F.when(take_new, F.col("new_order.t")).otherwise(F.col("last_changed_at")).alias("last_changed_at"),
+        F.when(take_new, F.col("new_order.id")).otherwise(F.col("last_change_id")).alias("last_change_id"),
+        F.when(take_new, F.col("new_op") == F.lit("delete")).otherwise(F.coalesce(F.col("deleted"), F.lit(False))).alias(
+            "deleted"
+        ),
+    )

@@ -33,6 +33,18 @@ BOOKING_COLUMNS = [
     "source",
 ]
 
+BOOKING_SCHEMA = T.StructType(
+    [
+        T.StructField("booking_id", T.LongType(), True),
+        T.StructField("user_id", T.LongType(), True),
+        T.StructField("listing_id", T.LongType(), True),
+        T.StructField("booked_at", T.TimestampType(), True),
+        T.StructField("ingested_at", T.TimestampType(), True),
+        T.StructField("nights", T.IntegerType(), True),
+        T.StructField("source", T.StringType(), True),
+    ]
+)
+
 LOG_SCHEMA = T.StructType(
     [
         T.StructField("user_id", T.LongType(), True),
