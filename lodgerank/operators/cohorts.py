@@ -69,9 +69,10 @@ def scale_rfm(examples: DataFrame, bounds: DataFrame | None = None, weights: dic
         if lo is None or hi is None or hi == lo:
             scaled = F.lit(0.0)
         else:
+            # least() skips NULLs, so test for a missing value first.
             capped = F.least(x, F.lit(float(hi)))
-            scaled = F.coalesce(
-                F.lit(weights[c]) * (capped - F.lit(float(lo))) / F.lit(float(hi - lo)), F.lit(0.0)
+            scaled = F.when(x.isNull(), F.lit(0.0)).otherwise(
+                F.lit(weights[c]) * (capped - F.lit(float(lo))) / F.lit(float(hi - lo))
             )
         cols.append(scaled.alias(f"{c}_scaled"))
     return examples.select("*", *cols)

@@ -279,7 +279,10 @@ def rfm_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def listing_features(spark: SparkSession, data_dir: str) -> DataFrame:
     facets = catalogue.listing_facets(_listings(spark, data_dir))
     pos = _positives(spark, data_dir)
-    return features.listing_features(pos, facets, ["user_id", "frequency", "listing_id"])
+    out = features.listing_features(pos, facets, ["user_id", "frequency", "listing_id"])
+    return out.select(
+        "user_id", "frequency", "feature_class", "feature_type", "feature_category", "feature_value", "listing_id"
+    )
 
 
 def _model_dictionary(spark, data_dir):
