@@ -101,16 +101,23 @@ def facet_affinity(engagement: DataFrame) -> DataFrame:
     return j.select(*engagement.columns, aff.alias("affinity"))
 
 
-def example_affinities(cohorts: DataFrame, log: DataFrame, facets: DataFrame, gap: int | None = None) -> DataFrame:
-    """Affinity rows for every example of a cohort table.
+def snapshot_affinities(cohorts: DataFrame, log: DataFrame, facets: DataFrame, gap: int | None = None) -> DataFrame:
+    """Affinity rows per (user_id, frequency, RFM_Cohort) of a cohort table.
 
-    The snapshot, and so the cohort, is a function of (user_id, frequency),
-    so engagement and peer bounds are computed once per (user_id,
-    frequency) and the example rows are joined last.
+    The snapshot, and so the cohort, is a function of (user_id, frequency):
+    every example sharing it (a positive and the negatives that borrowed its
+    snapshot, or all candidates of a guest) has the same affinities.
     """
     grain = cohorts.select("user_id", "frequency", "RFM_Cohort").distinct()
     eng = facet_engagement(log, facets, grain, gap).join(grain, ["user_id", "frequency"])
-    aff = facet_affinity(eng)
+    return facet_affinity(eng)
+
+
+def example_affinities(cohorts: DataFrame, log: DataFrame, facets: DataFrame, gap: int | None = None,
+                       snapshots: DataFrame | None = None) -> DataFrame:
+    """Affinity rows for every example of a cohort table: the per-snapshot
+    rows (computed once) joined to the examples last."""
+    aff = snapshots if snapshots is not None else snapshot_affinities(cohorts, log, facets, gap)
     return cohorts.select("user_id", "listing_id", "label", "frequency").join(
         aff, ["user_id", "frequency"]
     ).select(

@@ -95,8 +95,10 @@ def draw_from_ring(
     reads = reads.select(
         "user_id", "quota", "i", F.pmod(F.col("_start") + F.col("i"), n).alias("pos")
     ).join(ring, "pos")
-    if exclude is not None:
-        reads = reads.join(exclude.select("user_id", "listing_id"), ["user_id", "listing_id"], "left_anti")
+    if exclude is None:
+        # Nothing is removed, so every read position is kept.
+        return reads.select("user_id", "listing_id")
+    reads = reads.join(exclude.select("user_id", "listing_id"), ["user_id", "listing_id"], "left_anti")
     reads = reads.withColumn("_blk", F.floor(F.col("i") / F.lit(_RUN_CHUNK)).cast("long"))
     ranked = chunked_sequence(reads, ["user_id"], "_blk", ["i"], index="_k")
     return ranked.where(F.col("_k") <= F.col("quota")).select("user_id", "listing_id")

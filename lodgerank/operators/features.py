@@ -150,6 +150,71 @@ def sparse_rows(examples: DataFrame, encoded: DataFrame, key: list[str], num_fea
     )
 
 
+def _pair_arrays(long: DataFrame, key: list[str], dictionary: DataFrame, name: str) -> DataFrame:
+    """key + ``name``: the encoded (id, value) pairs of a long table, sorted."""
+    enc = encode_features(long, dictionary)
+    return enc.groupBy(*key).agg(
+        F.sort_array(
+            F.collect_list(
+                F.struct(F.col("feature_id").cast("int").alias("feature_id"),
+                         F.col("feature_value").cast("double").alias("feature_value"))
+            )
+        ).alias(name)
+    )
+
+
+def assembled_rows(
+    examples: DataFrame,
+    snapshot_affinities: DataFrame,
+    facets: DataFrame,
+    dictionary: DataFrame,
+    key: list[str],
+    maxima: dict | None = None,
+) -> DataFrame:
+    """Sparse rows equal to encoding the stitched long table of ``examples``,
+    built from the parts each family depends on instead of regrouping it.
+
+    RFM pairs depend only on the three bands (a few dozen combinations at
+    most, so they are broadcast), affinity pairs on the (user_id, frequency)
+    snapshot, and listing pairs on the listing.  Each part is encoded and
+    gathered once at its own grain; examples then join the three arrays.
+    """
+    binned = rfm_bins(examples, maxima)
+    bands = ["recency_bin", "frequency_bin", "monetary_bin"]
+    combos = binned.select(*bands).distinct().select(
+        *bands, *[F.col(b).alias(f"k_{b}") for b in bands]
+    )
+    rfm_long = rfm_features(combos, [f"k_{b}" for b in bands])
+    rfm_pairs = _pair_arrays(rfm_long, [f"k_{b}" for b in bands], dictionary, "rfm_pairs").select(
+        *[F.col(f"k_{b}").alias(b) for b in bands], "rfm_pairs"
+    )
+    aff_pairs = _pair_arrays(
+        affinity_features(snapshot_affinities, ["user_id", "frequency"]), ["user_id", "frequency"], dictionary,
+        "aff_pairs",
+    )
+    facet_long = facets.select(
+        "listing_id",
+        F.lit("listing").alias("feature_class"),
+        F.col("metadata_type").alias("feature_type"),
+        F.col("metadata_value").alias("feature_category"),
+        F.lit(1.0).alias("feature_value"),
+    )
+    listing_pairs = _pair_arrays(facet_long, ["listing_id"], dictionary, "listing_pairs")
+    empty = F.array().cast(PAIR_TYPE)
+    rows = (
+        binned.select(*key, *bands)
+        .join(F.broadcast(rfm_pairs), bands, "left")
+        .join(aff_pairs, ["user_id", "frequency"], "left")
+        .join(listing_pairs, "listing_id", "left")
+    )
+    pairs = F.array_sort(
+        F.concat(
+            F.coalesce("rfm_pairs", empty), F.coalesce("aff_pairs", empty), F.coalesce("listing_pairs", empty)
+        )
+    )
+    return rows.select(*key, pairs.alias("features"))
+
+
 def assign_row_ids(examples: DataFrame, order: list[str]) -> DataFrame:
     """Dense row_id 1..n in ``order``, independent of partitioning."""
     return dense_index(examples, order, "row_id")

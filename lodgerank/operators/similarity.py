@@ -21,17 +21,23 @@ exact same rows with a pruned search:
   distance: a fixed penalty for each categorical mismatch plus the weighted,
   range-scaled numeric differences.  Each group becomes a point in that
   scaled numeric space.
-* **Threshold.** A multi-level grid over the scaled space finds, per group,
-  the finest cell holding at least k + 1 candidates; the (k + 1)-th best
-  score among those is a lower bound on the true one.
-* **Probe.** Only candidates within the matching distance can beat that
+* **Bound.** A multi-level grid over the scaled space, keyed also by
+  categorical match pattern (all values equal first, none last), finds per
+  group the finest cell holding at least k + 1 candidates; the (k + 1)-th
+  best score among a bounded draw from that cell (and all of the group's
+  finer cell) is a lower bound on the true (k + 1)-th best score.
+* **Probe.** Only candidates within the matching distance can reach that
   bound.  For every categorical match pattern whose penalty leaves room,
-  the group probes the at most 2^d grid cells (d numeric attributes) that
-  can hold such candidates, at the level whose cell size fits the radius,
-  through an equi-join on (pattern key, level, cell).
+  the group probes the grid cells at a level about half the remaining
+  radius wide, dropping cells the L1 ball cannot reach, through an
+  equi-join on (pattern, level, pattern key, cell).
 * **Rank.** Exact scores of the surviving pairs are ranked per group with a
   window limited to k + 1 rows, which Spark applies before the shuffle.
 
+Every step is a join, aggregate or bounded window; no step pairs whole
+blocks of listings, and the work grows with the catalogue times the number
+of listings near each one rather than with its square.
+
 Listings with a missing numeric value score NULL against everybody; their
 neighbours are simply the k smallest other ids, and they follow every
 scored neighbour in other listings' lists.
@@ -45,6 +51,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lodgerank.functions.sequencing import reliable_checkpoint
+
 # Attribute weights of the similarity score (they sum to 1).
 CATEGORICAL_WEIGHTS = [("host_is_superhost", 0.20), ("neighbourhood_group", 0.25)]
 NUMERIC_WEIGHTS = [("accommodates", 0.10), ("price", 0.35), ("review_scores_rating", 0.10)]
@@ -67,6 +75,15 @@ SCORE_DECIMALS = 9
 _BASE_CELL = 2.0**-24
 _LEVELS = 26
 _SLACK = 1e-8
+# Radii of the search rounds, as fractions 1/shrink of the phase-1 bound.
+_ROUND_SHRINK = (1,)
+# The first bound looks at every _PHASE1_STEP-th grid level.
+_PHASE1_STEP = 1
+# Candidates drawn per grid cell for the first bound, in units of k + 1.
+_POOL_FACTOR = 2
+# Probe cells are at least radius / _CELLS_PER_RADIUS wide: finer cells
+# follow the L1 ball more closely at the price of more probe rows.
+_CELLS_PER_RADIUS = 2.0
 
 
 @dataclass(frozen=True)
@@ -203,7 +220,7 @@ def top_k_similar(
     reps = reps.join(groups.select(*attrs, "gid"), [reps[c].eqNullSafe(groups[c]) for c in attrs]).select(
         reps["id"], groups["gid"], *[reps[c] for c in attrs]
     )
-    reps = reps.select("id", "gid", *attrs, *_scaled(spec, ranges))
+    reps = reliable_checkpoint(reps.select("id", "gid", *attrs, *_scaled(spec, ranges)))
     n_reps = reps.count()
 
     if n_reps <= k + 1:
@@ -231,23 +248,24 @@ def top_k_similar(
     # At most k + 1 ids are ever needed, so the fill list has a fixed bound.
     smallest_all = base.select(F.col("id").alias("yid")).orderBy("yid").limit(k + 1)
     smallest_unscored = unscored_items.select(F.col("id").alias("yid")).orderBy("yid").limit(k + 1)
-    scored_counts = scored_lists.groupBy("listing_id_x").agg(F.count(F.lit(1)).alias("n_scored"))
-    short = (
-        scored_items.select(F.col("id").alias("listing_id_x"))
-        .join(scored_counts, "listing_id_x", "left")
-        .select("listing_id_x", F.coalesce("n_scored", F.lit(0)).alias("n_scored"))
-        .where(F.col("n_scored") < k)
-    )
-    fill_scored = (
-        short.join(F.broadcast(smallest_unscored), on=F.lit(True))
-        .withColumn("_r", F.row_number().over(Window.partitionBy("listing_id_x").orderBy("yid")))
-        .select(
-            "listing_id_x",
-            F.col("yid").alias("listing_id_y"),
-            (F.col("n_scored") + F.col("_r")).alias("similarity_rank"),
+    n_scored = scored_items.count()
+    if n_scored - 1 >= k:
+        # Every scored listing already has k scored neighbours.
+        fill_scored = None
+    else:
+        # A tiny catalogue: each scored listing has all n_scored - 1 others
+        # ranked, then the unscored ones follow in id order.
+        fill_scored = (
+            scored_items.select(F.col("id").alias("listing_id_x"))
+            .join(F.broadcast(smallest_unscored), on=F.lit(True))
+            .withColumn("_r", F.row_number().over(Window.partitionBy("listing_id_x").orderBy("yid")))
+            .select(
+                "listing_id_x",
+                F.col("yid").alias("listing_id_y"),
+                (F.lit(n_scored - 1) + F.col("_r")).alias("similarity_rank"),
+            )
+            .where(F.col("similarity_rank") <= k)
         )
-        .where(F.col("similarity_rank") <= k)
-    )
     unscored_lists = (
         unscored_items.select(F.col("id").alias("listing_id_x"))
         .join(F.broadcast(smallest_all), on=F.lit(True))
@@ -256,7 +274,9 @@ def top_k_similar(
         .where(F.col("similarity_rank") <= k)
         .select("listing_id_x", F.col("yid").alias("listing_id_y"), "similarity_rank")
     )
-    pairs = scored_lists.unionByName(fill_scored).unionByName(unscored_lists)
+    pairs = scored_lists.unionByName(unscored_lists)
+    if fill_scored is not None:
+        pairs = pairs.unionByName(fill_scored)
     out = score_pairs(pairs, base.withColumnRenamed("id", idc), ranges, spec)
     return out.select(
         F.col("listing_id_x").cast("long"),
@@ -289,26 +309,41 @@ def _pruned_group_lists(reps: DataFrame, spec: SimilaritySpec, ranges: dict, k:
     ucols = [f"u_{c}" for c in nums]
     queries = reps.where(F.col("id") == F.col("gid"))
 
-    # Phase 1: per group, k + 1 candidates from the finest grid cell (within
-    # the group's own categorical values first, then over all listings) that
-    # holds at least k + 1 of them.  Scope s < _LEVELS is level s with the
-    # categorical key; scope s >= _LEVELS is level s - _LEVELS without it.
-    scopes = F.explode(F.sequence(F.lit(0), F.lit(2 * _LEVELS - 1))).alias("scope")
+    # Phase 1: per group, candidates from the finest grid cell that holds at
+    # least k + 1 of them.  Cells are keyed by a categorical match pattern
+    # too, tried from the smallest mismatch penalty up (all categorical
+    # values equal, ..., none), so a group whose own values are rare or
+    # missing still draws candidates that share what it has.  Scope
+    # f * _LEVELS + l is pattern number f at grid level l.
+    patterns = _patterns(spec)
+    n_scopes = len(patterns) * _LEVELS
+    scopes = F.explode(F.sequence(F.lit(0), F.lit(n_scopes - 1), F.lit(_PHASE1_STEP))).alias("scope")
 
     def scoped(df: DataFrame) -> DataFrame:
         e = df.select("*", scopes)
-        level = F.when(F.col("scope") < _LEVELS, F.col("scope")).otherwise(F.col("scope") - _LEVELS)
-        catkey = F.when(F.col("scope") < _LEVELS, F.xxhash64(*[F.col(c) for c in cats])).otherwise(F.lit(0))
-        return e.select("*", catkey.alias("catkey"), *_cells(spec, level))
+        fam = F.floor(F.col("scope") / F.lit(_LEVELS)).cast("int")
+        level = F.col("scope") % F.lit(_LEVELS)
+        catkey = F.lit(None).cast("long")
+        valid = F.lit(False)
+        for f, (m, _) in enumerate(patterns):
+            members = [c for i, c in enumerate(cats) if (m >> i) & 1]
+            ok = F.lit(True)
+            for c in members:
+                ok = ok & F.col(c).isNotNull()
+            h = F.xxhash64(F.lit(m), *[F.col(c) for c in members])
+            catkey = F.when(fam == f, h).otherwise(catkey)
+            valid = F.when(fam == f, ok).otherwise(valid)
+        return e.where(valid).select("*", catkey.alias("catkey"), *_cells(spec, level))
 
     cell_cols = [f"cell_{c}" for c in nums]
     key = ["scope", "catkey"] + cell_cols
     rep_cells = scoped(reps.select("id", *attrs, *ucols))
     counts = rep_cells.groupBy(*key).agg(F.count(F.lit(1)).alias("n"))
+    pool = _POOL_FACTOR * (k + 1)
     w_cell = Window.partitionBy(*key).orderBy("id")
     cell_reps = (
         rep_cells.withColumn("_r", F.row_number().over(w_cell))
-        .where(F.col("_r") <= k + 1)
+        .where(F.col("_r") <= pool)
         .select(*key, F.col("id").alias("yid"), *[F.col(c).alias(f"y_{c}") for c in attrs])
     )
     q_cells = scoped(queries.select("gid", *attrs, *ucols))
@@ -318,23 +353,87 @@ def _pruned_group_lists(reps: DataFrame, spec: SimilaritySpec, ranges: dict, k:
         .groupBy("gid")
         .agg(F.min("scope").alias("scope"))
     )
-    q_chosen = q_cells.join(chosen, ["gid", "scope"]).select(
+    # The pool: members of the chosen cell, plus every member of the group's
+    # cell one level finer (it holds fewer than k + 1, all of them close).
+    finer = chosen.select("gid", (F.col("scope") - _PHASE1_STEP).alias("scope")).where(
+        (F.col("scope") % _LEVELS) >= _PHASE1_STEP
+    )
+    picked = chosen.select("gid", "scope").unionByName(finer)
+    q_chosen = q_cells.join(picked, ["gid", "scope"]).select(
         "gid", *key, *[F.col(c).alias(f"x_{c}") for c in attrs]
     )
     phase1 = q_chosen.join(cell_reps, key)
     comps = _component_columns(spec, ranges, "x_", "y_")
+    scored_pool = phase1.select("gid", "yid", F.round(comps[0], SCORE_DECIMALS).alias("s")).dropDuplicates(
+        ["gid", "yid"]
+    )
+    w_pool = Window.partitionBy("gid").orderBy(F.col("s").desc(), F.col("yid"))
     tau = (
-        phase1.select("gid", F.round(comps[0], SCORE_DECIMALS).alias("s"))
-        .groupBy("gid")
-        .agg(F.min("s").alias("tau"))
+        scored_pool.withColumn("_r", F.row_number().over(w_pool))
+        .where(F.col("_r") == k + 1)
+        .select("gid", F.col("s").alias("tau"))
     )
 
-    # Phase 2: probe the cells that can hold anything scoring >= tau.
-    n_cat = len(cats)
-    modes = list(range(2**n_cat))
-    probe_rows = []
-    for m in modes:
+    # Phase 2: search growing radii.  A round with radius r enumerates every
+    # pair within distance r, so once k + 1 pairs score at least
+    # T = 1 - r + 1e-9 (rounded), nothing outside can enter the top k + 1
+    # and the group is done.  The last round uses the phase-1 bound, where
+    # that always holds; most groups finish in an earlier, much cheaper one.
+    base = queries.join(tau, "gid").select(
+        "gid", *attrs, *ucols, (F.lit(1.0) - F.col("tau") + F.lit(_SLACK)).alias("bound")
+    )
+    pending = reliable_checkpoint(base)
+    done = []
+    for shrink in _ROUND_SHRINK:
+        radius = F.col("bound") / F.lit(float(shrink))
+        scored = _probe(pending.withColumn("radius", radius), reps, spec, ranges)
+        if scored is None:
+            break
+        rounded = F.round("listing_sim", SCORE_DECIMALS)
+        inside = scored.join(pending.select("gid", "bound"), "gid").where(
+            rounded >= F.round(F.lit(1.0) - F.col("bound") / F.lit(float(shrink)) + F.lit(1e-9), SCORE_DECIMALS)
+        )
+        w = Window.partitionBy("gid").orderBy(rounded.desc(), F.col("yid").asc())
+        ranked = inside.withColumn("grank", F.row_number().over(w)).where(F.col("grank") <= k + 1)
+        ranked = reliable_checkpoint(ranked.select("gid", "yid", "grank"))
+        finished = ranked.where(F.col("grank") == k + 1).select("gid")
+        if shrink == 1:
+            done.append(ranked)
+            break
+        done.append(ranked.join(finished, "gid", "left_semi"))
+        pending = reliable_checkpoint(pending.join(finished, "gid", "left_anti"))
+    out = done[0]
+    for part in done[1:]:
+        out = out.unionByName(part)
+    return out
+
+
+def _patterns(spec: SimilaritySpec) -> list[tuple[int, float]]:
+    """(bitmask, penalty) of every categorical match pattern, least penalty
+    first; bit i set means categorical attribute i is present and equal."""
+    out = []
+    for m in range(2 ** len(spec.categorical)):
         penalty = sum(w for i, (_, w) in enumerate(spec.categorical) if not (m >> i) & 1)
+        out.append((m, float(penalty)))
+    return sorted(out, key=lambda t: (t[1], -t[0]))
+
+
+def _probe(q: DataFrame, reps: DataFrame, spec: SimilaritySpec, ranges: dict) -> DataFrame | None:
+    """(gid, yid, listing_sim) for every pair within ``radius`` of each group.
+
+    For each categorical match pattern (bit i set: attribute i equal and
+    present) whose penalty leaves room, a group probes the grid level whose
+    cells are at least twice the remaining radius, so at most two cells per
+    numeric attribute; candidates come from an equi-join on (pattern, level,
+    pattern key, cell) and each pair is kept under its actual pattern only.
+    """
+    cats = [c for c, _ in spec.categorical]
+    nums = [c for c, _ in spec.numeric]
+    attrs = cats + nums
+    ucols = [f"u_{c}" for c in nums]
+    cell_cols = [f"cell_{c}" for c in nums]
+    probe_rows = []
+    for m, penalty in _patterns(spec):
         valid = F.lit(True)
         for i, c in enumerate(cats):
             if (m >> i) & 1:
@@ -342,26 +441,30 @@ def _pruned_group_lists(reps: DataFrame, spec: SimilaritySpec, ranges: dict, k:
         probe_rows.append(
             F.when(valid, F.struct(F.lit(m).alias("mode"), F.lit(float(penalty)).alias("penalty")))
         )
-    q = queries.join(tau, "gid").select(
-        "gid", *attrs, *ucols, (F.lit(1.0) - F.col("tau") + F.lit(_SLACK)).alias("radius")
-    )
     q = q.select("*", F.explode(F.array(*probe_rows)).alias("p")).where(F.col("p").isNotNull())
     q = q.select("*", (F.col("radius") - F.col("p.penalty")).alias("slack")).where(F.col("slack") >= 0)
     level = F.least(
         F.lit(_LEVELS - 1),
-        F.greatest(F.lit(0), F.ceil(F.log2(F.lit(2.0) * F.col("slack") / F.lit(_BASE_CELL)))),
+        F.greatest(F.lit(0), F.ceil(F.log2(F.col("slack") / F.lit(_CELLS_PER_RADIUS * _BASE_CELL)))),
     ).cast("int")
     q = q.select("*", F.col("p.mode").alias("mode"), level.alias("level"))
     size = F.lit(_BASE_CELL) * F.pow(F.lit(2.0), F.col("level").cast("double"))
+    gap = F.lit(0.0)
     for c in nums:
         lo = F.floor((F.col(f"u_{c}") - F.col("slack")) / size).cast("long")
         hi = F.floor((F.col(f"u_{c}") + F.col("slack")) / size).cast("long")
         q = q.select("*", F.explode(F.sequence(lo, hi)).alias(f"cell_{c}"))
-
-    def mode_key(prefix: str = "") -> Column:
+        # Distance from the group's point to the nearest face of this cell.
+        left = F.col(f"cell_{c}").cast("double") * size - F.col(f"u_{c}")
+        right = F.col(f"u_{c}") - (F.col(f"cell_{c}") + 1).cast("double") * size
+        gap = gap + F.greatest(F.lit(0.0), left, right)
+    # Cells that the L1 ball of the radius cannot reach are dropped.
+    q = q.where(gap <= F.col("slack"))
+
+    def mode_key() -> Column:
         parts = [F.col("mode")]
         for i, c in enumerate(cats):
-            parts.append(F.when((F.col("mode").bitwiseAND(F.lit(1 << i))) != 0, F.col(f"{prefix}{c}")))
+            parts.append(F.when((F.col("mode").bitwiseAND(F.lit(1 << i))) != 0, F.col(c)))
         return F.xxhash64(*parts)
 
     q = q.select("gid", *[F.col(c).alias(f"x_{c}") for c in attrs], "mode", "level", *cell_cols,
@@ -370,7 +473,7 @@ def _pruned_group_lists(reps: DataFrame, spec: SimilaritySpec, ranges: dict, k:
     # Only the (mode, level) pairs some group probes: at most 2^c * levels.
     used = [(r["mode"], r["level"]) for r in q.select("mode", "level").distinct().collect()]
     if not used:
-        return reps.limit(0).select(F.col("gid"), F.col("id").alias("yid"), F.lit(1).alias("grank"))
+        return None
     used_arr = F.array(*[F.struct(F.lit(m).alias("mode"), F.lit(lv).alias("level")) for m, lv in used])
     y = reps.select("id", *attrs, *ucols, F.explode(used_arr).alias("ml"))
     y = y.select("*", F.col("ml.mode").alias("mode"), F.col("ml.level").alias("level"))
@@ -386,21 +489,9 @@ def _pruned_group_lists(reps: DataFrame, spec: SimilaritySpec, ranges: dict, k:
         mode_key().alias("mkey"),
     )
     cand = q.join(y, ["mode", "level", "mkey"] + cell_cols)
-    # Keep each pair under the one pattern it actually has.
     actual = F.lit(0)
     for i, c in enumerate(cats):
         eq = F.col(f"x_{c}").isNotNull() & F.col(f"y_{c}").isNotNull() & (F.col(f"x_{c}") == F.col(f"y_{c}"))
         actual = actual + F.when(eq, F.lit(1 << i)).otherwise(F.lit(0))
-    cand = cand.where(actual == F.col("mode")).join(tau, "gid")
     comps = _component_columns(spec, ranges, "x_", "y_")
-    cand = cand.select("gid", "yid", "tau", comps[0]).where(
-        F.round("listing_sim", SCORE_DECIMALS) >= F.col("tau")
-    )
-    w = Window.partitionBy("gid").orderBy(
-        F.round("listing_sim", SCORE_DECIMALS).desc(), F.col("yid").asc()
-    )
-    return (
-        cand.withColumn("grank", F.row_number().over(w))
-        .where(F.col("grank") <= k + 1)
-        .select("gid", "yid", "grank")
-    )
+    return cand.where(actual == F.col("mode")).select("gid", "yid", comps[0])

@@ -139,7 +139,12 @@ class Pipeline:
         gap = affinity.largest_gap(log)
         for s in SETS:
             coh = self.read(f"{s}_cohorts")
-            files.write_table(affinity.example_affinities(coh, log, facets_, gap), self.path(f"{s}_affinities"))
+            snaps = affinity.snapshot_affinities(coh, log, facets_, gap)
+            files.write_table(snaps, self.path(f"{s}_snapshot_affinities"))
+            snaps = self.read(f"{s}_snapshot_affinities")
+            files.write_table(
+                affinity.example_affinities(coh, log, facets_, gap, snapshots=snaps), self.path(f"{s}_affinities")
+            )
         return self.read("training_affinities")
 
     def features(self) -> DataFrame:
@@ -164,9 +169,17 @@ class Pipeline:
     def libsvm(self) -> DataFrame:
         dictionary = self.dictionary().cache()
         d = dictionary.count()
+        facets_ = self.read("facets")
         for s in SETS:
-            encoded = features.encode_features(self.read(f"{s}_features"), dictionary)
-            rows = features.sparse_rows(self.read(f"{s}_examples"), encoded, EXAMPLE_KEY, d)
+            # Same pairs as encoding the stitched table of stage 7, gathered
+            # per snapshot, per listing and per band combination instead.
+            rows = features.assembled_rows(
+                self.read(f"{s}_cohorts"),
+                self.read(f"{s}_snapshot_affinities"),
+                facets_,
+                dictionary,
+                EXAMPLE_KEY,
+            )
             rows = features.assign_row_ids(rows, EXAMPLE_KEY)
             rows = rows.select(
                 *EXAMPLE_KEY,
@@ -189,9 +202,15 @@ class Pipeline:
         return vecs.join(self.read(f"{s}_keys"), "row_id")
 
     def train(self) -> DataFrame:
-        rows = self.labelled_vectors("training").withColumn(
-            "split", examples.split_column(SEED, ["row_id"], TEST_FRACTION)
-        ).cache()
+        # The solver makes one pass per iteration over these rows, so they are
+        # kept in memory, spread over every core.
+        parallelism = self.spark.sparkContext.defaultParallelism
+        rows = (
+            self.labelled_vectors("training")
+            .withColumn("split", examples.split_column(SEED, ["row_id"], TEST_FRACTION))
+            .repartition(parallelism)
+            .cache()
+        )
         train = rows.where(F.col("split") == "train")
         test = rows.where(F.col("split") == "test")
         fitted = model.train_fm(train, **self.fm_overrides)

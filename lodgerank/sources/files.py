@@ -59,9 +59,17 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType | None = Non
     return r.parquet(path)
 
 
-def write_log(log: DataFrame, path: str) -> None:
-    """Store the sequenced log partitioned by seq."""
-    write_table(log, path, ["seq"])
+def write_log(log: DataFrame, path: str, spread: int = 64) -> None:
+    """Store the sequenced log partitioned by seq.
+
+    Low seq values hold a row per guest and high ones only the few longest
+    histories, so rows are spread over up to ``spread / seq`` writer tasks
+    per value: big partitions are written in parallel while the long tail
+    of seq values gets one file each instead of one per task.
+    """
+    buckets = F.greatest(F.lit(1), F.floor(F.lit(spread) / F.col("seq")).cast("int"))
+    spread_out = log.repartition(F.col("seq"), F.pmod(F.xxhash64("user_id"), buckets))
+    write_table(spread_out, path, ["seq"])
 
 
 def read_log(spark: SparkSession, path: str, seq: int | None = None) -> DataFrame:
