@@ -26,6 +26,16 @@ from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
 
 
+_KEPT: list[DataFrame] = []
+
+
+def release_kept() -> None:
+    """Unpersist the inputs ``chunked_sequence`` kept, once every result that
+    reads them has been written (for example at the end of a pipeline stage)."""
+    while _KEPT:
+        _KEPT.pop().unpersist()
+
+
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -64,6 +74,7 @@ def chunked_sequence(
     # them (spilling to disk as needed) avoids scanning and shuffling the
     # source twice.  Lost blocks are recomputed from lineage.
     d = df.persist(StorageLevel.MEMORY_AND_DISK)
+    _KEPT.append(d)
 
     w = Window.partitionBy(*part).orderBy(*order)
     w_before = w.rowsBetween(Window.unboundedPreceding, -1)

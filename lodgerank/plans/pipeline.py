@@ -39,6 +39,7 @@ from lodgerank.operators import (
     recommend,
     similarity,
 )
+from lodgerank.functions.sequencing import release_kept
 from lodgerank.sources import files, tables
 
 EXAMPLE_KEY = ["user_id", "listing_id", "label", "frequency"]
@@ -256,7 +257,12 @@ class Pipeline:
             self.libsvm,
             self.model_stage,
         ]
-        return steps[number - 1]()
+        try:
+            return steps[number - 1]()
+        finally:
+            # Stage outputs are read back from storage, so nothing cached
+            # for computing them is needed any more.
+            release_kept()
 
     def run(self, start: int = 1, only: bool = False) -> DataFrame:
         """Run stages ``start``..9 (or only ``start``); stop at the first
