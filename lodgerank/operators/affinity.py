@@ -101,16 +101,24 @@ def facet_affinity(engagement: DataFrame) -> DataFrame:
     return j.select(*engagement.columns, aff.alias("affinity"))
 
 
-def snapshot_affinities(cohorts: DataFrame, log: DataFrame, facets: DataFrame, gap: int | None = None) -> DataFrame:
+def snapshot_affinities(
+    cohorts: DataFrame,
+    log: DataFrame,
+    facets: DataFrame,
+    gap: int | None = None,
+    engagement: DataFrame | None = None,
+) -> DataFrame:
     """Affinity rows per (user_id, frequency, RFM_Cohort) of a cohort table.
 
     The snapshot, and so the cohort, is a function of (user_id, frequency):
     every example sharing it (a positive and the negatives that borrowed its
     snapshot, or all candidates of a guest) has the same affinities.
+    ``engagement`` may be a precomputed ``facet_engagement`` over all
+    frequencies, shared by several example sets.
     """
     grain = cohorts.select("user_id", "frequency", "RFM_Cohort").distinct()
-    eng = facet_engagement(log, facets, grain, gap).join(grain, ["user_id", "frequency"])
-    return facet_affinity(eng)
+    eng = engagement if engagement is not None else facet_engagement(log, facets, grain, gap)
+    return facet_affinity(eng.join(grain, ["user_id", "frequency"]))
 
 
 def example_affinities(cohorts: DataFrame, log: DataFrame, facets: DataFrame, gap: int | None = None,
