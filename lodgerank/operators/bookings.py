@@ -52,25 +52,31 @@ def validate_bookings(bookings: DataFrame, listings: DataFrame) -> tuple[DataFra
     return clean, quarantine
 
 
-def _priced(bookings: DataFrame, listings: DataFrame) -> DataFrame:
+LOG_INPUT = ["booking_id", "user_id", "listing_id", "booked_at"]
+
+
+def _priced(bookings: DataFrame, listings: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Rows with a guest and a catalogue listing, with the listing's price.
 
     One inner join on listing_id both drops unknown listings and looks up
     the price; the hot listing's rows are split by adaptive skew-join
-    handling rather than landing in one task.
+    handling rather than landing in one task.  Only ``columns`` are read:
+    deduplication keeps whole rows, so columns must be chosen before it for
+    the scan to skip the rest.
     """
     prices = listings.select("listing_id", "price")
     return (
-        bookings.select(*BOOKING_COLUMNS)
+        bookings.select(*(columns or BOOKING_COLUMNS))
         .where(F.col("user_id").isNotNull() & F.col("listing_id").isNotNull())
         .join(prices, "listing_id")
     )
 
 
-def clean_bookings(bookings: DataFrame, listings: DataFrame) -> DataFrame:
+def clean_bookings(bookings: DataFrame, listings: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """The clean log: one row per booking_id with a guest and a known
-    listing, plus the listing's ``price``."""
-    return _priced(bookings, listings).dropDuplicates(["booking_id"])
+    listing, plus the listing's ``price``; ``columns`` picks the booking
+    columns to keep (all by default)."""
+    return _priced(bookings, listings, columns).dropDuplicates(["booking_id"])
 
 
 def sequence_log(clean: DataFrame) -> DataFrame:
@@ -121,7 +127,7 @@ def sequence_log(clean: DataFrame) -> DataFrame:
 def booking_log(bookings: DataFrame, listings: DataFrame) -> DataFrame:
     """The sequenced clean log: user_id, seq, booking_id, listing_id,
     booked_at, gap_days, price, running_avg_price."""
-    return sequence_log(_priced(bookings, listings)).select(*LOG_COLUMNS)
+    return sequence_log(_priced(bookings, listings, LOG_INPUT)).select(*LOG_COLUMNS)
 
 
 def guest_activity(log: DataFrame, min_events: int = 2) -> DataFrame:

@@ -62,7 +62,10 @@ def _log(spark, d):
 
 
 def _clean(spark, d):
-    return bookings.clean_bookings(tables.bookings(spark, d), _listings(spark, d))
+    """Clean bookings reduced to the columns the reports use."""
+    return bookings.clean_bookings(
+        tables.bookings(spark, d), _listings(spark, d), ["booking_id", "user_id", "listing_id"]
+    )
 
 
 def _positives(spark, d):
