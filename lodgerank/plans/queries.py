@@ -115,8 +115,11 @@ def listing_similarity_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refresh_similarity_after_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Top-100 neighbours of the catalogue after the change feed is merged,
-    written over the neighbour table."""
+    """Top-100 neighbours of the catalogue after the change feed is merged.
+
+    Ranges move whenever the catalogue does, so every score can change; the
+    table is rebuilt from the merged catalogue with the same exact search,
+    which gives the same rows however the previous table was built."""
     current = changes.merge_listing_changes(_listings(spark, data_dir), tables.listing_changes(spark, data_dir))
     out = files.new_work_dir(spark, "refresh_similarity")
     files.write_table(current, f"{out}/catalogue")
@@ -199,32 +202,39 @@ def append_new_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- examples -----------------------------------------------------------------
 def positive_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repeat bookings (seq > 1) as label-1 examples with their RFM snapshot."""
     return _positives(spark, data_dir)
 
 
 def latest_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each repeat guest's latest recency, frequency and monetary snapshot."""
     return examples.latest_rfm(_log(spark, data_dir))
 
 
 def sample_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Twice as many unbooked listings per guest as positive examples, drawn repeatably."""
     return examples.sample_negatives(_positives(spark, data_dir), _listings(spark, data_dir), 2, SEED)
 
 
 def borrow_context(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sampled negatives carrying a random positive snapshot of the same guest."""
     pos = _positives(spark, data_dir)
     neg = examples.sample_negatives(pos, _listings(spark, data_dir), 2, SEED)
     return examples.borrow_context(neg, pos, SEED)
 
 
 def training_examples_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes and returns the training examples (positives and sampled negatives)."""
     return _pipeline(spark, data_dir, 4).read("training_examples")
 
 
 def scoring_candidates_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes and returns 99 random candidates per repeat guest with its latest snapshot."""
     return _pipeline(spark, data_dir, 4).read("scoring_examples")
 
 
 def split_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each positive example's repeatable 90/10 train/test assignment."""
     return examples.split_examples(_positives(spark, data_dir), ["user_id", "frequency"], (0.9, 0.1), SEED).select(
         "user_id", "frequency", "split"
     )
@@ -232,54 +242,64 @@ def split_examples(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- cohorts ------------------------------------------------------------------
 def rfm_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Minimum and maximum recency, frequency and monetary over the positives."""
     return cohorts.rfm_bounds(_positives(spark, data_dir))
 
 
 def rfm_bounds_p98(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Minimum and approximate 98th percentile of each RFM column over the positives."""
     return cohorts.rfm_bounds_p98(_positives(spark, data_dir))
 
 
 def scale_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weighted min-max scaled RFM values of the positives."""
     return cohorts.scale_rfm(_positives(spark, data_dir)).select(
         "user_id", "frequency", "recency_scaled", "frequency_scaled", "monetary_scaled"
     )
 
 
 def cluster_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
+    """K-means cluster (k = 4) of every positive on its scaled RFM values."""
     return cohorts.cluster_rfm(cohorts.scale_rfm(_positives(spark, data_dir))).select(
         "user_id", "frequency", "cluster"
     )
 
 
 def rfm_cohorts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes cohort tables for both example sets; returns their rows together."""
     p = _pipeline(spark, data_dir, 5)
     return p.read("training_cohorts").unionByName(p.read("scoring_cohorts"))
 
 
 # -- affinities ---------------------------------------------------------------
 def facet_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gap-weighted engagement of each positive example with every touched facet value."""
     log = _log(spark, data_dir)
     facets = catalogue.listing_facets(_listings(spark, data_dir))
     return affinity.facet_engagement(log, facets, examples.positive_examples(log))
 
 
 def facet_affinities_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes peer-normalised affinity tables for both example sets; returns their rows together."""
     p = _pipeline(spark, data_dir, 6)
     return p.read("training_affinities").unionByName(p.read("scoring_affinities"))
 
 
 # -- features -----------------------------------------------------------------
 def rfm_bins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each positive's recency, frequency and monetary bands."""
     return features.rfm_bins(_positives(spark, data_dir)).select(
         "user_id", "frequency", "recency_bin", "frequency_bin", "monetary_bin"
     )
 
 
 def rfm_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three one-hot RFM feature rows per positive."""
     return features.rfm_features(features.rfm_bins(_positives(spark, data_dir)), ["user_id", "frequency"])
 
 
 def listing_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five one-hot facet feature rows per positive from its listing."""
     facets = catalogue.listing_facets(_listings(spark, data_dir))
     pos = _positives(spark, data_dir)
     out = features.listing_features(pos, facets, ["user_id", "frequency", "listing_id"])
@@ -313,11 +333,13 @@ def encode_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sparse_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every listing's facet features as sorted (id, value) pairs in the model's feature space."""
     listings, encoded, dictionary = _listing_rows(spark, data_dir)
     return features.sparse_rows(listings, encoded, ["listing_id"], dictionary.count())
 
 
 def assign_row_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Positives numbered 1..n in key order, independent of partitioning."""
     return features.assign_row_ids(_positives(spark, data_dir).select(*EXAMPLE_KEY), EXAMPLE_KEY)
 
 
@@ -365,17 +387,20 @@ def feature_dictionary_roundtrip(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def feature_stitching_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes long feature tables for both sets and the training dictionary; returns both sets."""
     p = _pipeline(spark, data_dir, 7)
     return p.read("training_features").unionByName(p.read("scoring_features"))
 
 
 def libsvm_export_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes sparse rows, LIBSVM text and row-id tables for both sets; returns both sets."""
     p = _pipeline(spark, data_dir, 8)
     return p.read("training_rows").unionByName(p.read("scoring_rows"))
 
 
 # -- model --------------------------------------------------------------------
 def fm_training_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fits, evaluates (held-out PR-AUC) and saves the factorization machine; returns the report."""
     p = _pipeline(spark, data_dir, 8)
     if not p._exists("evaluation"):
         p.train()
@@ -406,6 +431,7 @@ def fm_model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Positive-class probability of every scoring candidate under the saved model."""
     p = _pipeline(spark, data_dir, 8)
     if not p._exists("model"):
         p.train()
@@ -415,6 +441,7 @@ def score_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fm_recommendation_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each repeat guest's ten most probable candidates under the saved model."""
     p = _pipeline(spark, data_dir, 8)
     if not p._exists("model"):
         p.train()
@@ -439,23 +466,28 @@ def top_n_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- reports ------------------------------------------------------------------
 def popular_listings_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten most booked listings in each area."""
     return recommend.popular_listings_by_area(_clean(spark, data_dir), _listings(spark, data_dir), 10)
 
 
 def facet_booking_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listings, clean bookings and distinct guests for every facet value."""
     listings = _listings(spark, data_dir)
     return stats.facet_booking_counts(_clean(spark, data_dir), catalogue.listing_facets(listings))
 
 
 def booking_gap_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of repeat-booking gaps."""
     return stats.booking_gap_quantiles(_log(spark, data_dir))
 
 
 def rfm_quantile_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate quartiles and 98th percentile of guests' latest RFM values."""
     return stats.rfm_quantile_summary(examples.latest_rfm(_log(spark, data_dir)))
 
 
 def approx_distinct_guests_per_listing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """HyperLogLog estimate of distinct guests per booked listing."""
     return stats.approx_distinct_guests(_clean(spark, data_dir))
 
 
@@ -471,6 +503,7 @@ def merge_listing_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def catalogue_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The catalogue as it stood at the snapshot instant."""
     return changes.catalogue_as_of(
         _listings(spark, data_dir), tables.listing_changes(spark, data_dir), CATALOGUE_INSTANT
     )
