@@ -168,12 +168,12 @@ def running_avg_price(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def guest_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Guests with at least two clean bookings and their counts."""
-    return bookings.guest_activity(_log(spark, data_dir), 2)
+    return bookings.guest_activity(_clean(spark, data_dir), 2)
 
 
 def reconcile_booking_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Guests whose declared booking count disagrees with the clean log."""
-    return bookings.reconcile_booking_counts(tables.guests(spark, data_dir), _log(spark, data_dir))
+    return bookings.reconcile_booking_counts(tables.guests(spark, data_dir), _clean(spark, data_dir))
 
 
 def booking_log_job(spark: SparkSession, data_dir: str) -> DataFrame:
