@@ -19,9 +19,12 @@ SCORE_DECIMALS = 9
 
 
 def latest_bookings(log: DataFrame) -> DataFrame:
-    """Per guest: the listing of the highest seq and the guest's booking count."""
+    """Per guest: the listing of the latest booking (by booked_at, then
+    booking_id, the log's sequence order), the booking count and the number
+    of distinct listings booked.  Works on the sequenced log or directly on
+    clean bookings; all three are partial aggregates."""
     return log.groupBy("user_id").agg(
-        F.max(F.struct("seq", "listing_id"))["listing_id"].alias("last_listing_id"),
+        F.max(F.struct("booked_at", "booking_id", "listing_id"))["listing_id"].alias("last_listing_id"),
         F.count(F.lit(1)).alias("n_bookings"),
         F.countDistinct("listing_id").alias("n_listings"),
     )

@@ -64,7 +64,7 @@ def _log(spark, d):
 def _clean(spark, d):
     """Clean bookings reduced to the columns the reports use."""
     return bookings.clean_bookings(
-        tables.bookings(spark, d), _listings(spark, d), ["booking_id", "user_id", "listing_id"]
+        tables.bookings(spark, d), _listings(spark, d), ["booking_id", "user_id", "listing_id", "booked_at"]
     )
 
 
@@ -132,13 +132,13 @@ def next_similar_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per guest, the closest neighbour of the latest booked listing and its price."""
     listings = _listings(spark, data_dir)
     nb = _pipeline(spark, data_dir, 1).read("neighbours")
-    return recommend.next_similar_listing(_log(spark, data_dir), nb, listings, rank=1)
+    return recommend.next_similar_listing(_clean(spark, data_dir), nb, listings, rank=1)
 
 
 def similar_to_last_booked_top10(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per guest, ten unbooked neighbours of the latest booked listing."""
     nb = _pipeline(spark, data_dir, 1).read("neighbours")
-    return recommend.similar_to_last_booked(_log(spark, data_dir), nb, 10)
+    return recommend.similar_to_last_booked(_clean(spark, data_dir), nb, 10)
 
 
 # -- booking log ---------------------------------------------------------------
@@ -461,7 +461,7 @@ def top_n_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     scores = model.cold_start_scores(
         catalogue.listing_facets(listings), tables.fm_factors(spark, data_dir), listings
     )
-    return recommend.top_n_in_latest_area(_log(spark, data_dir), listings, scores, 10)
+    return recommend.top_n_in_latest_area(_clean(spark, data_dir), listings, scores, 10)
 
 
 # -- reports ------------------------------------------------------------------
