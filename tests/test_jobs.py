@@ -105,10 +105,16 @@ def test_stream_dedup_restart_gives_batch_result(spark, tiny):
 def test_stream_daily_counts_match_batch(spark, tiny):
     raw = tables.bookings(spark, tiny)
     root = tempfile.mkdtemp(prefix="daily-")
-    raw.orderBy("ingested_at").repartition(1).write.parquet(f"{root}/src")
-    stream = spark.readStream.schema(raw.schema).parquet(f"{root}/src")
+    # three arrival slices; the last one redelivers the first slice again
+    cut1, cut2 = raw.select(F.percentile_approx("ingested_at", [0.33, 0.66])).first()[0]
+    first = raw.where(F.col("ingested_at") <= F.lit(cut1))
+    middle = raw.where((F.col("ingested_at") > F.lit(cut1)) & (F.col("ingested_at") <= F.lit(cut2)))
+    last = raw.where(F.col("ingested_at") > F.lit(cut2)).unionByName(first)
+    for part in (first, middle, last):
+        part.coalesce(1).write.mode("append").parquet(f"{root}/src")
+    stream = spark.readStream.schema(raw.schema).option("maxFilesPerTrigger", 1).parquet(f"{root}/src")
     stream_bookings.start_daily_counts(stream, f"{root}/sink", f"{root}/ckpt").awaitTermination()
-    got = stream_bookings.latest_rows(spark, f"{root}/sink", ["listing_id", "booking_date"])
+    got = stream_bookings.daily_counts(spark, f"{root}/sink")
     dedup = bookings.dedupe_bookings(raw).where(F.col("listing_id").isNotNull())
     assert spark.conf.get("spark.sql.session.timeZone") == "UTC"
     want = dedup.groupBy("listing_id", F.to_date("booked_at").alias("booking_date")).agg(
