@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodgerank.llm import exact_dedup, retrieval_packing, sampled_shards, source_mix, token_planes
+from lodgerank.llm import exact_dedup, ngram_join, retrieval_packing, sampled_shards, source_mix, token_planes
 from lodgerank.sources.files import new_work_dir
 
 
@@ -66,3 +66,10 @@ def mixed_source_words(spark: SparkSession, sf_dir: str) -> DataFrame:
     return source_mix.plan_mix(documents(spark, sf_dir)).select(
         "doc_id", "size", "source_size", "target", words.alias("taken")
     )
+
+
+def near_copy_components(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Components of documents that share 85% of their four-word n-grams."""
+    return ngram_join.similar_texts(documents(spark, sf_dir), n=4, percent=85).select(
+        "doc_id", "n_shingles", "component_id"
+    )

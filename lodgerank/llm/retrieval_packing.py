@@ -21,7 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lodgerank.llm.tokens import TextEncoder
+from lodgerank.llm.tokens import text_encoder
 from lodgerank.llm.words import mixed, ranges, text_slices
 from lodgerank.sources.files import new_work_dir
 
@@ -39,7 +39,7 @@ def encode_with_signature(docs: DataFrame, tokenizer: str, end_id: int = 1) -> D
     min-hashes of single ids above one of neighbouring pairs."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = TextEncoder(tokenizer, end_id)
+        encoder = text_encoder(tokenizer, end_id)
         for batch in batches:
             for rows, text in text_slices(batch):
                 ids, starts = encoder.texts(text)

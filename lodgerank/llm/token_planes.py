@@ -25,7 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lodgerank.llm.tokens import TextEncoder
+from lodgerank.llm.tokens import text_encoder
 from lodgerank.llm.words import text_slices
 
 BLOCK_IDS = 1 << 16
@@ -90,7 +90,7 @@ def write_tokens(
     """
 
     def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, first = TextEncoder(tokenizer, end_id), TaskContext.get().partitionId(), 0
+        encoder, part, first = text_encoder(tokenizer, end_id), TaskContext.get().partitionId(), 0
         names, lengths, held, size = [], [], [], 0
 
         def segment() -> pa.RecordBatch:

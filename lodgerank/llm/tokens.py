@@ -9,6 +9,9 @@ encoding every text from scratch.
 from __future__ import annotations
 
 from array import array
+from collections.abc import Callable
+from functools import lru_cache
+from itertools import accumulate, chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +21,7 @@ from tokenizers import Tokenizer
 from lodgerank.llm.words import ranges, split_words
 
 #: Words whose ids a task keeps; beyond it the store starts afresh.
-KEPT_WORDS = 700_000
+KEPT_WORDS = 1_500_000
 
 
 class TextEncoder:
@@ -39,28 +42,48 @@ class TextEncoder:
         self.known: dict[str, int] = {}
         self.ids = array("I")
         self.ends = array("q", [0])
-        for unit in ("", ".", ","):
-            self._learn(unit)
-        self.ids.append(self.end_id)
-        self.ends.append(len(self.ids))
+        self._learn(["", ".", ","], self._pieces)
+        self._keep([[self.end_id]])
 
-    def _learn(self, unit: str) -> int:
-        """The number of a stem, mark or word, whose ids are kept from now on."""
+    def _keep(self, ids: list[list[int]]) -> None:
+        self.ends.extend(list(accumulate(map(len, ids), initial=len(self.ids)))[1:])
+        self.ids.extend(list(chain.from_iterable(ids)))
+
+    def _pieces(self, units: list[str]) -> list[list[int]]:
+        """The ids of each unit, whatever it consists of."""
+        t, out = self.tokenizer, []
+        for unit in units:
+            if any(mark in unit for mark in self.special):
+                out.append(t.encode(unit, add_special_tokens=False).ids)
+            else:
+                pieces = t.pre_tokenizer.pre_tokenize_str(t.normalizer.normalize_str(unit))
+                out.append([x.id for piece, _ in pieces for x in t.model.tokenize(piece)])
+        return out
+
+    def _stems(self, units: list[str]) -> list[list[int]]:
+        """The same for units of letters only: each is one piece, so that they
+        can be prepared together."""
         t = self.tokenizer
-        if unit.isascii() and unit.isalpha():  # the model's own input
-            self.ids.extend([x.id for x in t.model.tokenize(unit)])
-        elif not any(mark in unit for mark in self.special):
-            for piece, _ in t.pre_tokenizer.pre_tokenize_str(t.normalizer.normalize_str(unit)):
-                self.ids.extend([x.id for x in t.model.tokenize(piece)])
-        else:
-            self.ids.extend(t.encode(unit, add_special_tokens=False).ids)
-        self.known[unit] = at = len(self.ends) - 1
-        self.ends.append(len(self.ids))
-        return at
-
-    def _numbers(self, units: list[str]) -> np.ndarray:
-        known, learn = self.known, self._learn
-        return np.fromiter((learn(u) if (k := known.get(u)) is None else k for u in units), np.int64, len(units))
+        pieces = t.pre_tokenizer.pre_tokenize_str(t.normalizer.normalize_str(" ".join(units)))
+        if len(pieces) != len(units):  # the tokenizer knows other letters than the search did
+            return self._pieces(units)
+        tokenize = t.model.tokenize
+        return [[x.id for x in tokenize(piece)] for piece, _ in pieces]
+
+    def _learn(self, units: list[str], encode: Callable[[list[str]], list[list[int]]]) -> None:
+        for at in range(0, len(units), 4096):
+            some, first = units[at : at + 4096], len(self.ends) - 1
+            self._keep(encode(some))
+            self.known.update(zip(some, range(first, first + len(some))))
+
+    def _numbers(self, units: list[str], encode: Callable[[list[str]], list[list[int]]]) -> np.ndarray:
+        """The number under which the ids of each of these distinct units are kept."""
+        out = np.fromiter(map(self.known.get, units, repeat(-1)), np.int64, len(units))
+        new = np.flatnonzero(out < 0)
+        if len(new):
+            out[new] = np.arange(len(new)) + len(self.ends) - 1
+            self._learn([units[i] for i in new.tolist()], encode)
+        return out
 
     def texts(self, text: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts and, for text ``i``, where they start and end."""
@@ -74,10 +97,12 @@ class TextEncoder:
         stems = pc.ascii_rtrim(pc.ascii_lower(letters), characters=".,").dictionary_encode()
         is_plain = plain.to_numpy(zero_copy_only=False)
         units = np.zeros((len(words.values) + 1, 2), np.int64)
-        units[:-1][is_plain, 0] = self._numbers(stems.dictionary.to_pylist())[stems.indices.to_numpy()]
+        units[:-1][is_plain, 0] = self._numbers(stems.dictionary.to_pylist(), self._stems)[stems.indices.to_numpy()]
         for mark in (".", ","):
             units[:-1][is_plain, 1] += self.known[mark] * pc.ends_with(letters, mark).to_numpy(zero_copy_only=False)
-        units[:-1][~is_plain, 0] = self._numbers(words.values.filter(pc.invert(plain)).to_pylist())
+        units[:-1][~is_plain, 0] = self._numbers(
+            words.values.filter(pc.invert(plain)).to_pylist(), self._pieces
+        )
         units[-1, 0] = 3  # the end id, one more word after the last of each text
         codes = np.insert(words.codes, words.starts[1:], len(words.values))
         ids, ends = np.frombuffer(self.ids, np.uint32).copy(), np.frombuffer(self.ends, np.int64).copy()
@@ -85,3 +110,9 @@ class TextEncoder:
         each = units[codes].ravel()
         stops = np.append(0, np.cumsum(sizes[each]))
         return ids[ranges(first[each], sizes[each])], stops[2 * (words.starts + np.arange(len(words.starts)))]
+
+
+@lru_cache(maxsize=1)
+def text_encoder(path: str, end_id: int = 1) -> TextEncoder:
+    """This process's encoder; later tasks of a worker find its words known."""
+    return TextEncoder(path, end_id)

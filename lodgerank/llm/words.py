@@ -15,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Bytes of text worked on at once; a longer single text forms its own slice.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 8 << 20
 
 
 class Words(NamedTuple):
@@ -59,7 +59,9 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The positions start, start + 1, ... of every range, one after the other."""
     ends = np.cumsum(lengths)
     total = int(ends[-1]) if len(ends) else 0
-    return np.repeat(starts - (ends - lengths), lengths) + np.arange(total)
+    out = np.repeat((starts - (ends - lengths)).astype(np.int32), lengths)  # arrays in a task stay below 2**31
+    out += np.arange(total, dtype=np.int32)
+    return out
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
