@@ -47,6 +47,24 @@ def merge_runs(rows: DataFrame, rounds: int) -> DataFrame:
     return merged.drop("run")
 
 
+def _fingerprints() -> list[Column]:
+    plain = squeezed("text")
+    return [
+        F.unhex(F.sha2(plain, 256)).alias("digest"),
+        F.struct(F.octet_length(plain).alias("bytes"), F.xxhash64(plain).alias("hash")).alias("check"),
+    ]
+
+
+def _groups(docs: DataFrame, rounds: int) -> tuple[DataFrame, DataFrame]:
+    """Every row's fingerprints, and the best row of each text."""
+    path = new_work_dir(docs.sparkSession, "digests")
+    chars = F.length(F.coalesce("text", F.lit(""))).alias("chars")
+    docs.select(F.monotonically_increasing_id().alias("row_id"), "doc_id", chars, *_fingerprints()).write.parquet(path)
+    rows = docs.sparkSession.read.parquet(path)  # the written row_id stays the same whatever is read again
+    best = F.struct((-F.col("chars")).alias("shorter"), F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_id")
+    return rows, merge_runs(rows.withColumn("best", best), rounds)
+
+
 def exact_duplicates(docs: DataFrame, rounds: int = 2) -> DataFrame:
     """Groups of ``docs`` (doc_id, text) whose texts are equal without white space.
 
@@ -56,19 +74,7 @@ def exact_duplicates(docs: DataFrame, rounds: int = 2) -> DataFrame:
     only if SHA-256, length and a second hash all agree.  Null texts are empty
     and equal each other; no rows give no rows.
     """
-    spark = docs.sparkSession
-    path = new_work_dir(spark, "digests")
-    plain = docs.select("doc_id", F.length(F.coalesce("text", F.lit(""))).alias("chars"), squeezed("text").alias("t"))
-    plain.select(
-        F.monotonically_increasing_id().alias("row_id"),
-        "doc_id",
-        "chars",
-        F.unhex(F.sha2("t", 256)).alias("digest"),
-        F.struct(F.octet_length("t").alias("bytes"), F.xxhash64("t").alias("hash")).alias("check"),
-    ).write.parquet(path)  # fixes row_id
-    rows = spark.read.parquet(path)
-    best = F.struct((-F.col("chars")).alias("shorter"), F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_id")
-    groups = merge_runs(rows.withColumn("best", best), rounds)
+    rows, groups = _groups(docs, rounds)
     return rows.join(groups, ["digest", "check"]).select(
         "doc_id",
         F.col("best.doc_id").alias("keep_id"),
@@ -76,3 +82,18 @@ def exact_duplicates(docs: DataFrame, rounds: int = 2) -> DataFrame:
         (F.col("row_id") == F.col("best.row_id")).alias("kept"),
         F.lower(F.hex("digest")).alias("text_sha256"),
     )
+
+
+def without_exact_duplicates(docs: DataFrame, rounds: int = 2) -> DataFrame:
+    """``docs``, with all its columns, less the copies that ``exact_duplicates``
+    does not keep."""
+    _, groups = _groups(docs, rounds)
+    path = new_work_dir(docs.sparkSession, "copied")
+    copied = groups.where("n > 1").select(F.struct("digest", "check").alias("copied"), F.col("best").alias("copied_best"))
+    copied.write.parquet(path)  # its size tells Spark how to join
+    copied = docs.sparkSession.read.parquet(path)
+    marked = docs.withColumn("own_print", F.struct(*_fingerprints()))
+    same = F.col("own_print") == F.col("copied")
+    best = F.col("doc_id").eqNullSafe(F.col("copied_best.doc_id")) & (F.length("text") == -F.col("copied_best.shorter"))
+    kept = marked.join(copied, same).where(best | F.col("text").isNull()).dropDuplicates(["own_print"])
+    return marked.join(copied, same, "left_anti").select(docs.columns).union(kept.select(docs.columns))

@@ -254,3 +254,12 @@ def similar_texts(docs: DataFrame, *, n: int = 5, percent: int = 80) -> DataFram
         named(F.coalesce("class_id", "row_id")).alias("class_id"),
         named(F.coalesce("component", "class_id", "row_id")).alias("component_id"),
     )
+
+
+def without_near_copies(docs: DataFrame, *, n: int = 5, percent: int = 80) -> DataFrame:
+    """``docs``, with all its columns, less all but the smallest doc_id of each
+    component.  Documents without a doc_id stay."""
+    dropped = similar_texts(docs, n=n, percent=percent).where("doc_id <> component_id").select("doc_id").distinct()
+    dropped = _written(docs.sparkSession, dropped, new_work_dir(docs.sparkSession, "near-copies"))
+    dropped = F.broadcast(dropped) if dropped.count() <= SMALL else dropped
+    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)

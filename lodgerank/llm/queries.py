@@ -11,7 +11,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodgerank.llm import exact_dedup, ngram_join, retrieval_packing, sampled_shards, source_mix, token_planes
+from lodgerank.llm import (
+    exact_dedup,
+    license_scan,
+    ngram_join,
+    quality,
+    retrieval_packing,
+    sampled_shards,
+    source_mix,
+    surrogates,
+    token_planes,
+    toxicity,
+)
 from lodgerank.sources.files import new_work_dir
 
 
@@ -73,3 +84,26 @@ def near_copy_components(spark: SparkSession, sf_dir: str) -> DataFrame:
     return ngram_join.similar_texts(documents(spark, sf_dir), n=4, percent=85).select(
         "doc_id", "n_shingles", "component_id"
     )
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Toxicity of all documents; a fifth of the labels is held out for measuring."""
+    remainder = F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(5))
+    labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
+    scored = toxicity.score_toxicity(documents(spark, sf_dir), labels, allowed=remainder != 0)
+    return scored.select("doc_id", F.coalesce(remainder == 0, F.lit(False)).alias("held_out"), "score", "predicted")
+
+
+def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Counts, probability of good quality and verdict for all documents."""
+    return quality.judge_quality(documents(spark, sf_dir), spark.read.parquet(f"{sf_dir}/labels.parquet"))
+
+
+def documents_with_surrogates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """All documents with their personal data replaced by surrogates."""
+    return surrogates.replace_personal_data(documents(spark, sf_dir), secret="corpus")
+
+
+def document_licenses(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The licence that each document carries, if any."""
+    return license_scan.scan_licenses(documents(spark, sf_dir))
