@@ -26,7 +26,7 @@ from lodgerank.llm.words import mixed, ranges, text_slices
 from lodgerank.sources.files import new_work_dir
 
 #: Ids in one shard of the index; a longer document makes its own shard.
-SHARD_IDS = 1 << 19
+SHARD_IDS = 1 << 18
 K1, B = 1.2, 0.75
 
 PIECE_SCHEMA = (
@@ -39,15 +39,17 @@ def encode_with_signature(docs: DataFrame, tokenizer: str, end_id: int = 1) -> D
     min-hashes of single ids above one of neighbouring pairs."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = text_encoder(tokenizer, end_id)
+        encoder, single = text_encoder(tokenizer, end_id), [np.zeros(0, np.uint64)] * 2
         for batch in batches:
             for rows, text in text_slices(batch):
                 ids, starts = encoder.texts(text)
-                one = ids.astype(np.uint64)
-                pair = mixed(one * np.uint64(1 << 32) + np.append(one[1:], np.uint64(0)))
+                pair = (ids.astype(np.uint64) << np.uint64(32)) + np.append(ids[1:], np.uint32(0))
+                pair *= np.uint64(0x9E3779B97F4A7C15)  # its high bits depend on both ids
+                if (top := int(ids.max())) >= len(single[0]):
+                    every = np.arange(2 * top, dtype=np.uint64)
+                    single = [mixed(every + np.uint64(k << 32)) for k in (1, 2)]
                 lows = [
-                    np.minimum.reduceat(h, starts[:-1]) >> np.uint64(43)
-                    for h in (mixed(one + np.uint64(1)), mixed(one + np.uint64(1 << 40)), pair)
+                    np.minimum.reduceat(h, starts[:-1]) >> np.uint64(43) for h in (single[0][ids], single[1][ids], pair)
                 ]
                 signature = ((lows[0] << np.uint64(42)) | (lows[1] << np.uint64(21)) | lows[2]).astype(np.int64)
                 data = pa.Array.from_buffers(

@@ -21,7 +21,7 @@ from tokenizers import Tokenizer
 from lodgerank.llm.words import ranges, split_words
 
 #: Words whose ids a task keeps; beyond it the store starts afresh.
-KEPT_WORDS = 1_500_000
+KEPT_WORDS = 800_000
 
 
 class TextEncoder:
@@ -104,12 +104,15 @@ class TextEncoder:
             words.values.filter(pc.invert(plain)).to_pylist(), self._pieces
         )
         units[-1, 0] = 3  # the end id, one more word after the last of each text
-        codes = np.insert(words.codes, words.starts[1:], len(words.values))
-        ids, ends = np.frombuffer(self.ids, np.uint32).copy(), np.frombuffer(self.ends, np.int64).copy()
+        ids, ends = np.frombuffer(self.ids, np.uint32), np.frombuffer(self.ends, np.int64)
         first, sizes = ends[:-1], np.diff(ends)
-        each = units[codes].ravel()
-        stops = np.append(0, np.cumsum(sizes[each]))
-        return ids[ranges(first[each], sizes[each])], stops[2 * (words.starts + np.arange(len(words.starts)))]
+        ids = ids[ranges(first[units.ravel()], sizes[units.ravel()])]  # of each distinct word
+        sizes = sizes[units].sum(1).astype(np.int32)
+        first = np.cumsum(sizes) - sizes
+        codes = np.insert(words.codes, words.starts[1:], len(words.values))
+        each = sizes[codes]
+        stops = np.append(0, np.cumsum(each))
+        return ids[ranges(first[codes], each)], stops[words.starts + np.arange(len(words.starts))]
 
 
 @lru_cache(maxsize=1)
