@@ -29,6 +29,15 @@ _COMMIT_SCHEMA = T.StructType(
 )
 
 
+def batch_tag(batch: DataFrame, batch_id: int) -> str:
+    """A name for a micro-batch that no other query shares.
+
+    Batch numbers restart at 0 when a query gets a new checkpoint, so the name
+    also holds the id that Spark keeps in the checkpoint."""
+    query = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+    return f"{query}-{int(batch_id):012d}"
+
+
 class CommitLog:
     """Committed (tag, version) records stored as one tiny table per commit."""
 
@@ -45,15 +54,24 @@ class CommitLog:
         path = f"{self.root}/_commits"
         if not self._fs_exists(path):
             return []
-        rows = self.spark.read.schema(_COMMIT_SCHEMA).json(f"{path}/*").collect()
-        return sorted((r["tag"], int(r["version"])) for r in rows)
+        return sorted((r["tag"], int(r["version"])) for r in self.table().collect())
+
+    def has(self, tag: str) -> bool:
+        """Whether ``tag`` is committed, without reading the other records."""
+        return self._fs_exists(f"{self.root}/_commits/{tag}/_SUCCESS")
+
+    def table(self) -> DataFrame:
+        """The committed tags and versions as rows."""
+        if not self._fs_exists(f"{self.root}/_commits"):
+            return self.spark.createDataFrame([], _COMMIT_SCHEMA)
+        return self.spark.read.schema(_COMMIT_SCHEMA).json(f"{self.root}/_commits/*")
 
-    def tags(self) -> set[str]:
-        return {t for t, _ in self.records()}
+    def version(self, tag: str) -> int:
+        """The version that ``tag`` was committed as."""
+        return self.table().where(F.col("tag") == tag).first()["version"]
 
     def latest(self) -> int | None:
-        recs = self.records()
-        return max(v for _, v in recs) if recs else None
+        return self.table().agg(F.max("version")).first()[0]
 
     def commit(self, tag: str, version: int) -> None:
         rec = self.spark.createDataFrame([(tag, int(version))], _COMMIT_SCHEMA)
@@ -80,7 +98,7 @@ class IncrementalLog:
     def merge_batch(self, tag: str, batch: DataFrame) -> bool:
         """Append the batch's bookings not yet present; False if ``tag`` was
         already committed (nothing is done)."""
-        if tag in self.log.tags():
+        if self.log.has(tag):
             return False
         new = batch.select(*BOOKING_COLUMNS).dropDuplicates(["booking_id"])
         if self._parts():
@@ -118,7 +136,7 @@ class CatalogueTable:
         self.log.commit(tag, version)
 
     def initialise(self, listings: DataFrame, tag: str = "initial") -> None:
-        if tag in self.log.tags():
+        if self.log.has(tag):
             return
         state = listings.select(
             *LISTING_COLUMNS,
@@ -131,7 +149,7 @@ class CatalogueTable:
     def apply_changes(self, changes: DataFrame, tag: str = "changes") -> bool:
         """Merge a batch of changes into the next version; False if ``tag``
         was already committed."""
-        if tag in self.log.tags():
+        if self.log.has(tag):
             return False
         self._write_version(tag, merge_state(self.state(), changes))
         return True

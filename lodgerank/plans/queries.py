@@ -36,12 +36,13 @@ UTC = dt.timezone.utc
 CATALOGUE_INSTANT = dt.datetime(2025, 1, 1, 0, 0, 0, tzinfo=UTC)
 INCREMENT_CUTOFF = dt.datetime(2025, 7, 1, 0, 0, 0, tzinfo=UTC)
 
-_PIPELINES: dict[tuple[str, str], Pipeline] = {}
+_PIPELINES: dict[tuple, Pipeline] = {}
 
 
 def _pipeline(spark: SparkSession, data_dir: str, upto: int) -> Pipeline:
-    """A session-wide dataflow for ``data_dir`` with stages 1..upto done."""
-    key = (spark.sparkContext.applicationId, data_dir)
+    """A dataflow for ``data_dir`` with stages 1..upto done, shared by the jobs
+    of a session for as long as the input files stay the same."""
+    key = (spark.sparkContext.applicationId, data_dir, tables.input_state(spark, data_dir))
     p = _PIPELINES.get(key)
     if p is None:
         p = Pipeline(spark, data_dir, files.new_work_dir(spark, "pipeline"))

@@ -83,11 +83,13 @@ def read_log(spark: SparkSession, path: str, seq: int | None = None) -> DataFram
 CORRUPT = "_corrupt_record"
 
 
-def read_listings_csv(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+def read_listings_csv(spark: SparkSession, path: str, line_breaks: bool = False) -> tuple[DataFrame, DataFrame]:
     """(rows, rejected) of a header CSV export of the catalogue.
 
     Read under the declared all-nullable schema, never inferred; empty
-    fields are NULL and text keeps its exact spacing and case.  Records that
+    fields are NULL, quoted empty ones are empty text, and text keeps its exact
+    spacing, case and (doubled) quotes.  Quoted line breaks need ``line_breaks``,
+    which reads each file in one task; without it such records are rejected.  Records that
     do not parse are returned in ``rejected`` with their raw text instead of
     being turned into NULLs.
     """
@@ -97,6 +99,9 @@ def read_listings_csv(spark: SparkSession, path: str) -> tuple[DataFrame, DataFr
         .option("header", True)
         .option("mode", "PERMISSIVE")
         .option("columnNameOfCorruptRecord", CORRUPT)
+        .option("escape", '"')
+        .option("nullValue", "\0")  # what an unquoted empty field becomes, unlike a quoted one
+        .option("multiLine", line_breaks)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
@@ -117,6 +122,7 @@ def write_listings_csv(listings: DataFrame, path: str) -> None:
         listings.select(*[f.name for f in LISTING_SCHEMA.fields])
         .write.mode("overwrite")
         .option("header", True)
+        .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
@@ -132,6 +138,7 @@ def write_dictionary(dictionary: DataFrame, path: str) -> None:
         dictionary.select(*DICTIONARY_COLUMNS)
         .write.mode("overwrite")
         .option("header", True)
+        .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
@@ -145,6 +152,7 @@ def read_dictionary(spark: SparkSession, path: str) -> DataFrame:
     raw = (
         spark.read.schema(schema)
         .option("header", True)
+        .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .csv(path)

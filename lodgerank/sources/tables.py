@@ -7,6 +7,7 @@ the tables, so the same code runs on a laptop folder or a cluster path.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # The catalogue attributes every job works with; all nullable.
@@ -96,3 +97,13 @@ def listing_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fm_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "fm_factors")
+
+
+def input_state(spark: SparkSession, data_dir: str) -> tuple:
+    """Number, bytes and latest change of the files behind the catalogue and the
+    booking log; it differs once they do.  File contents are not read."""
+    found = []
+    for name in ("listings", "bookings"):
+        files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(f"{data_dir}/{name}.parquet")
+        found += files.agg(F.count("path"), F.sum("length"), F.max(F.unix_micros("modificationTime"))).first()
+    return tuple(found)

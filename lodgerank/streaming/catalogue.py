@@ -12,10 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from lodgerank.operators.bookings import sequence_log
 from lodgerank.operators.recommend import similar_to_last_booked
-from lodgerank.plans.increments import CatalogueTable, IncrementalLog
-from lodgerank.streaming.bookings import _upsert_parts
+from lodgerank.plans.increments import CatalogueTable, IncrementalLog, batch_tag
 
 
 def start_catalogue_upserts(
@@ -29,7 +27,7 @@ def start_catalogue_upserts(
     listing wins across batches, so late and repeated changes do no harm."""
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        table.apply_changes(batch, tag=f"stream-{int(batch_id):012d}")
+        table.apply_changes(batch, tag=batch_tag(batch, batch_id))
 
     return (
         changes.writeStream.option("checkpointLocation", checkpoint)
@@ -56,7 +54,7 @@ def start_recommendation_refresh(
     prices = listings.select("listing_id", "price")
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
-        tag = f"stream-{int(batch_id):012d}"
+        tag = batch_tag(batch, batch_id)
         log_store.merge_batch(tag, batch)
         touched = batch.where(F.col("user_id").isNotNull()).select("user_id").distinct()
         history = (
@@ -65,11 +63,12 @@ def start_recommendation_refresh(
             .where(F.col("listing_id").isNotNull())
             .join(prices, "listing_id")
         )
-        recs = similar_to_last_booked(sequence_log(history), neighbours, n)
+        recs = similar_to_last_booked(history, neighbours, n)
         rows = touched.join(recs, "user_id", "left").select(
             "user_id", "rec_rank", "listing_id", "similarity_rank", "listing_sim"
         )
-        _upsert_parts(sink)(rows, batch_id)
+        version = log_store.log.version(tag)  # rises across queries, unlike batch numbers
+        rows.withColumn("batch", F.lit(version)).write.mode("overwrite").parquet(f"{sink}/batch={version:012d}")
 
     return (
         bookings.writeStream.option("checkpointLocation", checkpoint)

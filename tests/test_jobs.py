@@ -8,7 +8,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from lodgerank.operators import bookings, changes
+from lodgerank.operators import bookings, changes, similarity
 from lodgerank.plans import queries
 from lodgerank.plans.increments import CatalogueTable, IncrementalLog
 from lodgerank.plans.pipeline import Pipeline
@@ -97,7 +97,7 @@ def test_stream_dedup_restart_gives_batch_result(spark, tiny):
     for p in parts[2:]:
         p.coalesce(1).write.mode("append").parquet(src)
     run()
-    out = spark.read.parquet(sink)
+    out = stream_bookings.stored_rows(spark, sink)
     assert out.count() == out.select("booking_id").distinct().count()
     assert _same(out, bookings.dedupe_bookings(raw))
 
@@ -123,6 +123,90 @@ def test_stream_daily_counts_match_batch(spark, tiny):
     assert _same(got.select("listing_id", "booking_date", "bookings", "nights"), want)
 
 
+def _rows(df) -> list[tuple]:
+    return sorted((tuple(r) for r in df.collect()), key=str)
+
+
+def test_streams_lose_no_booking(spark, tiny):
+    """A first delivery two days behind, a copy in a later batch, and a query
+    that starts over with a new checkpoint on the same sink."""
+    raw = tables.bookings(spark, tiny).dropDuplicates(["booking_id"])
+    root = tempfile.mkdtemp(prefix="late-")
+    cut = raw.select(F.percentile_approx("ingested_at", 0.5)).first()[0]
+    early, rest = raw.where(F.col("ingested_at") <= F.lit(cut)), raw.where(F.col("ingested_at") > F.lit(cut))
+    behind = early.where(F.col("ingested_at") < F.lit(cut) - F.expr("interval 2 days")).where("booking_id % 3 = 0")
+    first = early.join(behind.select("booking_id"), "booking_id", "left_anti").select(raw.columns)
+    copies = first.where("booking_id % 5 = 0")
+    batches = [first, rest.where("booking_id % 2 = 0"), behind.unionByName(copies), rest.where("booking_id % 2 = 1")]
+    listings = tables.listings(spark, tiny)
+    neighbours = similarity.top_k_similar(listings, k=1)
+    starts = {
+        "dedup": lambda s, *a: stream_bookings.start_dedup(s, *a),
+        "daily": lambda s, *a: stream_bookings.start_daily_counts(s, *a),
+        "rfm": lambda s, *a: stream_bookings.start_guest_latest_rfm(s, listings, *a),
+        "next": lambda s, *a: stream_bookings.start_next_similar(s, listings, neighbours, *a),
+    }
+    for k, part in enumerate(batches):
+        part.coalesce(1).write.mode("append").parquet(f"{root}/src")
+        if k == 1:
+            continue  # two files wait for the next run
+        stream = spark.readStream.schema(raw.schema).option("maxFilesPerTrigger", 1).parquet(f"{root}/src")
+        for name, start in starts.items():  # the last run gets a new checkpoint
+            start(stream, f"{root}/{name}", f"{root}/{name}-checkpoint{k // 3}").awaitTermination()
+    assert behind.count() > 0
+    assert _rows(stream_bookings.stored_rows(spark, f"{root}/dedup")) == _rows(raw)
+    counted = stream_bookings.daily_counts(spark, f"{root}/daily").agg(F.sum("bookings")).first()[0]
+    assert counted == raw.where("listing_id is not null").count()
+    clean = raw.where("user_id is not null").join(listings.select("listing_id"), "listing_id")
+    assert stream_bookings.stored_rows(spark, f"{root}/next").count() == clean.count()
+    want = {r.user_id: (r.frequency, r.recency) for r in queries.latest_rfm(spark, tiny).collect()}
+    got = stream_bookings.guest_latest_rfm(spark, f"{root}/rfm").collect()
+    assert {r.user_id: (r.frequency, r.recency) for r in got} == want
+
+
+def test_staged_jobs_follow_changed_tables(spark, tiny, tmp_path):
+    folder = str(tmp_path)
+    for name in ("listings", "bookings", "guests"):
+        spark.read.parquet(f"{tiny}/{name}.parquet").write.parquet(f"{folder}/{name}.parquet")
+    before = queries.next_similar_listing(spark, folder).count()
+    half = tables.bookings(spark, tiny).where("user_id % 2 = 0")
+    half.write.mode("overwrite").parquet(f"{folder}/bookings.parquet")
+    listings = tables.listings(spark, tiny).where("listing_id % 2 = 0")
+    listings.write.mode("overwrite").parquet(f"{folder}/listings.parquet")
+    after = queries.next_similar_listing(spark, folder)
+    assert 0 < after.count() < before
+    stale = after.join(listings.select(F.col("listing_id").alias("sim_listing_id")), "sim_listing_id", "left_anti")
+    assert stale.where("sim_listing_id is not null").count() == 0
+
+
+def test_csv_keeps_exact_text_and_sets_bad_records_aside(spark, tmp_path):
+    # Made-up records, some deliberately malformed.
+    lines = [
+        "listing_id,host_is_superhost,neighbourhood_group,accommodates,price,review_scores_rating",
+        '1,1,"say ""hi"", twice",2,99.5,4.5',
+        '2,,"",,,',
+        "3,0, Old Town ,4,10,",
+        "4,yes,North,2,5.0,4.0",
+        "5,1,North",
+        '6,1,"two\nlines",2,5.0,4.0',
+    ]
+    path = tmp_path / "listings.csv"
+    path.write_text("\n".join(lines) + "\n")
+    rows, rejected = files.read_listings_csv(spark, str(path), line_breaks=True)
+    got = {r.listing_id: (r.host_is_superhost, r.neighbourhood_group, r.accommodates) for r in rows.collect()}
+    assert got == {
+        1: (1, 'say "hi", twice', 2),
+        2: (None, "", None),
+        3: (0, " Old Town ", 4),
+        6: (1, "two\nlines", 2),
+    }
+    assert rejected.count() == 2
+    rows, rejected = files.read_listings_csv(spark, str(path))
+    assert {r.listing_id for r in rows.collect()} == {1, 2, 3} and rejected.count() >= 3
+    files.write_listings_csv(rows, str(tmp_path / "again"))
+    assert _rows(files.read_listings_csv(spark, str(tmp_path / "again"))[0]) == _rows(rows)
+
+
 @pytest.fixture(scope="module")
 def full_run(spark, tiny):
     p = Pipeline(spark, tiny, files.new_work_dir(spark, "test-run"))
