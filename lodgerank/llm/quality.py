@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lodgerank.llm.subwords import LabelledTexts, labelled_sample, log_odds, mean_scores, sigmoid
+from lodgerank.llm.subwords import LabelledTexts, fit_on_sample, log_odds, mean_scores, sigmoid
 from lodgerank.llm.words import Words, mixed, split_words, text_slices
 
 BUCKETS = 1 << 21
@@ -95,14 +95,18 @@ def judge_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     passages), probability (of good quality) and kept.  Null texts are empty and
     fail.  Without labels of both kinds the counts alone decide.
     """
-    texts, y, share = labelled_sample(docs, labels, "quality", F.lit(True), MOST_LABELLED)
-    weights, slope, shift = np.zeros(BUCKETS, np.float32), 0.0, 30.0
-    if min(sum(y), len(y) - sum(y)) >= 2:
+
+    def fit(texts: list[str], y: np.ndarray, share: float) -> tuple[np.ndarray, list[float]]:
+        if min(sum(y), len(y) - sum(y)) < 2:
+            return np.zeros(BUCKETS), [0.0, 30.0]
         sample, rows = LabelledTexts(texts, y, BUCKETS, lower=False), np.arange(len(y))
         held = mixed(rows.astype(np.uint64)) % np.uint64(4) == 0
         weights = fit_logistic(sample, rows[~held])
         slope, shift = calibrate(mean_scores(sample.words, weights)[held], y[held])
-        shift += log_odds(share) - log_odds(float(np.mean(y)))  # the sample has more bad ones than the corpus
+        # The sample has more bad texts than the corpus.
+        return weights, [slope, shift + log_odds(share) - log_odds(float(np.mean(y)))]
+
+    weights, (slope, shift) = fit_on_sample(docs, labels, "quality", F.lit(True), MOST_LABELLED, fit)
     model = docs.sparkSession.sparkContext.broadcast(weights)
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -3,13 +3,13 @@ samples that small text models are fitted on."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lodgerank.llm.words import Words, mixed, ranges, split_words, word_hashes
@@ -125,18 +125,37 @@ class LabelledTexts:
             )
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, allowed: Column, most: int) -> tuple[list, np.ndarray, float]:
-    """Texts and 0/1 labels of at most ``most`` documents, half of each label
-    where there are enough, picked by a hash of doc_id; and the share of label 1
-    among all ``allowed`` labels.  Null labels are left out."""
+def fit_on_sample(
+    docs: DataFrame, labels: DataFrame, label: str, allowed: Column, most: int,
+    fit: Callable[[list, np.ndarray, float], tuple[np.ndarray, list[float]]],
+) -> tuple[np.ndarray, list[float]]:
+    """The weights and numbers that ``fit(texts, 0/1 labels, share)`` learns.
+
+    It sees at most ``most`` documents, half of each label where there are
+    enough, picked by a hash of doc_id, and the share of label 1 among all
+    ``allowed`` labels.  Null labels are left out.  Fitting is one task on an
+    executor; the driver only passes the weights on.
+    """
     known = labels.select("doc_id", F.col(label).cast("int").alias("y")).where(F.col("y").isin(0, 1)).where(allowed)
     known = known.dropDuplicates(["doc_id"])
-    share = known.agg(F.avg("y")).first()[0]
+    share = float(known.agg(F.avg("y")).first()[0] or 0)
     order = F.xxhash64(F.lit("sample"), "doc_id")
     picked = [known.where(F.col("y") == y).orderBy(order, "doc_id").limit(most // 2) for y in (0, 1)]
     rows = docs.select("doc_id", "text").join(F.broadcast(picked[0].union(picked[1])), "doc_id")  # ``most`` rows
-    found = rows.toPandas().sort_values(["doc_id", "text"])
-    return found["text"].tolist(), found["y"].to_numpy(), float(share or 0)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = sorted(((r["doc_id"], r["text"] or "", r["y"]) for b in batches for r in b.to_pylist()))
+        weights, numbers = fit([t for _, t, _ in found], np.array([y for *_, y in found]), share)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([weights.astype("<f4").tobytes()], pa.binary()), pa.array([numbers], pa.list_(pa.float64()))],
+            names=["weights", "numbers"],
+        )
+
+    model = rows.repartition(1).mapInArrow(run, "weights binary, numbers array<double>").collect()
+    if not model:
+        weights, numbers = fit([], np.zeros(0), share)
+        return weights.astype(np.float32), numbers
+    return np.frombuffer(model[0]["weights"], "<f4"), model[0]["numbers"]
 
 
 def log_odds(p: float) -> float:

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lodgerank.llm.subwords import LabelledTexts, labelled_sample, log_odds, mean_scores, sigmoid
+from lodgerank.llm.subwords import LabelledTexts, fit_on_sample, log_odds, mean_scores, sigmoid
 from lodgerank.llm.words import split_words, text_slices
 
 BUCKETS = 1 << 21
@@ -63,12 +63,17 @@ def fit_softmax(texts: list[str | None], labels: np.ndarray, epochs: int = 6, ra
 
 def _scorer(docs: DataFrame, labels: DataFrame, allowed: Column | None) -> Callable[[pa.Array], np.ndarray]:
     """A function that executors can call for the scores of texts."""
-    texts, y, share = labelled_sample(docs, labels, "toxic", F.lit(True) if allowed is None else allowed, MOST_LABELLED)
-    prior = log_odds(share)
-    weights, bias = np.zeros(BUCKETS, np.float32), prior
-    if 0 < sum(y) < len(y):
+
+    def fit(texts: list[str], y: np.ndarray, share: float) -> tuple[np.ndarray, list[float]]:
+        prior = log_odds(share)
+        if not 0 < sum(y) < len(y):
+            return np.zeros(BUCKETS), [prior, prior]
         weights, bias = fit_softmax(texts, y)
-        bias += prior - log_odds(float(np.mean(y)))  # the sample has more toxic ones than the corpus
+        # The sample has more toxic texts than the corpus.
+        return weights, [prior, bias + prior - log_odds(float(np.mean(y)))]
+
+    allowed = F.lit(True) if allowed is None else allowed
+    weights, (prior, bias) = fit_on_sample(docs, labels, "toxic", allowed, MOST_LABELLED, fit)
     model = docs.sparkSession.sparkContext.broadcast(weights)
 
     def score(text: pa.Array) -> np.ndarray:
