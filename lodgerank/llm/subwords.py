@@ -16,12 +16,17 @@ from lodgerank.llm.words import Words, mixed, ranges, split_words, word_hashes
 
 GRAM_BYTES = (3, 4, 5)
 LEAST_TEXTS = 8
+WORDS_AT_ONCE = 20_000
 
 
 def subwords(values: pa.StringArray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
     """The buckets of each distinct word, and where each word's begin: one for
     the word itself and one for every run of 3 to 5 bytes of ``<word>``, so a
     misspelling keeps most buckets of the word it stands for."""
+    if len(values) > WORDS_AT_ONCE:  # keeps what is made on the way small
+        parts = [subwords(values.slice(at, WORDS_AT_ONCE), buckets) for at in range(0, len(values), WORDS_AT_ONCE)]
+        sizes = np.concatenate([np.diff(starts) for _, starts in parts])
+        return np.concatenate([found for found, _ in parts]), np.append(0, np.cumsum(sizes))
     padded = pc.binary_join_element_wise("<", values, ">", "")
     size = pc.binary_length(padded).to_numpy(zero_copy_only=False).astype(np.int64)
     data = np.frombuffer("".join(padded.to_pylist()).encode(), np.uint8).astype(np.uint64)
@@ -86,7 +91,7 @@ class LabelledTexts:
         number = np.zeros(buckets, np.int32)
         number[self.buckets] = np.arange(len(self.buckets)) + 1
         features = np.insert(number[found], first[:-1], 0)
-        owner = np.repeat(np.arange(len(size)), size + 1)
+        owner = np.repeat(np.arange(len(size), dtype=np.int32), size + 1)
         kept = features > 0
         kept[first[:-1] + np.arange(len(size))] = True
         self.found, self.first = features[kept], np.searchsorted(owner[kept], np.arange(len(size) + 1))
