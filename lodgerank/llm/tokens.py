@@ -21,7 +21,7 @@ from tokenizers import Tokenizer
 from lodgerank.llm.words import ranges, split_words
 
 #: Words whose ids a task keeps; beyond it the store starts afresh.
-KEPT_WORDS = 600_000
+KEPT_WORDS = 400_000
 
 
 class TextEncoder:
