@@ -20,8 +20,9 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
-from lodgerank.llm.tokens import text_encoder
+from lodgerank.llm.tokens import id_type, text_encoder
 from lodgerank.llm.words import mixed, ranges, text_slices
 from lodgerank.sources.files import new_work_dir
 
@@ -35,15 +36,16 @@ PIECE_SCHEMA = (
 
 
 def encode_with_signature(docs: DataFrame, tokenizer: str, end_id: int = 1) -> DataFrame:
-    """doc_id, ids, and a signature that related texts tend to share: two
-    min-hashes of single ids above one of neighbouring pairs."""
+    """doc_id, ids (of the tokenizer's ``id_type``), and a signature that related
+    texts tend to share: two min-hashes of single ids above one of neighbouring
+    pairs."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, single = text_encoder(tokenizer, end_id), [np.zeros(0, np.uint64)] * 2
         for batch in batches:
             for rows, text in text_slices(batch):
                 ids, starts = encoder.texts(text)
-                pair = (ids.astype(np.uint64) << np.uint64(32)) + np.append(ids[1:], np.uint32(0))
+                pair = (ids.astype(np.uint64) << np.uint64(32)) + np.append(ids[1:], ids[:1])
                 pair *= np.uint64(0x9E3779B97F4A7C15)  # its high bits depend on both ids
                 if (top := int(ids.max())) >= len(single[0]):
                     every = np.arange(2 * top, dtype=np.uint64)
@@ -53,7 +55,7 @@ def encode_with_signature(docs: DataFrame, tokenizer: str, end_id: int = 1) -> D
                 ]
                 signature = ((lows[0] << np.uint64(42)) | (lows[1] << np.uint64(21)) | lows[2]).astype(np.int64)
                 data = pa.Array.from_buffers(
-                    pa.binary(), len(text), [None, pa.py_buffer((starts * 4).astype(np.int32)), pa.py_buffer(ids)]
+                    pa.binary(), len(text), [None, pa.py_buffer((starts * ids.itemsize).astype(np.int32)), pa.py_buffer(ids)]
                 )
                 yield pa.RecordBatch.from_arrays(
                     [rows.column("doc_id"), data, pa.array(signature)], names=["doc_id", "ids", "signature"]
@@ -63,7 +65,7 @@ def encode_with_signature(docs: DataFrame, tokenizer: str, end_id: int = 1) -> D
     return rows.mapInArrow(encode, "doc_id bigint, ids binary, signature bigint")
 
 
-def corpus_weights(tokens: DataFrame) -> tuple[np.ndarray, float]:
+def corpus_weights(tokens: DataFrame, unit: str) -> tuple[np.ndarray, float]:
     """Each id's inverse document frequency over all documents, 0 for ids in
     half of them or more, and the mean length.  At most one row per vocabulary
     entry reaches the driver."""
@@ -72,7 +74,7 @@ def corpus_weights(tokens: DataFrame) -> tuple[np.ndarray, float]:
         found = np.zeros(0, np.int64)
         for batch in batches:
             for value in batch.column("ids"):
-                ids = np.frombuffer(value.as_buffer(), "<u4")
+                ids = np.frombuffer(value.as_buffer(), unit)
                 top = int(ids.max()) + 1
                 if top > len(found):
                     found = np.append(found, np.zeros(top - len(found), np.int64))
@@ -84,7 +86,7 @@ def corpus_weights(tokens: DataFrame) -> tuple[np.ndarray, float]:
         yield pa.RecordBatch.from_arrays([pa.array(present), pa.array(found[present])], names=["id", "n"])
 
     frequency = tokens.select("ids").mapInArrow(count, "id bigint, n bigint").groupBy("id").agg(F.sum("n").alias("n")).toPandas()
-    total, mean = tokens.agg(F.count(F.lit(1)), F.avg(F.octet_length("ids") / 4)).first()
+    total, mean = tokens.agg(F.count(F.lit(1)), F.avg(F.octet_length("ids") / np.dtype(unit).itemsize)).first()
     idf = np.zeros(int(frequency["id"].max()) + 1 if len(frequency) else 1)
     n = frequency["n"].to_numpy()
     idf[frequency["id"].to_numpy()] = np.maximum(0, np.log((total - n + 0.5) / (n + 0.5)))
@@ -169,14 +171,15 @@ def pack_related(docs: DataFrame, tokenizer: str, *, length: int = 2048, end_id:
     path = new_work_dir(spark, "packing-tokens")
     encode_with_signature(docs, tokenizer, end_id).write.parquet(path)
     tokens = spark.read.parquet(path)
-    idf, mean = corpus_weights(tokens)
+    unit = id_type(Tokenizer.from_file(tokenizer))
+    idf, mean = corpus_weights(tokens, unit)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def shards() -> Iterator[list]:
             held, size = [], 0
             for batch in batches:
                 for doc_id, ids in zip(batch.column("doc_id").to_pylist(), batch.column("ids")):
-                    held.append((doc_id, np.frombuffer(ids.as_py(), "<u4")))
+                    held.append((doc_id, np.frombuffer(ids.as_py(), unit)))
                     size += len(held[-1][1])
                     if size >= SHARD_IDS:
                         yield held
@@ -186,7 +189,7 @@ def pack_related(docs: DataFrame, tokenizer: str, *, length: int = 2048, end_id:
 
         base, out = TaskContext.get().partitionId() << 40, []
         for doc_id, start, ids, size, sequence, offset in sequences_of(shards(), length, idf, mean):
-            out.append((doc_id, start, len(ids), size, base + sequence, offset, ids.tobytes()))
+            out.append((doc_id, start, len(ids), size, base + sequence, offset, ids.astype("<u4").tobytes()))
             if len(out) == 2000:
                 yield batch_of(out)
                 out = []

@@ -79,5 +79,4 @@ def word_hashes(values: pa.StringArray) -> np.ndarray:
     """A 64-bit hash of each word, the same in every process."""
     import xxhash
 
-    digest = xxhash.xxh3_64_intdigest
-    return np.fromiter((digest(w) for w in values.to_pylist()), np.uint64, len(values))
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, values.to_pylist()), np.uint64, len(values))
