@@ -65,6 +65,11 @@ def _same(a: str, b: str) -> Column:
     return F.col(a).eqNullSafe(F.col(b))
 
 
+def _key(source: str) -> Column:
+    """A name for every source, the null one too."""
+    return F.coalesce(F.concat(F.lit("="), source), F.lit(""))
+
+
 def plan_mix(
     docs: DataFrame, *, weights: tuple[float, ...] = (5, 2, 1), most: float = 3, shards: int = 8, seed: int = 0
 ) -> DataFrame:
@@ -81,7 +86,7 @@ def plan_mix(
     mix_key = F.xxhash64(F.lit(seed), "doc_id", "text")
     sized = docs.withColumn("size", size).withColumn("mix_key", mix_key)
     stretch = F.floor(F.pmod("mix_key", F.lit(1 << 40)) / ((1 << 40) // STRETCHES))
-    sized = sized.withColumn("stretch", stretch)
+    sized = sized.withColumn("stretch", stretch).withColumn("source_key", _key("source"))
     stretches = sized.groupBy("source", "stretch").agg(F.sum("size").alias("words"))
     whole = Window.partitionBy("source")
     before = whole.orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
@@ -101,13 +106,16 @@ def plan_mix(
     )
     dealt = deal_blocks(sources, shards, seed).withColumnRenamed("source", "d")
     sources = sources.join(dealt, _same("source", "d"), "left").withColumnRenamed("source", "q").drop("d", "weight")
+    # All that a document needs to know stands with its stretch, so that texts
+    # move once for the order and the join.
+    stretches = stretches.join(sources, _same("s", "q")).withColumn("source_key", _key("s")).drop("s", "q")
+    stretches = stretches.withColumnRenamed("t", "stretch")
 
-    in_order = Window.partitionBy("source", "stretch").orderBy(F.pmod("mix_key", F.lit(1 << 40)), "mix_key", "doc_id")
+    in_order = Window.partitionBy("source_key", "stretch").orderBy(F.pmod("mix_key", F.lit(1 << 40)), "mix_key", "doc_id")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     placed = (
         sized.withColumn("within", F.sum("size").over(so_far) - F.col("size"))
-        .join(stretches, _same("source", "s") & _same("stretch", "t"))
-        .join(sources, _same("source", "q"))
+        .join(stretches, ["source_key", "stretch"])
         .withColumn("start", F.col("words_before") + F.col("within"))
     )
     taken = lambda p: F.when(p < F.col("passes"), F.col("size")).otherwise(
