@@ -94,6 +94,31 @@ def with_capacity_category(listings: DataFrame) -> DataFrame:
     )
 
 
+def clean_listings(listings: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(clean, set_aside): listings whose five attributes are all present and
+    plausible, and the others with ``reason``, the first attribute at fault.
+
+    Area names that differ in case or outer white space are one area, written in
+    its most frequent spelling, the byte-wise smallest of equally frequent ones.
+    """
+    area = F.regexp_replace("neighbourhood_group", r"(?U)^\s+|\s+$", "")
+    rows = listings.select(*LISTING_COLUMNS, area.alias("area"), F.lower(area).alias("area_key"))
+    spellings = rows.where("area <> ''").groupBy("area_key", "area").agg(F.count(F.lit(1)).alias("n"))
+    chosen = spellings.groupBy("area_key").agg(F.min(F.struct(-F.col("n"), "area"))["area"].alias("spelling"))
+    usable = {
+        "host_is_superhost": F.col("host_is_superhost").isin(0, 1),
+        "neighbourhood_group": F.col("area") != "",
+        "accommodates": F.col("accommodates") >= 1,
+        "price": (F.col("price") > 0) & (F.col("price") < float("inf")),  # NaN sorts above infinity
+        "review_scores_rating": F.col("review_scores_rating").between(0, 5),
+    }
+    reason = F.coalesce(*[F.when(~F.coalesce(ok, F.lit(False)), F.lit(name)) for name, ok in usable.items()])
+    judged = rows.withColumn("reason", reason)
+    clean = judged.where("reason is null").join(chosen, "area_key")
+    clean = clean.withColumn("neighbourhood_group", F.col("spelling")).select(*LISTING_COLUMNS)
+    return clean, judged.where("reason is not null").select(*LISTING_COLUMNS, "reason")
+
+
 def facet_values(listings: DataFrame) -> DataFrame:
     """One wide row per listing with the five facet values as text."""
     return listings.select(

@@ -22,6 +22,8 @@ N_COHORTS = 4
 SEED = 2195
 MAX_ROUNDS = 20
 TOLERANCE = 1e-4
+# Distinct points that one task of the fit holds, about.
+POINTS_PER_TASK = 250_000
 
 
 def rfm_bounds(examples: DataFrame) -> DataFrame:
@@ -92,13 +94,10 @@ def cluster_rfm(
     and rows give the same clusters however the input was partitioned.
     """
     feats = [f"{c}_scaled" for c in RFM_COLUMNS]
-    points = (
-        scaled.groupBy(*feats)
-        .agg(F.count(F.lit(1)).cast("double").alias("weight"))
-        .repartition(8, *feats)
-        .sortWithinPartitions(*feats)
-    )
+    distinct = scaled.groupBy(*feats).agg(F.count(F.lit(1)).cast("double").alias("weight")).persist()
+    tasks = max(8, distinct.count() // POINTS_PER_TASK)
     assembler = VectorAssembler(inputCols=feats, outputCol="features")
+    points = assembler.transform(distinct.repartition(tasks, *feats).sortWithinPartitions(*feats)).persist()
     model = KMeans(
         k=k,
         seed=seed,
@@ -107,7 +106,9 @@ def cluster_rfm(
         weightCol="weight",
         featuresCol="features",
         predictionCol="cluster",
-    ).fit(assembler.transform(points).cache())
+    ).fit(points)
+    points.unpersist()
+    distinct.unpersist()
     labelled = model.transform(assembler.transform(scaled))
     return labelled.drop("features").withColumn("cluster", F.col("cluster").cast("int"))
 

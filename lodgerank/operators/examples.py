@@ -4,14 +4,18 @@ Positive examples are repeat bookings, each with the recency / frequency /
 monetary (RFM) snapshot the guest had at that point.  Negatives and scoring
 candidates are listings drawn per guest without enumerating guests x
 listings: the catalogue is laid out once on a ring in a seeded random order,
-each guest reads a run of consecutive ring positions from a seeded random
-start, and excluded listings are removed with an anti-join.  Listings on a
-run are distinct by construction, the count is exact without retries, every
-listing is equally likely for a guest, and the work is linear in the output.
+each guest walks the ring from a seeded random start in steps of a seeded
+random stride, and excluded listings are removed with an anti-join.  Listings
+on a walk are distinct by construction, the count is exact without retries,
+every listing is equally likely for a guest, neighbours on the ring are not
+drawn together more than others, and the work is linear in the output.
 """
 
 from __future__ import annotations
 
+from math import gcd
+from random import Random
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -66,6 +70,20 @@ def listing_ring(listings: DataFrame, seed: int, salt: str) -> tuple[DataFrame,
     return ring, ids.count()
 
 
+def ring_strides(n_listings: int, seed: int, most: int = 256) -> list[int]:
+    """Up to ``most`` steps that share no factor with the ring's length, so that
+    each visits every position once before it repeats."""
+    if n_listings <= 4 * most:
+        found = [s for s in range(1, max(n_listings, 2)) if gcd(s, n_listings) == 1]
+        return Random(seed).sample(found, min(most, len(found)))
+    draw, found = Random(seed), set()
+    while len(found) < most:
+        step = draw.randrange(1, n_listings)
+        if gcd(step, n_listings) == 1:
+            found.add(step)
+    return sorted(found)
+
+
 def draw_from_ring(
     requests: DataFrame,
     ring: DataFrame,
@@ -76,30 +94,40 @@ def draw_from_ring(
 ) -> DataFrame:
     """Per request (user_id, quota, extra): up to ``quota`` distinct listings.
 
-    A guest reads ``quota + extra`` consecutive ring positions (at most the
-    whole ring) from a keyed random start; ``extra`` must be at least the
-    number of the guest's ``exclude`` rows, so that after the anti-join at
-    least ``quota`` remain whenever the ring has that many allowed listings.
+    A guest reads ``quota + extra`` ring positions (at most the whole ring)
+    from a keyed random start in steps of a keyed random stride; ``extra`` must
+    be at least the number of the guest's ``exclude`` rows, so that after the
+    anti-join at least ``quota`` remain whenever the ring has that many allowed
+    listings.
     """
     if n_listings == 0:
         return requests.select("user_id", F.lit(None).cast("long").alias("listing_id")).limit(0)
     n = F.lit(int(n_listings))
+    strides = ring_strides(n_listings, seed)
     start = F.floor(keyed_uniform(seed, salt, "user_id") * n).cast("long")
-    length = F.least(F.col("quota") + F.col("extra"), n)
-    reads = requests.where(F.col("quota") > 0).select(
+    choice = F.floor(keyed_uniform(seed, f"{salt}_stride", "user_id") * len(strides)).cast("int")
+    length = F.least(F.col("quota") + F.col("extra"), n).cast("long")
+    # A long run is cut into chunks that are spread over tasks before their
+    # positions are listed.
+    chunks = requests.where(F.col("quota") > 0).select(
         "user_id",
         "quota",
         start.alias("_start"),
-        F.explode(F.sequence(F.lit(0).cast("long"), (length - 1).cast("long"))).alias("i"),
+        F.get(F.array(*[F.lit(s).cast("long") for s in strides]), choice).alias("_stride"),
+        length.alias("_length"),
+        F.explode(F.sequence(F.lit(0).cast("long"), F.floor((length - 1) / _RUN_CHUNK))).alias("_blk"),
     )
+    tasks = int(requests.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    first = F.col("_blk") * _RUN_CHUNK
+    last = F.least(first + _RUN_CHUNK, F.col("_length")) - 1
+    reads = chunks.repartition(tasks, "user_id", "_blk").select("*", F.explode(F.sequence(first, last)).alias("i"))
     reads = reads.select(
-        "user_id", "quota", "i", F.pmod(F.col("_start") + F.col("i"), n).alias("pos")
+        "user_id", "quota", "_blk", "i", F.pmod(F.col("_start") + F.col("i") * F.col("_stride"), n).alias("pos")
     ).join(ring, "pos")
     if exclude is None:
         # Nothing is removed, so every read position is kept.
         return reads.select("user_id", "listing_id")
     reads = reads.join(exclude.select("user_id", "listing_id"), ["user_id", "listing_id"], "left_anti")
-    reads = reads.withColumn("_blk", F.floor(F.col("i") / F.lit(_RUN_CHUNK)).cast("long"))
     ranked = chunked_sequence(reads, ["user_id"], "_blk", ["i"], index="_k")
     return ranked.where(F.col("_k") <= F.col("quota")).select("user_id", "listing_id")
 

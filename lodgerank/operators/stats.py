@@ -68,15 +68,14 @@ def booking_gap_quantiles(log: DataFrame, quantiles: list[float] = (0.5, 0.9, 0.
 
 def rfm_quantile_summary(rfm: DataFrame, quantiles: list[float] = (0.25, 0.5, 0.75, 0.98)) -> DataFrame:
     """(measure, quantile, value) for recency, frequency and monetary."""
-    parts = []
-    for m in ["recency", "frequency", "monetary"]:
-        q = approx_quantiles(rfm.select(F.col(m).cast("double").alias(m)), m, list(quantiles), "value")
-        parts.append(q.select(F.lit(m).alias("measure"), F.col("quantile").cast("double"),
-                              F.col("value").cast("double")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    qs = F.array(*[F.lit(float(q)) for q in quantiles])
+    measures = ["recency", "frequency", "monetary"]
+    # One pass over the rows feeds all three sketches.
+    found = rfm.agg(*[F.percentile_approx(F.col(m).cast("double"), qs, QUANTILE_ACCURACY).alias(m) for m in measures])
+    rows = [F.transform(F.arrays_zip(qs.alias("quantile"), F.col(m).alias("value")),
+                        lambda x, m=m: F.struct(F.lit(m).alias("measure"), x["quantile"].alias("quantile"),
+                                                x["value"].alias("value"))) for m in measures]
+    return found.select(F.inline(F.concat(*rows)))
 
 
 def approx_distinct_guests(clean: DataFrame) -> DataFrame:

@@ -45,6 +45,17 @@ from lodgerank.sources import files, tables
 EXAMPLE_KEY = ["user_id", "listing_id", "label", "frequency"]
 SETS = ["training", "scoring"]
 STAGES = ["similarity", "facets", "log", "examples", "cohorts", "affinities", "features", "libsvm", "model"]
+# The tables that make up each stage's result.
+RESULTS = [
+    ["neighbours"],
+    ["facets"],
+    ["log"],
+    *[[f"{s}_{name}" for s in SETS] for name in ("examples", "cohorts", "affinities", "features", "rows")],
+    ["recommendations"],
+]
+REPORT_SCHEMA = "run int, stage int, status string, seconds double, rows_written bigint"
+# Training rows that one task of the model fit holds, about.
+ROWS_PER_TASK = 250_000
 NEIGHBOURS_K = 100
 TEST_FRACTION = 0.1
 SEED = 2195
@@ -74,14 +85,19 @@ class Pipeline:
         return f"{self.out_dir.rstrip('/')}/{name}"
 
     def _exists(self, name: str) -> bool:
+        """Whether a write of this table (or the model) ran to its end; a stopped
+        one leaves files, but no marker."""
         jvm = self.spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(self.path(name))
+        last = f"{name}/data" if name == "model" else name
+        p = jvm.org.apache.hadoop.fs.Path(self.path(f"{last}/_SUCCESS"))
         fs = p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
         return fs.exists(p)
 
     def _need(self, name: str) -> None:
         if not self._exists(name):
-            raise FileNotFoundError(f"stage table {self.path(name)} is missing; run the earlier stages first")
+            raise FileNotFoundError(
+                f"stage table {self.path(name)} is missing or half-written; run the earlier stages first"
+            )
 
     def read(self, name: str) -> DataFrame:
         self._need(name)
@@ -207,8 +223,10 @@ class Pipeline:
 
     def train(self) -> DataFrame:
         # The solver makes one pass per iteration over these rows, so they are
-        # kept in memory, spread over every core.
-        parallelism = self.spark.sparkContext.defaultParallelism
+        # kept in memory, spread over every core in parts that fit a task.
+        parallelism = max(
+            self.spark.sparkContext.defaultParallelism, self.read("training_keys").count() // ROWS_PER_TASK
+        )
         rows = (
             self.labelled_vectors("training")
             .withColumn("split", examples.split_column(SEED, ["row_id"], TEST_FRACTION))
@@ -270,16 +288,28 @@ class Pipeline:
     def run(self, start: int = 1, only: bool = False) -> DataFrame:
         """Run stages ``start``..9 (or only ``start``); stop at the first
         failure with a StageError naming it.  Per-stage seconds go to
-        ``timings``."""
+        ``timings`` and, with status and rows written, to the table
+        ``run_report`` beside the stage tables."""
         if not 1 <= start <= len(STAGES):
             raise ValueError(f"start must be in 1..{len(STAGES)}")
         last = start if only else len(STAGES)
-        out = None
-        for n in range(start, last + 1):
-            t0 = time.perf_counter()
-            try:
-                out = self.stage(n)
-            except Exception as exc:
-                raise StageError(n, exc) from exc
-            self.timings[STAGES[n - 1]] = time.perf_counter() - t0
+        out, report = None, []
+        try:
+            for n in range(start, last + 1):
+                t0 = time.perf_counter()
+                try:
+                    out = self.stage(n)
+                except Exception as exc:
+                    report.append((n, "failed", time.perf_counter() - t0, 0))
+                    raise StageError(n, exc) from exc
+                self.timings[STAGES[n - 1]] = seconds = time.perf_counter() - t0
+                rows = sum(self.spark.read.parquet(self.path(name)).count() for name in RESULTS[n - 1])
+                report.append((n, "ok", seconds, rows))
+        finally:
+            self._add_to_report(report)
         return out if (only and start < len(STAGES)) else self.read("recommendations")
+
+    def _add_to_report(self, stages: list[tuple]) -> None:
+        earlier = self.read("run_report").agg(F.max("run")).first()[0] if self._exists("run_report") else 0
+        rows = self.spark.createDataFrame([(earlier + 1, *s) for s in stages], REPORT_SCHEMA)
+        rows.coalesce(1).write.mode("append").parquet(self.path("run_report"))

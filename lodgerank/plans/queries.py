@@ -99,6 +99,15 @@ def sample_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalogue.sample_listings(_listings(spark, data_dir), 0.05, SEED)
 
 
+def clean_listings_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes the clean catalogue and the rows set aside, with a reason; returns the clean one."""
+    clean, unusable = catalogue.clean_listings(_listings(spark, data_dir))
+    out = files.new_work_dir(spark, "clean_listings")
+    files.write_table(clean, f"{out}/clean")
+    files.write_table(unusable, f"{out}/set_aside")
+    return files.read_table(spark, f"{out}/clean")
+
+
 def listing_facets_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Writes and returns the long facet table."""
     return Pipeline(spark, data_dir, files.new_work_dir(spark, "facets")).facets()
@@ -517,9 +526,19 @@ def recommend_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     return p.run(1)
 
 
-def recommend_resume_from_stage(spark: SparkSession, data_dir: str, start: int = 5) -> DataFrame:
-    """Reruns stages ``start``..9 over the tables of an earlier run."""
-    earlier = _pipeline(spark, data_dir, start - 1)
-    p = Pipeline(spark, data_dir, earlier.out_dir)
-    p.done = start - 1
-    return p.run(start)
+def recommend_resume_from_stage(spark: SparkSession, data_dir: str, start: int = 5, only: bool = False) -> DataFrame:
+    """Runs the stages before ``start``, as a run that stops there does, and then
+    resumes from the tables they left: with ``only``, for that one stage."""
+    stopped = Pipeline(spark, data_dir, files.new_work_dir(spark, "resume"))
+    for n in range(1, start):
+        stopped.stage(n)
+    return Pipeline(spark, data_dir, stopped.out_dir).run(start, only)
+
+
+def stage_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Status, seconds and rows written of every stage: all nine in a first run,
+    then the cohort stage alone over the tables of that run."""
+    p = Pipeline(spark, data_dir, files.new_work_dir(spark, "run_report"))
+    p.run(1)
+    p.run(5, only=True)
+    return p.read("run_report")

@@ -231,6 +231,22 @@ def test_resume_gives_same_rows(full_run, spark, tiny):
     assert _same(again, recs)
 
 
+def test_run_report_has_every_stage(full_run):
+    p, recs = full_run
+    rows = {r.stage: r for r in p.read("run_report").where("run = 1").collect()}
+    assert sorted(rows) == list(range(1, 10))
+    assert all(r.status == "ok" and r.seconds > 0 for r in rows.values())
+    assert rows[4].rows_written == rows[5].rows_written == rows[8].rows_written
+    assert rows[2].rows_written == 5 * p.listings().count() and rows[9].rows_written == recs.count()
+
+
+def test_half_written_table_is_missing(spark, tiny, tmp_path):
+    p = Pipeline(spark, tiny, str(tmp_path))
+    (tmp_path / "log" / "seq=1").mkdir(parents=True)  # what a stopped write leaves
+    with pytest.raises(FileNotFoundError):
+        p.log()
+
+
 def test_resume_needs_earlier_tables(spark, tiny):
     from lodgerank.plans.pipeline import StageError
 

@@ -159,6 +159,17 @@ def test_negatives_roughly_uniform(small):
     assert counts.max() < 6 * mean
 
 
+def test_ring_neighbours_are_not_drawn_together(spark):
+    n, guests, quota = 1000, 400, 10
+    listings = spark.range(n).select(F.col("id").alias("listing_id"))
+    ring, size = examples.listing_ring(listings, 7, "ring")
+    wanted = spark.range(guests).select(F.col("id").alias("user_id"), F.lit(quota).alias("quota"), F.lit(0).alias("extra"))
+    drawn = examples.draw_from_ring(wanted, ring, size, 7, "start").join(ring, "listing_id").toPandas()
+    assert len(drawn.drop_duplicates(["user_id", "pos"])) == guests * quota
+    together = sum(len(set(p) & {(x + 1) % n for x in p}) for _, p in drawn.groupby("user_id").pos)
+    assert together < 3 * guests * quota * (quota - 1) / (n - 1)
+
+
 def test_borrowed_context_is_a_positive_snapshot(small):
     _, listings, _, pos = small
     neg = examples.sample_negatives(pos, listings, 2, seed=2)
