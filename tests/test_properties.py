@@ -233,6 +233,16 @@ def test_gap_quantile_ranks(small):
         assert _rank_ok(gaps, r.gap_days, r.quantile)
 
 
+def test_rfm_quantile_ranks(small):
+    _, _, log, _ = small
+    rfm = examples.latest_rfm(log).cache()
+    rows = stats.rfm_quantile_summary(rfm).collect()
+    assert len({(r.measure, r.quantile) for r in rows}) == len(rows) == 12
+    for r in rows:
+        vals = [x[0] for x in rfm.select(r.measure).collect() if x[0] is not None]
+        assert _rank_ok(vals, r.value, r.quantile)
+
+
 def test_p98_bounds_ranks(small):
     _, _, _, pos = small
     row = cohorts.rfm_bounds_p98(pos).first()
