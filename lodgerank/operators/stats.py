@@ -73,7 +73,7 @@ def rfm_quantile_summary(rfm: DataFrame, quantiles: list[float] = (0.25, 0.5, 0.
     # One pass over the rows feeds all three sketches.
     found = rfm.agg(*[F.percentile_approx(F.col(m).cast("double"), qs, QUANTILE_ACCURACY).alias(m) for m in measures])
     rows = [F.transform(F.arrays_zip(qs.alias("quantile"), F.col(m).alias("value")),
-                        lambda x, m=m: F.struct(F.lit(m).alias("measure"), x["quantile"].alias("quantile"),
+                        lambda x: F.struct(F.lit(m).alias("measure"), x["quantile"].alias("quantile"),
                                                 x["value"].alias("value"))) for m in measures]
     return found.select(F.inline(F.concat(*rows)))
 
