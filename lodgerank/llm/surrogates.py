@@ -1,7 +1,8 @@
 """Personal data replaced by made-up data of the same kind.
 
 Emails, phone numbers, addresses of machines, card and account numbers, secrets
-and titled names are found by pattern.  Each gets a surrogate drawn by a keyed
+and titled names are found by pattern; a name that has a title once is found
+wherever it stands in the same text.  Each gets a surrogate drawn by a keyed
 hash, with the same format: digits for digits, the same alphabet and length, a
 valid check digit where there was one, names of the same script and gender.
 The surrogate depends on the value alone, so all mentions stay alike in the
@@ -25,9 +26,28 @@ from lodgerank.llm.words import text_slices
 from lodgerank.sources.files import new_work_dir
 
 EMAIL = re.compile(r"(?<![\w.+-])[\w.+-]+@[\w-]+(?:\.[\w-]+)*\.[A-Za-z]{2,}")
-NUMBERS = re.compile(r"\d[\d .()-]{5,}\d")
+NUMBERS = re.compile(r"\d[\d .()/-]{5,}\d")
 MACHINE = re.compile(r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?!\.?\d)")
-PHONE = re.compile(r"\+\d{1,3}[ .-]?\(?\d{2,4}\)?(?:[ .-]?\d{2,4}){2,4}(?!\d)")
+PHONE = re.compile(
+    r"""\+1[ .-]?\(?\d{3}\)?[ .-]?\d{3}[ .-]?\d{4}(?!\d)  # North America from abroad
+    | \+\d{1,3}[ .-]?\(?\d{2,4}\)?(?:[ .-]?\d{2,4}){2,4}(?!\d)
+    | \+\d(?:[ .()/-]{0,2}\d){7,14}(?!\d)
+    | (?<![\w.,+-])(?!\d{1,2}([./-])\d{1,2}\1(?:19|20)\d\d(?!\d))(?:  # at home, but no date
+        (?:[18][ .-]?)?\(\d{2,5}\)[ ./-]?\d{2,4}(?:[ .-]?\d{2,4}){1,3}
+      | (?:[18][ .-])?[2-9]\d{2}([ .-])\d{3}\2\d{4}
+      | 8[ -]\d{3}[ -]\d{3}[ -]\d\d[ -]\d\d
+      | [6-9]\d{2}(?:[ ]\d\d){3} | [89]\d(?:[ ]\d{3}[ ]\d\d[ ]\d\d)
+      | 0{1,2}[1-9](?:[ ./-]{0,2}\d){7,12}
+    )(?![.,-]?\d)
+    """,
+    re.X,
+)
+#: Words before a number that make it a phone number in whatever form.
+CALLED = re.compile(
+    r"\b(?:tel|tél|phone|telephone|téléphone|teléfono|telefon|mobile|móvil|handy|portable|cell|fax|call|тел|телефон)\b"
+    r"(?: (?:number|no|nr|at|on)\b)?[.:]*\s*(\(?\d(?:[ .()/-]{0,2}\d){6,13})(?![.,-]?\d)",
+    re.I,
+)
 ACCOUNT = re.compile(r"(?<![\w+])\d(?:[ -]?\d){12,18}(?!\d)")
 SECRET = re.compile(r"(?:token|secret|password|api[_-]?key)[\"']?\s*[=:]\s*[\"']?([\w+/=-]{12,})", re.I)
 SECRET_WORDS = ("token", "secret", "password", "api")
@@ -35,8 +55,17 @@ TITLES = {
     "m": ("Mr", "Herr", "Monsieur", "Señor", "г-н"),
     "f": ("Mrs", "Ms", "Miss", "Frau", "Madame", "Mme", "Señora", "г-жа"),
 }
-NAME = r"[A-ZÀ-ÖØ-ÞА-ЯЁ][a-zß-öø-ÿа-яё]+"
-NAMED = {g: re.compile(rf"\b(?:{'|'.join(t)})\.? (?:({NAME}) )?({NAME})") for g, t in TITLES.items()}
+TITLE = rf"(?:{'|'.join(t for titles in TITLES.values() for t in titles)}|Dr|Prof)\b"
+NAME = r"[A-ZÀ-ÖØ-ÞА-ЯЁ][a-zß-öø-ÿа-яё]+(?:[A-ZÀ-ÖØ-ÞА-ЯЁ][a-zß-öø-ÿа-яё]+)*"
+#: One name between spaces: Larsen, Jean-Luc, O'Brien, or an initial.
+PART = rf"(?!{TITLE})(?:(?:[A-Z]['’])?{NAME}(?:-{NAME})*|[A-ZÀ-ÖØ-ÞА-ЯЁ]\b\.?)"
+BETWEEN = r"(?:(?:van|von|vom|der|den|de|del|della|di|da|du|la|le|zu|bin|al|el|y)[ \xa0]+)*"
+NAMED = {
+    g: re.compile(rf"\b(?:{'|'.join(t)})\b\.?\s+(?:(?:Dr|Prof)\b\.?\s+)*({BETWEEN}{PART}(?:[ \xa0]+{BETWEEN}{PART})*)")
+    for g, t in TITLES.items()
+}
+#: Endings that a name takes in a sentence; they stay.
+CASES = "s|а|у|ым|ом|е|ой|ы"
 #: Syllables of made-up names, and their endings by script and gender.
 SYLLABLES = {
     "latin": "ba be di do fa fe ga ka la le li lo ma me mi na ne ni ra re ri ro sa se ta te ti va ve vi".split(),
@@ -48,6 +77,23 @@ ENDINGS = {
 }
 
 
+def find_names(text: str) -> list[tuple[int, int, str]]:
+    """(start, end, kind) of every mention of the names that have a title
+    somewhere in the text.  A name is of one kind in the whole text."""
+    kinds = {}
+    for gender, titles in TITLES.items():
+        if any(title in text for title in titles):
+            for m in NAMED[gender].finditer(text):
+                *given, last = [re.findall(NAME, part) for part in m[1].split() if re.search(NAME, part)] or [[]]
+                kinds |= {name: "surname" for name in last}
+                for name in (name for part in given for name in part):
+                    kinds.setdefault(name, gender)
+    if not kinds:
+        return []
+    names = "|".join(sorted(kinds, key=lambda name: (-len(name), name)))
+    return [(*m.span(), kinds[m[0]]) for m in re.finditer(rf"(?<!\w)(?:{names})(?=(?:{CASES})?(?!\w))", text)]
+
+
 def find_entities(text: str) -> list[tuple[int, int, str]]:
     """(start, end, kind) of all personal data in a text, in order, not overlapping."""
     found = []
@@ -56,13 +102,11 @@ def find_entities(text: str) -> list[tuple[int, int, str]]:
     if NUMBERS.search(text):
         for kind, pattern in (("machine", MACHINE), ("phone", PHONE), ("account", ACCOUNT)):
             found += [(*m.span(), kind) for m in pattern.finditer(text)]
+        found += [(*m.span(1), "phone") for m in CALLED.finditer(text)]
     low = text.lower()
     if any(word in low for word in SECRET_WORDS):
         found += [(*m.span(1), "secret") for m in SECRET.finditer(text)]
-    for gender, titles in TITLES.items():
-        if any(title in text for title in titles):
-            for m in NAMED[gender].finditer(text):
-                found += [(*m.span(2), "surname")] + ([(*m.span(1), gender)] if m[1] else [])
+    found += find_names(text)
     out, end = [], 0
     for a, b, kind in sorted(found, key=lambda x: (x[0], -x[1])):
         if a >= end:
@@ -105,7 +149,7 @@ def surrogate(secret: bytes, kind: str, value: str, attempt: int = 0) -> str:
         length = 2 + attempt // 2
         return "".join(draw(SYLLABLES[script]) for _ in range(length)).capitalize() + ENDINGS[script, kind]
     if kind == "phone":
-        kept = re.match(r"\+\d{1,3}(?=\D)|\+\d", value)[0]  # the country stays
+        kept = re.match(r"\+\d{1,3}(?=\D)|\+\d|0*", value)[0]  # the country stays, or the zeros dialled first
         return kept + alike(value[len(kept) :])
     new = alike(value)
     digits = re.sub(r"\D", "", value)
@@ -142,7 +186,7 @@ def replace_personal_data(docs: DataFrame, secret: str) -> DataFrame:
     decides the surrogates.
 
     One row per document: doc_id, text, n_entities.  Texts without personal data
-    stay as they are, null texts null.  Null and repeated doc_ids are documents
+    stay as they are, null texts null.  Names that never have a title stay too.  Null and repeated doc_ids are documents
     of their own; no rows give no rows.
     """
     spark, key = docs.sparkSession, secret.encode()

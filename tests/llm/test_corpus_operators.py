@@ -340,6 +340,25 @@ def test_surrogates_keep_format_and_stay_distinct(spark, docs, odd, none):
     assert surrogates.replace_personal_data(none, "key").count() == 0
 
 
+def test_surrogates_cover_national_phones_and_every_mention_of_a_name(spark):
+    # Invented contact data.
+    phones = ["(275) 555-5927", "275-555-5927", "030 5555 5927", "06 12 34 56 78", "8 (495) 555-45-67", "+33 6 12 34 56 78"]
+    texts = [f"Ring {p}, please." for p in phones] + [
+        "Larsen rang. Mr John Ronald Larsen met Mrs Eva Larsen; then Larsen and John left in Larsen's car.",
+        "On 01.12.2024 10:30 or 2024-01-15 we had 1 000 000 000 of 0.123456789.",
+    ]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.text for r in surrogates.replace_personal_data(frame, "key").collect()}
+    for i, phone in enumerate(phones):
+        assert phone not in got[i] and re.sub(r"\d", "9", got[i]) == re.sub(r"\d", "9", texts[i])
+    names = re.fullmatch(
+        r"(\w+) rang. Mr (\w+) (\w+) (\w+) met Mrs (\w+) (\w+); then (\w+) and (\w+) left in (\w+)'s car.", got[6]
+    ).groups()
+    assert len({names[k] for k in (0, 3, 5, 6, 8)}) == 1 and names[1] == names[7] and len(set(names)) == 4
+    assert not set(names) & {"John", "Ronald", "Eva", "Larsen"}
+    assert got[7] == texts[7]
+
+
 def plain_common(a: list, b: list) -> int:
     row = [0] * (len(b) + 1)
     for x in a:
