@@ -395,3 +395,31 @@ def test_licenses_are_found_wherever_they_stand(spark, docs, odd, none):
     assert got[1].first_word == 4000
     assert {r.license for r in license_scan.scan_licenses(docs).collect()} == {None}
     assert license_scan.scan_licenses(docs).count() == len(odd) and license_scan.scan_licenses(none).count() == 0
+
+
+def test_licenses_that_differ_in_one_word_are_told_apart(spark):
+    notice = (
+        "// This program is free software; you can redistribute it and/or modify\n// it under the terms of the GNU{} General\n"
+        "// Public License as published by the Free Software Foundation; either\n// version {} of the License, or later."
+    )
+    texts = [
+        ("BSD", "Released under the BSD License"),
+        (None, "Released under the Foo License"),
+        ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
+        (None, "Licensed under CC BY 3.0."),
+        ("CC0-1.0", "Licensed under CC0 1.0."),
+        ("GPL-2.0", notice.format("", "2")),
+        ("GPL-3.0", notice.format("", "3")),
+        ("LGPL-2.1", notice.format(" Lesser", "2.1")),
+        ("AGPL-3.0", notice.format(" Affero", "3")),
+        ("MPL-2.0", "Licensed under the Mozilla Public License, Version 2.0"),
+    ]
+    folder = os.path.join(os.path.dirname(license_scan.__file__), "licenses")
+    for file in sorted(os.listdir(folder)):
+        with open(os.path.join(folder, file), encoding="utf-8") as f:
+            texts.append((file.removesuffix(".txt"), "Read this first.\n" + f.read()))
+    frame = spark.createDataFrame([(i, t) for i, (_, t) in enumerate(texts)], "doc_id long, text string")
+    got = {r.doc_id: r for r in license_scan.scan_licenses(frame).collect()}
+    assert [got[i].license for i in range(len(texts))] == [name for name, _ in texts]
+    assert all(got[i].licenses == [name] for i, (name, _) in enumerate(texts[:10]) if name)
+    assert all(got[i].last_word > 800 for i in range(10, len(texts)))
