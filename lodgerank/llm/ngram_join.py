@@ -12,6 +12,10 @@ Groups of near copies would make a pair for every two members.  Instead, each
 n-gram first pairs its texts with one hub; only texts that no hub links are
 paired among each other.  Texts joined by a hub are in one component already, so
 no component is lost, and rows stay in proportion to the input.
+
+Links are counted afterwards.  All of them lie within components, so each
+component's sets are dealt into blocks, and every two blocks are compared as a
+whole by a matrix product; single pairs never become rows.
 """
 
 from __future__ import annotations
@@ -32,6 +36,8 @@ from lodgerank.sources.files import new_work_dir
 SKETCH = 1 << 22
 SKETCH_SLICES = 64
 SPREAD = 64
+#: Sets and n-grams in one block of a component, about; n-grams multiplied at once.
+BLOCK_SETS, BLOCK_GRAMS, COLUMNS = 1000, 2_000_000, 4096
 #: Ids up to this number are broadcast (8 bytes each); more are joined by shuffle.
 SMALL = 1_000_000
 #: From here on, numbers stand for documents without a doc_id.
@@ -181,12 +187,75 @@ def _alike(sets: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
     )
 
 
+def common_ngrams(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """How many n-grams each of the ``left`` sets shares with each of the ``right``."""
+    owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    _, codes, often = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    shared = often[codes] > 1
+    owner, codes = owner[shared], (np.cumsum(often > 1) - 1)[codes[shared]]
+    order = np.argsort(codes, kind="stable")
+    owner, codes = owner[order], codes[order]
+    common, total = np.zeros((len(left), len(right)), np.int64), int(codes[-1]) + 1 if len(codes) else 0
+    for start in range(0, total, COLUMNS):
+        a, b = np.searchsorted(codes, [start, start + COLUMNS])
+        has = np.zeros((len(sets), min(COLUMNS, total - start)), np.float32)
+        has[owner[a:b], codes[a:b] - start] = 1
+        common += (has[left] @ has[right].T).astype(np.int64)
+    return common
+
+
+def _link_counts(rows: DataFrame, classes: DataFrame, n: int, percent: int) -> DataFrame:
+    """digest and links: how many documents of other sets link with each set.
+    ``classes`` has digest, n, row_id, copies and component."""
+
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        import xxhash
+
+        for batch in batches:
+            for _, text in text_slices(batch):
+                grams, starts = ngram_sets(text, n)
+                data = [grams[a:b].tobytes() for a, b in zip(starts, starts[1:])]
+                digests = [xxhash.xxh3_128_digest(d) for d in data]
+                yield pa.RecordBatch.from_arrays([pa.array(digests, pa.binary()), pa.array(data, pa.binary())], names=["digest", "grams"])
+
+    def count(key: tuple, table: pa.Table) -> pa.Table:
+        digests = table.column("digest").to_pylist()
+        first = sorted({d: i for i, d in reversed(list(enumerate(digests)))}.values())  # a repeated doc_id repeats its sets
+        table, (_, low, high) = table.take(first), [k.as_py() for k in key]
+        sets = [np.frombuffer(g.as_buffer(), np.uint64) for g in table.column("grams")]
+        sizes, copies, block = np.array([len(s) for s in sets]), *(table.column(c).to_numpy() for c in ("copies", "block"))
+        left, right = np.flatnonzero(block == low), np.flatnonzero(block == high)
+        common = common_ngrams(sets, left, right)
+        linked = 100 * common >= percent * (sizes[left][:, None] + sizes[right] - common)
+        links = np.zeros(len(sets), np.int64)
+        if low == high:
+            np.fill_diagonal(linked, False)
+        else:
+            links[right] = copies[left] @ linked
+        links[left] = linked @ copies[right]
+        return pa.table({"digest": table.column("digest"), "links": pa.array(links)})
+
+    sizes = classes.groupBy("component").agg(F.count(F.lit(1)).alias("sets"), F.sum("n").alias("grams"))
+    blocks = F.ceil(F.greatest(F.col("sets") / BLOCK_SETS, F.col("grams") / BLOCK_GRAMS))
+    sizes = sizes.where("sets > 1").select("component", blocks.alias("blocks"))
+    grouped = classes.join(sizes, "component").withColumn("block", F.pmod(F.xxhash64("digest"), "blocks"))
+    grouped = _written(rows.sparkSession, grouped.select("row_id", "digest", "copies", "component", "block", "blocks"), new_work_dir(rows.sparkSession, "linked-sets"))
+    needed = grouped.select("row_id").distinct()
+    needed = F.broadcast(needed) if needed.count() <= SMALL else needed
+    sets = rows.join(needed, "row_id", "left_semi").select("text").mapInArrow(hashed, "digest binary, grams binary")
+    other = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1))
+    met = sets.join(grouped.drop("row_id"), "digest").withColumn("other", other)
+    met = met.select("component", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "digest", "copies", "block", "grams")
+    counted = met.groupBy("component", "low", "high").applyInArrow(count, "digest binary, links bigint")
+    return counted.groupBy("digest").agg(F.sum("links").alias("links"))
+
+
 def _written(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     df.write.parquet(path)
     return spark.read.parquet(path)
 
 
-def similar_texts(docs: DataFrame, *, n: int = 5, percent: int = 80) -> DataFrame:
+def similar_texts(docs: DataFrame, *, n: int = 5, percent: int = 80, count_links: bool = False) -> DataFrame:
     """Components of ``docs`` (doc_id, text) that near copies link.
 
     Words are lower-cased (A-Z).  Two documents link when their sets of word
@@ -198,6 +267,9 @@ def similar_texts(docs: DataFrame, *, n: int = 5, percent: int = 80) -> DataFram
     document, and the links of each hold for it.  Documents without a doc_id
     take part and are null in the result, also as the smallest of a component
     that has no other.  No rows give no rows.
+
+    ``count_links`` adds n_links, the number of other rows that each row's own
+    text links with, equal sets included.
     """
     spark = docs.sparkSession
     path = new_work_dir(spark, "similar-texts")
@@ -205,7 +277,7 @@ def similar_texts(docs: DataFrame, *, n: int = 5, percent: int = 80) -> DataFram
     rows = docs.select(F.coalesce(F.col("doc_id").cast("bigint"), unnamed).alias("row_id"), "text")
     summaries = _written(spark, _summaries(rows, n), f"{path}/sets")
     sets = summaries.where("row_id is not null").drop("slice")
-    classes = sets.where("n > 0").groupBy("digest", "n").agg(F.min_by("spread", "row_id").alias("spread"), F.min("row_id").alias("row_id"))
+    classes = sets.where("n > 0").groupBy("digest", "n").agg(F.min_by("spread", "row_id").alias("spread"), F.min("row_id").alias("row_id"), F.count(F.lit(1)).alias("copies"))
     classes = _written(spark, classes, f"{path}/classes")
 
     prefixes = _prefixes(rows, _sketch(summaries), n, percent)
@@ -244,15 +316,22 @@ def similar_texts(docs: DataFrame, *, n: int = 5, percent: int = 80) -> DataFram
         found.append(_written(spark, _links(pairs, texts, n, percent), f"{path}/links-{k}"))
 
     parts = connected(found[0].union(found[1]))
-    members = classes.select("digest", "n", F.col("row_id").alias("class_id")).join(
+    members = classes.select("digest", "n", "copies", F.col("row_id").alias("class_id")).join(
         parts.withColumnRenamed("id", "class_id"), "class_id", "left"
     )
+    n_links = []
+    if count_links:
+        whole = members.select("digest", "n", "copies", F.col("class_id").alias("row_id"), F.coalesce("component", "class_id").alias("component"))
+        counts = _written(spark, _link_counts(rows, whole, n, percent), f"{path}/counts")
+        members = members.join(counts, "digest", "left")
+        n_links = [F.coalesce(F.col("copies") - 1 + F.coalesce("links", F.lit(0)), F.lit(0)).alias("n_links")]
     named = lambda c: F.when(c < NO_ID, c)
     return sets.join(members, ["digest", "n"], "left").select(
         named(F.col("row_id")).alias("doc_id"),
         F.col("n").alias("n_shingles"),
         named(F.coalesce("class_id", "row_id")).alias("class_id"),
         named(F.coalesce("component", "class_id", "row_id")).alias("component_id"),
+        *n_links,
     )
 
 

@@ -80,9 +80,10 @@ def mixed_source_words(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def near_copy_components(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Components of documents that share 85% of their four-word n-grams."""
-    return ngram_join.similar_texts(documents(spark, sf_dir), n=4, percent=85).select(
-        "doc_id", "n_shingles", "component_id"
+    """Components of documents that share 85% of their four-word n-grams, and
+    how many others each document links with."""
+    return ngram_join.similar_texts(documents(spark, sf_dir), n=4, percent=85, count_links=True).select(
+        "doc_id", "n_shingles", "component_id", "n_links"
     )
 
 

@@ -183,6 +183,31 @@ def test_similar_texts_match_all_pairs(spark, odd, n, percent):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in got.collect()} == components(rows, n, percent)
 
 
+@pytest.mark.parametrize("block", [1000, 5])
+def test_every_link_is_counted(spark, odd, monkeypatch, block):
+    monkeypatch.setattr(ngram_join, "BLOCK_SETS", block)
+    rng, rows = random.Random(8), [r[:2] for r in odd]
+    for group in range(3):  # near copies of one text that mostly link with each other
+        words = prose(rng, 80).split()
+        for k in range(30):
+            rows.append((10_000 + 100 * group + k, " ".join(words[: 79 - k // 3] + [f"new{k}"] * (k // 3 + 1))))
+    sets = []
+    for _, text in rows:
+        words = re.findall(WORD, (text or "").translate({c: c + 32 for c in range(65, 91)}))
+        sets.append({tuple(words[i : i + 4]) for i in range(max(1, len(words) - 3))} if words else set())
+    links = [0] * len(rows)
+    for a, b in combinations(range(len(rows)), 2):
+        both = len(sets[a] & sets[b])
+        if both and 100 * both >= 85 * len(sets[a] | sets[b]):
+            links[a], links[b] = links[a] + 1, links[b] + 1
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    got = ngram_join.similar_texts(frame, n=4, percent=85, count_links=True).collect()
+    assert Counter((r.doc_id, r.n_shingles, r.n_links) for r in got) == Counter(
+        (doc_id, len(s), k) for (doc_id, _), s, k in zip(rows, sets, links)
+    )
+    assert max(links) > 10
+
+
 def test_similar_texts_take_odd_rows(docs, odd, none):
     assert ngram_join.similar_texts(docs).count() == len(odd)
     assert ngram_join.similar_texts(none).count() == 0
