@@ -18,10 +18,12 @@ from lodgerank.llm import (
     quality,
     retrieval_packing,
     sampled_shards,
+    simhash,
     source_mix,
     surrogates,
     token_planes,
     toxicity,
+    whitening,
 )
 from lodgerank.sources.files import new_work_dir
 
@@ -108,3 +110,13 @@ def documents_with_surrogates(spark: SparkSession, sf_dir: str) -> DataFrame:
 def document_licenses(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The licence that each document carries, if any."""
     return license_scan.scan_licenses(documents(spark, sf_dir))
+
+
+def whitened_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """All embeddings along their four leading components, each with variance 1."""
+    return whitening.whiten(spark.read.parquet(f"{sf_dir}/embeddings.parquet"))
+
+
+def simhash_components(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Components of documents whose fingerprints differ in three bits at most."""
+    return simhash.near_copies(documents(spark, sf_dir))
