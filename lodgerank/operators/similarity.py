@@ -187,11 +187,13 @@ def top_k_similar(
     k: int = 100,
     spec: SimilaritySpec = DEFAULT_SPEC,
     ranges: dict | None = None,
+    only: DataFrame | None = None,
 ) -> DataFrame:
     """Each listing's k most similar other listings, exactly as a full ranking.
 
     Returns listing_id_x, listing_id_y, listing_sim, the per-attribute parts
-    and similarity_rank 1..min(k, N - 1).
+    and similarity_rank 1..min(k, N - 1).  ``only`` (listing_id) limits the
+    result to the lists of these listings; all others still compete in them.
     """
     idc = spec.id_col
     cats = [c for c, _ in spec.categorical]
@@ -207,10 +209,14 @@ def top_k_similar(
     scored_items = base.where(complete)
     unscored_items = base.where(~complete)
 
+    def asked(ids: DataFrame) -> DataFrame:
+        return ids if only is None else ids.join(only.select(F.col(idc).alias("id")), "id", "left_semi")
+
     # --- clone groups: gid = smallest id of identical attribute tuples -------
     groups = scored_items.groupBy(*attrs).agg(F.min("id").alias("gid"))
     null_safe = [scored_items[c].eqNullSafe(groups[c]) for c in attrs]
-    members = scored_items.join(groups, null_safe).select(scored_items["id"], groups["gid"])
+    members = asked(scored_items.join(groups, null_safe).select(scored_items["id"], groups["gid"]))
+    wanted = None if only is None else members.select("gid").distinct()
     w_rep = Window.partitionBy(*attrs).orderBy("id")
     reps = (
         scored_items.withColumn("_r", F.row_number().over(w_rep))
@@ -225,7 +231,7 @@ def top_k_similar(
 
     if n_reps <= k + 1:
         # Few enough candidates to rank every group against all of them.
-        queries = reps.where(F.col("id") == F.col("gid"))
+        queries = _group_heads(reps, wanted)
         cand = queries.select(F.col("gid"), *[F.col(c).alias(f"x_{c}") for c in attrs]).join(
             F.broadcast(reps.select(F.col("id").alias("yid"), *[F.col(c).alias(f"y_{c}") for c in attrs])),
             how="inner",
@@ -233,7 +239,7 @@ def top_k_similar(
         )
         group_lists = _rank_candidates(cand, spec, ranges, k + 1)
     else:
-        group_lists = _pruned_group_lists(reps, spec, ranges, k)
+        group_lists = _pruned_group_lists(reps, spec, ranges, k, wanted)
 
     # --- expand group lists to members, dropping self -----------------------
     expanded = members.join(group_lists, "gid").where(F.col("yid") != F.col("id"))
@@ -256,7 +262,7 @@ def top_k_similar(
         # A tiny catalogue: each scored listing has all n_scored - 1 others
         # ranked, then the unscored ones follow in id order.
         fill_scored = (
-            scored_items.select(F.col("id").alias("listing_id_x"))
+            asked(scored_items.select("id")).withColumnRenamed("id", "listing_id_x")
             .join(F.broadcast(smallest_unscored), on=F.lit(True))
             .withColumn("_r", F.row_number().over(Window.partitionBy("listing_id_x").orderBy("yid")))
             .select(
@@ -267,7 +273,7 @@ def top_k_similar(
             .where(F.col("similarity_rank") <= k)
         )
     unscored_lists = (
-        unscored_items.select(F.col("id").alias("listing_id_x"))
+        asked(unscored_items.select("id")).withColumnRenamed("id", "listing_id_x")
         .join(F.broadcast(smallest_all), on=F.lit(True))
         .where(F.col("yid") != F.col("listing_id_x"))
         .withColumn("similarity_rank", F.row_number().over(Window.partitionBy("listing_id_x").orderBy("yid")))
@@ -301,13 +307,21 @@ def _rank_candidates(cand: DataFrame, spec: SimilaritySpec, ranges: dict, limit:
     )
 
 
-def _pruned_group_lists(reps: DataFrame, spec: SimilaritySpec, ranges: dict, k: int) -> DataFrame:
+def _group_heads(reps: DataFrame, wanted: DataFrame | None) -> DataFrame:
+    """One row per clone group, or per ``wanted`` (gid) group."""
+    heads = reps.where(F.col("id") == F.col("gid"))
+    return heads if wanted is None else heads.join(wanted, "gid", "left_semi").select(*reps.columns)
+
+
+def _pruned_group_lists(
+    reps: DataFrame, spec: SimilaritySpec, ranges: dict, k: int, wanted: DataFrame | None = None
+) -> DataFrame:
     """Top k + 1 candidates per clone group, found by the grid search."""
     cats = [c for c, _ in spec.categorical]
     nums = [c for c, _ in spec.numeric]
     attrs = cats + nums
     ucols = [f"u_{c}" for c in nums]
-    queries = reps.where(F.col("id") == F.col("gid"))
+    queries = _group_heads(reps, wanted)
 
     # Phase 1: per group, candidates from the finest grid cell that holds at
     # least k + 1 of them.  Cells are keyed by a categorical match pattern
@@ -338,6 +352,8 @@ def _pruned_group_lists(reps: DataFrame, spec: SimilaritySpec, ranges: dict, k:
     cell_cols = [f"cell_{c}" for c in nums]
     key = ["scope", "catkey"] + cell_cols
     rep_cells = scoped(reps.select("id", *attrs, *ucols))
+    if wanted is not None:  # cells that no query lies in are of no use
+        rep_cells = rep_cells.join(scoped(queries.select("gid", *attrs, *ucols)).select(*key).distinct(), key, "left_semi")
     counts = rep_cells.groupBy(*key).agg(F.count(F.lit(1)).alias("n"))
     pool = _POOL_FACTOR * (k + 1)
     w_cell = Window.partitionBy(*key).orderBy("id")
@@ -402,6 +418,8 @@ def _pruned_group_lists(reps: DataFrame, spec: SimilaritySpec, ranges: dict, k:
             break
         done.append(ranked.join(finished, "gid", "left_semi"))
         pending = reliable_checkpoint(pending.join(finished, "gid", "left_anti"))
+    if not done:  # no group was asked for
+        return queries.select("gid", F.col("id").alias("yid"), F.lit(1).alias("grank")).where(F.lit(False))
     out = done[0]
     for part in done[1:]:
         out = out.unionByName(part)
@@ -495,3 +513,44 @@ def _probe(q: DataFrame, reps: DataFrame, spec: SimilaritySpec, ranges: dict) ->
         actual = actual + F.when(eq, F.lit(1 << i)).otherwise(F.lit(0))
     comps = _component_columns(spec, ranges, "x_", "y_")
     return cand.where(actual == F.col("mode")).select("gid", "yid", comps[0])
+
+
+def lists_in_reach(
+    lists: DataFrame, newcomers: DataFrame, ranges: dict, spec: SimilaritySpec = DEFAULT_SPEC
+) -> DataFrame:
+    """(listing_id_x, listing_id_y) for every list that a newcomer may enter.
+
+    ``lists`` has each listing's id, attributes and ``last_sim``, the score of its
+    last neighbour; one minus that is the distance within which a newcomer must
+    lie.  Per match pattern, a list takes one grid cell, at a level whose cells
+    are no smaller than what the pattern leaves of the distance.  A newcomer looks
+    into its own cell and those around it, at the levels in use.  So the work
+    grows with the lists and with the newcomers, not with their product.
+    """
+    idc, cats, nums = spec.id_col, [c for c, _ in spec.categorical], [c for c, _ in spec.numeric]
+    patterns = F.explode(F.array(*[F.struct(F.lit(m).alias("mode"), F.lit(p).alias("penalty")) for m, p in _patterns(spec)]))
+    in_pattern = {c: F.col("mode").bitwiseAND(F.lit(1 << i)) != 0 for i, c in enumerate(cats)}
+    known = F.lit(True)
+    for c in cats:
+        known = known & (~in_pattern[c] | F.col(c).isNotNull())
+    mkey = F.xxhash64("mode", *[F.when(in_pattern[c], F.col(c)) for c in cats]).alias("mkey")
+    cells = [f"cell_{c}" for c in nums]
+
+    slack = F.lit(1.0) - F.round("last_sim", SCORE_DECIMALS) + F.lit(_SLACK) - F.col("p.penalty")
+    level = F.least(F.lit(_LEVELS - 1), F.greatest(F.lit(0), F.ceil(F.log2(F.col("slack") / F.lit(_BASE_CELL))))).cast("int")
+    x = lists.select(idc, *cats, *_scaled(spec, ranges), "last_sim", patterns.alias("p"))
+    x = x.select("*", F.col("p.mode").alias("mode"), slack.alias("slack")).where((F.col("slack") >= 0) & known)
+    x = x.withColumn("level", level).select(
+        F.col(idc).alias("listing_id_x"), *[F.col(c).alias(f"x_{c}") for c in cats], "mode", "level", mkey, *_cells(spec, F.col("level"))
+    )
+    used = [F.struct(F.lit(m).alias("mode"), F.lit(lv).alias("level")) for m, lv in x.select("mode", "level").distinct().collect()]
+    if not used:
+        return x.select("listing_id_x", F.col("listing_id_x").alias("listing_id_y"))
+    y = newcomers.select(idc, *cats, *_scaled(spec, ranges), F.explode(F.array(*used)).alias("u"))
+    y = y.select("*", "u.mode", "u.level").where(known).select("*", mkey, *_cells(spec, F.col("level")))
+    for c in cells:
+        y = y.withColumn(c, F.explode(F.array(*[F.col(c) + d for d in (-1, 0, 1)])))
+    y = y.select(F.col(idc).alias("listing_id_y"), *[F.col(c).alias(f"y_{c}") for c in cats], "mode", "level", "mkey", *cells)
+    actual = sum(F.when(F.col(f"x_{c}") == F.col(f"y_{c}"), F.lit(1 << i)).otherwise(F.lit(0)) for i, c in enumerate(cats))
+    met = x.join(y, ["mode", "level", "mkey", *cells]).where((actual == F.col("mode")) & (F.col("listing_id_x") != F.col("listing_id_y")))
+    return met.select("listing_id_x", "listing_id_y")
