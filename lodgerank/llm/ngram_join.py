@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodgerank.llm.components import connected
-from lodgerank.llm.words import mixed, split_words, text_slices, word_hashes
+from lodgerank.llm.words import mixed, returns_memory, split_words, text_slices, word_hashes
 from lodgerank.sources.files import new_work_dir
 
 #: Counters of the frequency sketch; it ranks n-grams and never drops one.
@@ -68,6 +68,7 @@ def _summaries(docs: DataFrame, n: int) -> DataFrame:
     """For each document the size, a digest and the spread of its set; and for
     each task its n-gram counts, in slices of the sketch."""
 
+    @returns_memory
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import xxhash
 
@@ -126,6 +127,7 @@ def _prefixes(docs: DataFrame, sketch: np.ndarray, n: int, percent: int) -> Data
     ``percent`` cannot avoid."""
     shared = docs.sparkSession.sparkContext.broadcast(sketch)
 
+    @returns_memory
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = shared.value
         for batch in batches:
@@ -151,6 +153,7 @@ def _prefixes(docs: DataFrame, sketch: np.ndarray, n: int, percent: int) -> Data
 def _links(pairs: DataFrame, texts: DataFrame, n: int, percent: int) -> DataFrame:
     """The ``pairs`` (a, b) whose texts are similar enough."""
 
+    @returns_memory
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, batch.num_rows, 500):
@@ -172,6 +175,7 @@ def _links(pairs: DataFrame, texts: DataFrame, n: int, percent: int) -> DataFram
 def _alike(sets: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
     """The suffix filter: pairs whose sets spread alike over the hash ranges."""
 
+    @returns_memory
     def bound(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             p, q = (
@@ -208,6 +212,7 @@ def _link_counts(rows: DataFrame, classes: DataFrame, n: int, percent: int) -> D
     """digest and links: how many documents of other sets link with each set.
     ``classes`` has digest, n, row_id, copies and component."""
 
+    @returns_memory
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import xxhash
 

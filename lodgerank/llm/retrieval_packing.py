@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from lodgerank.llm.tokens import id_type, text_encoder
-from lodgerank.llm.words import mixed, ranges, text_slices
+from lodgerank.llm.words import mixed, ranges, returns_memory, text_slices
 from lodgerank.sources.files import new_work_dir
 
 #: Ids in one shard of the index; a longer document makes its own shard.
@@ -40,6 +40,7 @@ def encode_with_signature(docs: DataFrame, tokenizer: str, end_id: int = 1) -> D
     texts tend to share: two min-hashes of single ids above one of neighbouring
     pairs."""
 
+    @returns_memory
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, single = text_encoder(tokenizer, end_id), [np.zeros(0, np.uint64)] * 2
         for batch in batches:
@@ -70,7 +71,9 @@ def corpus_weights(tokens: DataFrame, unit: str) -> tuple[np.ndarray, float]:
     half of them or more, and the mean length.  At most one row per vocabulary
     entry reaches the driver."""
 
+    @returns_memory
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        text_encoder.cache_clear()  # all texts are encoded by now
         found = np.zeros(0, np.int64)
         for batch in batches:
             for value in batch.column("ids"):
@@ -174,6 +177,7 @@ def pack_related(docs: DataFrame, tokenizer: str, *, length: int = 2048, end_id:
     unit = id_type(Tokenizer.from_file(tokenizer))
     idf, mean = corpus_weights(tokens, unit)
 
+    @returns_memory
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def shards() -> Iterator[list]:
             held, size = [], 0

@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lodgerank.llm.words import Words, mixed, ranges, split_words, word_hashes
+from lodgerank.llm.words import Words, mixed, ranges, returns_memory, split_words, word_hashes
 
 GRAM_BYTES = (3, 4, 5)
 LEAST_TEXTS = 8
@@ -148,6 +148,7 @@ def fit_on_sample(
     picked = [known.where(F.col("y") == y).orderBy(order, "doc_id").limit(most // 2) for y in (0, 1)]
     rows = docs.select("doc_id", "text").join(F.broadcast(picked[0].union(picked[1])), "doc_id")  # ``most`` rows
 
+    @returns_memory
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = sorted(((r["doc_id"], r["text"] or "", r["y"]) for b in batches for r in b.to_pylist()))
         weights, numbers = fit([t for _, t, _ in found], np.array([y for *_, y in found]), share)

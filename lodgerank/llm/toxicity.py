@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lodgerank.llm.subwords import LabelledTexts, fit_on_sample, log_odds, mean_scores, sigmoid
-from lodgerank.llm.words import split_words, text_slices
+from lodgerank.llm.words import returns_memory, split_words, text_slices
 
 BUCKETS = 1 << 21
 DIMENSIONS = 4
@@ -96,6 +96,7 @@ def score_toxicity(
     """
     score = _scorer(docs, labels, allowed)
 
+    @returns_memory
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, text in text_slices(batch):
@@ -113,6 +114,7 @@ def without_toxic(docs: DataFrame, labels: DataFrame, threshold: float = THRESHO
     """``docs``, with all its columns, less the rows that score ``threshold`` or more."""
     score = _scorer(docs, labels, None)
 
+    @returns_memory
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, text in text_slices(batch):

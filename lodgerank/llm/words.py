@@ -7,7 +7,9 @@ vectorised: texts become integer arrays, and only each new word is looked at.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import ctypes
+from collections.abc import Callable, Iterator
+from functools import wraps
 from typing import NamedTuple
 
 import numpy as np
@@ -18,6 +20,23 @@ import pyarrow.compute as pc
 SLICE_BYTES = 4 << 20
 
 
+Task = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+
+
+def returns_memory(task: Task) -> Task:
+    """A function for ``mapInArrow`` that hands its freed memory back to the system
+    at the end; Spark keeps idle Python workers, and they would hold on to it."""
+
+    @wraps(task)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from task(batches)
+        pa.default_memory_pool().release_unused()
+        if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):  # the GNU C library has it
+            trim(0)
+
+    return run
+
+
 class Words(NamedTuple):
     """``codes[starts[i]:starts[i + 1]]`` are the words of text ``i``."""
 
