@@ -18,8 +18,15 @@ from lodgerank.llm.toxicity import without_toxic
 from lodgerank.sources.files import new_work_dir
 
 
+def _whole_texts_in_python(spark: SparkSession) -> None:
+    """Hand Python tasks few documents at once: these carry their whole texts, and
+    Spark's usual 10,000 rows would fill an executor's memory outside its heap."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 1000)
+
+
 def toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop toxic documents, as the labels beside the documents mark them."""
+    _whole_texts_in_python(spark)
     return without_toxic(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
 
 
@@ -30,6 +37,7 @@ def exact_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group that shares 80% of its five-word n-grams."""
+    _whole_texts_in_python(spark)
     return without_near_copies(docs)
 
 
@@ -40,6 +48,7 @@ def source_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Fill training sequences with related documents."""
+    _whole_texts_in_python(spark)
     return pack_related(docs, word_tokenizer())
 
 
