@@ -45,6 +45,8 @@ from lodgerank.sources import files, tables
 EXAMPLE_KEY = ["user_id", "listing_id", "label", "frequency"]
 SETS = ["training", "scoring"]
 STAGES = ["similarity", "facets", "log", "examples", "cohorts", "affinities", "features", "libsvm", "model"]
+# The stages whose tables each stage reads.
+NEEDS = {4: [3], 5: [4], 6: [2, 3, 5], 7: [2, 5, 6], 8: [2, 5, 6, 7], 9: [8]}
 # The tables that make up each stage's result.
 RESULTS = [
     ["neighbours"],
@@ -79,6 +81,7 @@ class Pipeline:
     out_dir: str
     fm_overrides: dict = field(default_factory=dict)
     timings: dict = field(default_factory=dict)
+    done: set = field(default_factory=set)
 
     # -- paths -----------------------------------------------------------
     def path(self, name: str) -> str:
@@ -87,11 +90,8 @@ class Pipeline:
     def _exists(self, name: str) -> bool:
         """Whether a write of this table (or the model) ran to its end; a stopped
         one leaves files, but no marker."""
-        jvm = self.spark.sparkContext._jvm
         last = f"{name}/data" if name == "model" else name
-        p = jvm.org.apache.hadoop.fs.Path(self.path(f"{last}/_SUCCESS"))
-        fs = p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return fs.exists(p)
+        return files.exists(self.spark, self.path(f"{last}/_SUCCESS"))
 
     def _need(self, name: str) -> None:
         if not self._exists(name):
@@ -285,6 +285,14 @@ class Pipeline:
             # for computing them is needed any more.
             release_kept()
 
+    def complete(self, number: int) -> None:
+        """Run a stage and those it needs, unless this object has done so before."""
+        if number not in self.done:
+            for earlier in NEEDS.get(number, []):
+                self.complete(earlier)
+            self.stage(number)
+            self.done.add(number)
+
     def run(self, start: int = 1, only: bool = False) -> DataFrame:
         """Run stages ``start``..9 (or only ``start``); stop at the first
         failure with a StageError naming it.  Per-stage seconds go to

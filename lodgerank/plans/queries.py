@@ -23,11 +23,12 @@ from lodgerank.operators import (
     examples,
     features,
     model,
+    neighbour_updates,
     recommend,
     similarity,
     stats,
 )
-from lodgerank.plans.pipeline import EXAMPLE_KEY, Pipeline
+from lodgerank.plans.pipeline import EXAMPLE_KEY, NEIGHBOURS_K, Pipeline
 from lodgerank.sources import files, tables
 
 SEED = 2195
@@ -39,18 +40,14 @@ INCREMENT_CUTOFF = dt.datetime(2025, 7, 1, 0, 0, 0, tzinfo=UTC)
 _PIPELINES: dict[tuple, Pipeline] = {}
 
 
-def _pipeline(spark: SparkSession, data_dir: str, upto: int) -> Pipeline:
-    """A dataflow for ``data_dir`` with stages 1..upto done, shared by the jobs
-    of a session for as long as the input files stay the same."""
+def _stages(spark: SparkSession, data_dir: str, last: int) -> Pipeline:
+    """A dataflow for ``data_dir`` that has run stage ``last`` and those it needs,
+    shared by the jobs of a session for as long as the input files stay the same."""
     key = (spark.sparkContext.applicationId, data_dir, tables.input_state(spark, data_dir))
     p = _PIPELINES.get(key)
     if p is None:
-        p = Pipeline(spark, data_dir, files.new_work_dir(spark, "pipeline"))
-        p.done = 0
-        _PIPELINES[key] = p
-    while p.done < upto:
-        p.stage(p.done + 1)
-        p.done += 1
+        p = _PIPELINES[key] = Pipeline(spark, data_dir, files.new_work_dir(spark, "pipeline"))
+    p.complete(last)
     return p
 
 
@@ -125,29 +122,27 @@ def listing_similarity_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refresh_similarity_after_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Top-100 neighbours of the catalogue after the change feed is merged.
-
-    Ranges move whenever the catalogue does, so every score can change; the
-    table is rebuilt from the merged catalogue with the same exact search,
-    which gives the same rows however the previous table was built."""
-    current = changes.merge_listing_changes(_listings(spark, data_dir), tables.listing_changes(spark, data_dir))
-    out = files.new_work_dir(spark, "refresh_similarity")
-    files.write_table(current, f"{out}/catalogue")
-    merged = files.read_table(spark, f"{out}/catalogue").select(*tables.LISTING_COLUMNS)
-    files.write_table(similarity.top_k_similar(merged, k=100), f"{out}/neighbours")
-    return files.read_table(spark, f"{out}/neighbours")
+    """Top-100 neighbours of the catalogue after the change feed is merged, by
+    updating the stored table of the catalogue before it."""
+    out, listings = files.new_work_dir(spark, "refresh_similarity"), _listings(spark, data_dir)
+    current = changes.merge_listing_changes(listings, tables.listing_changes(spark, data_dir))
+    files.write_table(current.select(*tables.LISTING_COLUMNS), f"{out}/catalogue")
+    merged = files.read_table(spark, f"{out}/catalogue")
+    neighbour_updates.store_neighbours(_stages(spark, data_dir, 1).read("neighbours"), f"{out}/neighbours")
+    neighbour_updates.update_neighbours(spark, f"{out}/neighbours", listings, merged, NEIGHBOURS_K, f"{out}/work")
+    return neighbour_updates.read_neighbours(spark, f"{out}/neighbours")
 
 
 def next_similar_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per guest, the closest neighbour of the latest booked listing and its price."""
     listings = _listings(spark, data_dir)
-    nb = _pipeline(spark, data_dir, 1).read("neighbours")
+    nb = _stages(spark, data_dir, 1).read("neighbours")
     return recommend.next_similar_listing(_clean(spark, data_dir), nb, listings, rank=1)
 
 
 def similar_to_last_booked_top10(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per guest, ten unbooked neighbours of the latest booked listing."""
-    nb = _pipeline(spark, data_dir, 1).read("neighbours")
+    nb = _stages(spark, data_dir, 1).read("neighbours")
     return recommend.similar_to_last_booked(_clean(spark, data_dir), nb, 10)
 
 
@@ -194,20 +189,17 @@ def booking_log_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_log_partition(spark: SparkSession, data_dir: str) -> DataFrame:
     """Partition seq = 3 of the stored log, read with partition pruning."""
-    p = _pipeline(spark, data_dir, 3)
+    p = _stages(spark, data_dir, 3)
     return files.read_log(spark, p.path("log"), seq=3)
 
 
 def append_new_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The deduplicated log built from two arrival-time increments."""
-    from lodgerank.plans.increments import IncrementalLog
-
-    raw = tables.bookings(spark, data_dir)
-    store = IncrementalLog(spark, files.new_work_dir(spark, "append_bookings"))
+    raw, path = tables.bookings(spark, data_dir), f"{files.new_work_dir(spark, 'append_bookings')}/log"
     cutoff = F.lit(INCREMENT_CUTOFF)
-    store.merge_batch("before_cutoff", raw.where(F.col("ingested_at") < cutoff))
-    store.merge_batch("from_cutoff", raw.where(F.col("ingested_at") >= cutoff))
-    return store.table()
+    files.add_increment(raw.where(F.col("ingested_at") < cutoff), path, "before-cutoff", "booking_id")
+    files.add_increment(raw.where(F.col("ingested_at") >= cutoff), path, "from-cutoff", "booking_id")
+    return files.read_increments(spark, path)
 
 
 # -- examples -----------------------------------------------------------------
@@ -235,12 +227,12 @@ def borrow_context(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def training_examples_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Writes and returns the training examples (positives and sampled negatives)."""
-    return _pipeline(spark, data_dir, 4).read("training_examples")
+    return _stages(spark, data_dir, 4).read("training_examples")
 
 
 def scoring_candidates_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Writes and returns 99 random candidates per repeat guest with its latest snapshot."""
-    return _pipeline(spark, data_dir, 4).read("scoring_examples")
+    return _stages(spark, data_dir, 4).read("scoring_examples")
 
 
 def split_examples(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -277,7 +269,7 @@ def cluster_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rfm_cohorts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Writes cohort tables for both example sets; returns their rows together."""
-    p = _pipeline(spark, data_dir, 5)
+    p = _stages(spark, data_dir, 5)
     return p.read("training_cohorts").unionByName(p.read("scoring_cohorts"))
 
 
@@ -291,7 +283,7 @@ def facet_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def facet_affinities_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Writes peer-normalised affinity tables for both example sets; returns their rows together."""
-    p = _pipeline(spark, data_dir, 6)
+    p = _stages(spark, data_dir, 6)
     return p.read("training_affinities").unionByName(p.read("scoring_affinities"))
 
 
@@ -398,20 +390,20 @@ def feature_dictionary_roundtrip(spark: SparkSession, data_dir: str) -> DataFram
 
 def feature_stitching_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Writes long feature tables for both sets and the training dictionary; returns both sets."""
-    p = _pipeline(spark, data_dir, 7)
+    p = _stages(spark, data_dir, 7)
     return p.read("training_features").unionByName(p.read("scoring_features"))
 
 
 def libsvm_export_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Writes sparse rows, LIBSVM text and row-id tables for both sets; returns both sets."""
-    p = _pipeline(spark, data_dir, 8)
+    p = _stages(spark, data_dir, 8)
     return p.read("training_rows").unionByName(p.read("scoring_rows"))
 
 
 # -- model --------------------------------------------------------------------
 def fm_training_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fits, evaluates (held-out PR-AUC) and saves the factorization machine; returns the report."""
-    p = _pipeline(spark, data_dir, 8)
+    p = _stages(spark, data_dir, 8)
     if not p._exists("evaluation"):
         p.train()
     return p.read("evaluation")
@@ -419,7 +411,7 @@ def fm_training_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_fm(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parameters of the fitted model: weight and factors per feature position."""
-    p = _pipeline(spark, data_dir, 8)
+    p = _stages(spark, data_dir, 8)
     if not p._exists("model"):
         p.train()
     return model.fm_parameters(spark, model.load_model(p.path("model")))
@@ -427,7 +419,7 @@ def train_fm(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fm_model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores of the training rows before saving and after reloading."""
-    p = _pipeline(spark, data_dir, 8)
+    p = _stages(spark, data_dir, 8)
     if getattr(p, "fitted", None) is None:
         p.train()
     fitted = p.fitted
@@ -442,7 +434,7 @@ def fm_model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Positive-class probability of every scoring candidate under the saved model."""
-    p = _pipeline(spark, data_dir, 8)
+    p = _stages(spark, data_dir, 8)
     if not p._exists("model"):
         p.train()
     fitted = model.load_model(p.path("model"))
@@ -452,7 +444,7 @@ def score_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fm_recommendation_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each repeat guest's ten most probable candidates under the saved model."""
-    p = _pipeline(spark, data_dir, 8)
+    p = _stages(spark, data_dir, 8)
     if not p._exists("model"):
         p.train()
     return p.recommend()
@@ -504,12 +496,9 @@ def approx_distinct_guests_per_listing(spark: SparkSession, data_dir: str) -> Da
 # -- catalogue changes --------------------------------------------------------
 def merge_listing_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Writes and returns the catalogue after the change feed."""
-    from lodgerank.plans.increments import CatalogueTable
-
-    table = CatalogueTable(spark, files.new_work_dir(spark, "catalogue"))
-    table.initialise(_listings(spark, data_dir))
-    table.apply_changes(tables.listing_changes(spark, data_dir))
-    return table.read()
+    path = files.new_work_dir(spark, "catalogue")
+    files.write_table(changes.merge_listing_changes(_listings(spark, data_dir), tables.listing_changes(spark, data_dir)), path)
+    return files.read_table(spark, path)
 
 
 def catalogue_as_of(spark: SparkSession, data_dir: str) -> DataFrame:

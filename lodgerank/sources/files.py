@@ -43,6 +43,12 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     return f"{work_root(spark)}/lodgerank/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there, on any file system that Spark reaches."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(place)
+
+
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Overwrite a Parquet stage table; a rerun leaves no trace of an earlier,
     half-written attempt because the whole folder is replaced."""
@@ -80,6 +86,23 @@ def read_log(spark: SparkSession, path: str, seq: int | None = None) -> DataFram
     return df.select(*LOG_COLUMNS)
 
 
+def add_increment(rows: DataFrame, path: str, name: str, key: str) -> None:
+    """Add to the table at ``path`` those ``rows`` whose ``key`` no other increment
+    has, one row per key.
+
+    An increment is a partition of the table: running it again, after a stop or by
+    mistake, replaces what it had written and leaves the table as it was."""
+    spark, new = rows.sparkSession, rows.dropDuplicates([key])
+    if exists(spark, path):
+        others = spark.read.parquet(path).where(F.col("increment") != name).select(key)
+        new = new.join(others, key, "left_anti").select(rows.columns)
+    new.write.mode("overwrite").parquet(f"{path}/increment={name}")
+
+
+def read_increments(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.parquet(path).drop("increment")
+
+
 CORRUPT = "_corrupt_record"
 
 

@@ -6,14 +6,16 @@ import os
 import tempfile
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from lodgerank.operators import bookings, changes, similarity
+from lodgerank.operators import bookings, changes, recommend, similarity
 from lodgerank.plans import queries
-from lodgerank.plans.increments import CatalogueTable, IncrementalLog
 from lodgerank.plans.pipeline import Pipeline
 from lodgerank.sources import files, tables
+from lodgerank.streaming import batches
 from lodgerank.streaming import bookings as stream_bookings
+from lodgerank.streaming import catalogue as stream_catalogue
 
 
 def _same(a, b) -> bool:
@@ -31,32 +33,28 @@ def tiny(data_root):
     return f"{data_root}/sf0.001"
 
 
-def test_incremental_log_batches_and_reruns(spark, tiny):
-    raw = tables.bookings(spark, tiny)
-    store = IncrementalLog(spark, tempfile.mkdtemp(prefix="inc-"))
+def test_increments_can_run_again(spark, tiny, tmp_path):
+    raw, path = tables.bookings(spark, tiny), str(tmp_path / "log")
     cut = raw.select(F.percentile_approx("ingested_at", 0.5)).first()[0]
-    first, second = raw.where(F.col("ingested_at") < cut), raw.where(F.col("ingested_at") >= cut)
-    assert store.merge_batch("b1", first)
-    # a stopped attempt of batch 2 left a part behind without a commit
-    second.limit(5).write.mode("overwrite").parquet(f"{store.root}/parts/b2")
-    assert store.table().count() == first.select("booking_id").distinct().count()
-    assert store.merge_batch("b2", second)
-    assert not store.merge_batch("b2", second)
-    assert _same(store.table(), bookings.dedupe_bookings(raw))
+    first, second = raw.where(F.col("ingested_at") < cut), raw.where(F.col("ingested_at") >= cut).unionByName(raw.limit(50))
+    files.add_increment(first, path, "b1", "booking_id")
+    assert files.read_increments(spark, path).count() == first.select("booking_id").distinct().count()
+    second.limit(5).write.parquet(f"{path}/increment=b2")  # what a stopped run left
+    for name, rows in (("b2", second), ("b2", second), ("b1", first)):
+        files.add_increment(rows, path, name, "booking_id")
+        assert _same(files.read_increments(spark, path), bookings.dedupe_bookings(raw))
 
 
-def test_catalogue_changes_any_order_and_replay(spark, tiny):
+def test_catalogue_stream_takes_changes_in_any_order(spark, tiny, tmp_path):
     listings, feed = tables.listings(spark, tiny), tables.listing_changes(spark, tiny)
-    want = changes.merge_listing_changes(listings, feed)
-    table = CatalogueTable(spark, tempfile.mkdtemp(prefix="cat-"))
-    table.initialise(listings)
     cut = feed.select(F.percentile_approx("emitted_at", 0.5)).first()[0]
-    # the later half of the feed first, then the earlier half, then a replay
-    table.apply_changes(feed.where(F.col("emitted_at") >= cut), tag="late-half")
-    table.apply_changes(feed.where(F.col("emitted_at") < cut), tag="early-half")
-    table.apply_changes(feed, tag="replay")
-    assert not table.apply_changes(feed, tag="replay")
-    assert _same(table.read(), want)
+    # The later half of the feed first, then the earlier half, then all of it again.
+    for part in (feed.where(F.col("emitted_at") >= cut), feed.where(F.col("emitted_at") < cut), feed):
+        part.coalesce(1).write.mode("append").parquet(str(tmp_path / "src"))
+        stream = spark.readStream.schema(feed.schema).parquet(str(tmp_path / "src"))
+        stream_catalogue.start_catalogue_upserts(stream, str(tmp_path / "table")).awaitTermination()
+    got = stream_catalogue.current_catalogue(listings, str(tmp_path / "table"))
+    assert _same(got, changes.merge_listing_changes(listings, feed))
 
 
 def test_catalogue_as_of_ignores_later_changes(spark, tiny):
@@ -70,98 +68,69 @@ def test_catalogue_as_of_ignores_later_changes(spark, tiny):
     assert later.count() == 0
 
 
-def test_stream_dedup_restart_gives_batch_result(spark, tiny):
-    raw = tables.bookings(spark, tiny)
-    root = tempfile.mkdtemp(prefix="stream-")
-    src, sink, ckpt = f"{root}/src", f"{root}/sink", f"{root}/ckpt"
-    qs = [i / 4 for i in range(1, 4)]
-    edges = [None] + list(raw.select(F.percentile_approx("ingested_at", qs)).first()[0]) + [None]
-    parts = []
-    for lo, hi in zip(edges[:-1], edges[1:]):
-        p = raw
-        if lo is not None:
-            p = p.where(F.col("ingested_at") > F.lit(lo))
-        if hi is not None:
-            p = p.where(F.col("ingested_at") <= F.lit(hi))
-        parts.append(p)
-    # every booking of the first slice is redelivered in the last one
-    parts[-1] = parts[-1].unionByName(parts[0])
-    for p in parts[:2]:
-        p.coalesce(1).write.mode("append").parquet(src)
-
-    def run():
-        stream = spark.readStream.schema(raw.schema).option("maxFilesPerTrigger", 1).parquet(src)
-        stream_bookings.start_dedup(stream, sink, ckpt).awaitTermination()
-
-    run()
-    for p in parts[2:]:
-        p.coalesce(1).write.mode("append").parquet(src)
-    run()
-    out = stream_bookings.stored_rows(spark, sink)
-    assert out.count() == out.select("booking_id").distinct().count()
-    assert _same(out, bookings.dedupe_bookings(raw))
-
-
-def test_stream_daily_counts_match_batch(spark, tiny):
-    raw = tables.bookings(spark, tiny)
-    root = tempfile.mkdtemp(prefix="daily-")
-    # three arrival slices; the last one redelivers the first slice again
-    cut1, cut2 = raw.select(F.percentile_approx("ingested_at", [0.33, 0.66])).first()[0]
-    first = raw.where(F.col("ingested_at") <= F.lit(cut1))
-    middle = raw.where((F.col("ingested_at") > F.lit(cut1)) & (F.col("ingested_at") <= F.lit(cut2)))
-    last = raw.where(F.col("ingested_at") > F.lit(cut2)).unionByName(first)
-    for part in (first, middle, last):
-        part.coalesce(1).write.mode("append").parquet(f"{root}/src")
-    stream = spark.readStream.schema(raw.schema).option("maxFilesPerTrigger", 1).parquet(f"{root}/src")
-    stream_bookings.start_daily_counts(stream, f"{root}/sink", f"{root}/ckpt").awaitTermination()
-    got = stream_bookings.daily_counts(spark, f"{root}/sink")
-    dedup = bookings.dedupe_bookings(raw).where(F.col("listing_id").isNotNull())
-    assert spark.conf.get("spark.sql.session.timeZone") == "UTC"
-    want = dedup.groupBy("listing_id", F.to_date("booked_at").alias("booking_date")).agg(
-        F.count("*").alias("bookings"), F.sum(F.col("nights").cast("long")).alias("nights")
-    )
-    assert _same(got.select("listing_id", "booking_date", "bookings", "nights"), want)
-
-
 def _rows(df) -> list[tuple]:
     return sorted((tuple(r) for r in df.collect()), key=str)
 
 
-def test_streams_lose_no_booking(spark, tiny):
-    """A first delivery two days behind, a copy in a later batch, and a query
-    that starts over with a new checkpoint on the same sink."""
+def test_streams_lose_no_booking(spark, tiny, tmp_path, monkeypatch):
+    """A first delivery two days behind, copies in later batches, and streams that
+    stop before and after each of their writes."""
     raw = tables.bookings(spark, tiny).dropDuplicates(["booking_id"])
-    root = tempfile.mkdtemp(prefix="late-")
     cut = raw.select(F.percentile_approx("ingested_at", 0.5)).first()[0]
     early, rest = raw.where(F.col("ingested_at") <= F.lit(cut)), raw.where(F.col("ingested_at") > F.lit(cut))
     behind = early.where(F.col("ingested_at") < F.lit(cut) - F.expr("interval 2 days")).where("booking_id % 3 = 0")
     first = early.join(behind.select("booking_id"), "booking_id", "left_anti").select(raw.columns)
     copies = first.where("booking_id % 5 = 0")
-    batches = [first, rest.where("booking_id % 2 = 0"), behind.unionByName(copies), rest.where("booking_id % 2 = 1")]
+    for part in [first, rest.where("booking_id % 2 = 0"), behind.unionByName(copies), rest.where("booking_id % 2 = 1")]:
+        part.coalesce(1).write.mode("append").parquet(str(tmp_path / "src"))
     listings = tables.listings(spark, tiny)
-    neighbours = similarity.top_k_similar(listings, k=1)
+    neighbours = similarity.top_k_similar(listings, k=20)
     starts = {
-        "dedup": lambda s, *a: stream_bookings.start_dedup(s, *a),
-        "daily": lambda s, *a: stream_bookings.start_daily_counts(s, *a),
-        "rfm": lambda s, *a: stream_bookings.start_guest_latest_rfm(s, listings, *a),
-        "next": lambda s, *a: stream_bookings.start_next_similar(s, listings, neighbours, *a),
+        "dedup": lambda s, to: stream_bookings.start_dedup(s, to),
+        "daily": lambda s, to: stream_bookings.start_daily_counts(s, to),
+        "rfm": lambda s, to: stream_bookings.start_guest_latest_rfm(s, listings, to),
+        "next": lambda s, to: stream_bookings.start_next_similar(s, listings, neighbours, to),
+        "suggest": lambda s, to: stream_catalogue.start_recommendation_refresh(s, listings, neighbours, to),
     }
-    for k, part in enumerate(batches):
-        part.coalesce(1).write.mode("append").parquet(f"{root}/src")
-        if k == 1:
-            continue  # two files wait for the next run
-        stream = spark.readStream.schema(raw.schema).option("maxFilesPerTrigger", 1).parquet(f"{root}/src")
-        for name, start in starts.items():  # the last run gets a new checkpoint
-            start(stream, f"{root}/{name}", f"{root}/{name}-checkpoint{k // 3}").awaitTermination()
+    write, stops = batches.write_batch, []
+
+    def stopping(rows, folder, number):
+        if stops and stops.pop(0) == "before":
+            raise RuntimeError("stopped before a write")
+        write(rows, folder, number)
+        if stops and stops.pop(0) == "after":
+            raise RuntimeError("stopped after a write")
+
+    monkeypatch.setattr(batches, "write_batch", stopping)
+    monkeypatch.setattr(stream_catalogue, "write_batch", stopping)
+    for name, start in starts.items():
+        for plan in (["before"], [None, "after"], [None, None, None, "after"], []):
+            stops[:] = plan
+            stream = spark.readStream.schema(raw.schema).option("maxFilesPerTrigger", 1).parquet(str(tmp_path / "src"))
+            query = start(stream, str(tmp_path / name))
+            if plan:
+                with pytest.raises(StreamingQueryException):
+                    query.awaitTermination()
+            else:
+                query.awaitTermination()
+
     assert behind.count() > 0
-    assert _rows(stream_bookings.stored_rows(spark, f"{root}/dedup")) == _rows(raw)
-    counted = stream_bookings.daily_counts(spark, f"{root}/daily").agg(F.sum("bookings")).first()[0]
-    assert counted == raw.where("listing_id is not null").count()
+    assert _rows(batches.stored_rows(spark, str(tmp_path / "dedup"))) == _rows(raw)
+    day = F.to_date("booked_at").alias("booking_date")
+    counts = raw.where("listing_id is not null").groupBy("listing_id", day).agg(F.count("*").alias("bookings"), F.sum("nights").alias("nights"))
+    assert _same(stream_bookings.daily_counts(spark, str(tmp_path / "daily")), counts)
     clean = raw.where("user_id is not null").join(listings.select("listing_id"), "listing_id")
-    assert stream_bookings.stored_rows(spark, f"{root}/next").count() == clean.count()
+    assert batches.stored_rows(spark, str(tmp_path / "next")).count() == clean.count()
     want = {r.user_id: (r.frequency, r.recency) for r in queries.latest_rfm(spark, tiny).collect()}
-    got = stream_bookings.guest_latest_rfm(spark, f"{root}/rfm").collect()
+    got = stream_bookings.guest_latest_rfm(spark, str(tmp_path / "rfm")).collect()
     assert {r.user_id: (r.frequency, r.recency) for r in got} == want
+    suggested = stream_catalogue.current_suggestions(spark, str(tmp_path / "suggest"))
+    assert _same(suggested, recommend.similar_to_last_booked(clean, neighbours))
+
+    # Without its checkpoint a stream would number its batches anew.
+    (tmp_path / "dedup" / "checkpoint").rename(tmp_path / "elsewhere")
+    with pytest.raises(ValueError, match="no checkpoint"):
+        stream_bookings.start_dedup(stream, str(tmp_path / "dedup"))
 
 
 def test_staged_jobs_follow_changed_tables(spark, tiny, tmp_path):
