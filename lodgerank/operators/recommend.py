@@ -9,7 +9,7 @@ on (list, rank), and the guest's own bookings are removed with an anti-join.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lodgerank.functions.sequencing import chunked_sequence
@@ -145,3 +145,46 @@ def top_n_by_score(scored: DataFrame, n: int = TOP_N) -> DataFrame:
         .where(F.col("rec_rank") <= n)
         .select("user_id", "listing_id", "y_prob", F.col("rec_rank").cast("int"))
     )
+
+
+def popular_near_home(guests: DataFrame, clean: DataFrame, listings: DataFrame, n: int = TOP_N) -> DataFrame:
+    """The n most booked listings in each guest's ``home_area``, or of all areas if
+    it is missing or nothing there was ever booked.
+
+    Areas are compared without outer white space and case.  The lists hold n rows
+    per area, and each guest reads one of them."""
+
+    def area(column: str) -> Column:
+        name = F.lower(F.btrim(F.col(column), F.lit(" \t\n\r\x0b\x0c")))
+        return F.when(name != "", name)
+
+    counts = clean.groupBy("listing_id").agg(F.count(F.lit(1)).alias("bookings"))
+    booked = counts.join(listings.select("listing_id", area("neighbourhood_group").alias("area")), "listing_id")
+    in_area = Window.partitionBy("area").orderBy(F.desc("bookings"), "listing_id")
+    local = booked.where("area is not null").withColumn("rec_rank", F.row_number().over(in_area)).where(F.col("rec_rank") <= n)
+    everywhere = booked.orderBy(F.desc("bookings"), "listing_id").limit(n)
+    everywhere = everywhere.withColumn("rec_rank", F.row_number().over(Window.orderBy(F.desc("bookings"), "listing_id")))
+    lists = local.select("area", "rec_rank", "listing_id").union(everywhere.select(F.lit(""), "rec_rank", "listing_id"))
+    homes = guests.select("user_id", area("home_area").alias("home"))
+    known = local.select(F.col("area").alias("home"), F.col("area")).distinct()
+    return homes.join(known, "home", "left").withColumn("area", F.coalesce("area", F.lit(""))).join(lists, "area").select(
+        "user_id", "rec_rank", "listing_id"
+    )
+
+
+def recommend_to_all(
+    guests: DataFrame, clean: DataFrame, by_model: DataFrame, by_similarity: DataFrame, by_popularity: DataFrame
+) -> DataFrame:
+    """(user_id, rec_rank, listing_id, source) for every guest, from the source that
+    the number of the guest's clean bookings allows: 'model' from two on, 'similar'
+    for one, 'popular' for none."""
+    bookings = clean.groupBy("user_id").agg(F.count(F.lit(1)).alias("n"))
+    n = F.coalesce("n", F.lit(0))
+    source = F.when(n == 0, "popular").when(n == 1, "similar").otherwise("model").alias("source")
+    wanted = guests.select("user_id").join(bookings, "user_id", "left").select("user_id", source)
+    offers = [("model", by_model), ("similar", by_similarity), ("popular", by_popularity)]
+    rows = None
+    for name, offered in offers:
+        part = offered.select("user_id", "rec_rank", "listing_id").join(wanted.where(F.col("source") == name), "user_id")
+        rows = part if rows is None else rows.union(part)
+    return rows

@@ -16,9 +16,11 @@ from pyspark.sql import functions as F
 
 from lodgerank.operators import (
     affinity,
+    backtest,
     bookings,
     catalogue,
     changes,
+    co_booking,
     cohorts,
     examples,
     features,
@@ -36,6 +38,8 @@ UTC = dt.timezone.utc
 # Instant of the catalogue snapshot and cutoff of the two booking increments.
 CATALOGUE_INSTANT = dt.datetime(2025, 1, 1, 0, 0, 0, tzinfo=UTC)
 INCREMENT_CUTOFF = dt.datetime(2025, 7, 1, 0, 0, 0, tzinfo=UTC)
+# Recommenders are tried on what guests booked from this instant on.
+BACKTEST_INSTANT = dt.datetime(2025, 7, 1, 0, 0, 0, tzinfo=UTC)
 
 _PIPELINES: dict[tuple, Pipeline] = {}
 
@@ -146,6 +150,13 @@ def similar_to_last_booked_top10(spark: SparkSession, data_dir: str) -> DataFram
     return recommend.similar_to_last_booked(_clean(spark, data_dir), nb, 10)
 
 
+def co_booked_listings_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes and returns the ten listings that share the largest part of each listing's guests."""
+    path = files.new_work_dir(spark, "co_booked")
+    files.write_table(co_booking.co_booked_listings(_clean(spark, data_dir)), path)
+    return files.read_table(spark, path)
+
+
 # -- booking log ---------------------------------------------------------------
 def dedupe_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per booking_id."""
@@ -466,6 +477,49 @@ def top_n_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     return recommend.top_n_in_latest_area(_clean(spark, data_dir), listings, scores, 10)
 
 
+def recommend_every_guest_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes and returns up to ten suggestions for every registered guest: by the
+    model, by similarity or by local popularity, as the guest's history allows."""
+    guests, clean = tables.guests(spark, data_dir), _clean(spark, data_dir)
+    found = recommend.recommend_to_all(
+        guests,
+        clean,
+        fm_recommendation_job(spark, data_dir),
+        similar_to_last_booked_top10(spark, data_dir),
+        recommend.popular_near_home(guests, clean, _listings(spark, data_dir)),
+    )
+    path = files.new_work_dir(spark, "every_guest")
+    files.write_table(found, path)
+    return files.read_table(spark, path)
+
+
+def recommendation_backtest_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well three recommenders that see only bookings before the cutoff foresee
+    what repeat guests booked afterwards."""
+    listings = _listings(spark, data_dir)
+    history, targets = backtest.split_at(_clean(spark, data_dir), BACKTEST_INSTANT)
+    path = files.new_work_dir(spark, "backtest")
+    files.write_table(history, f"{path}/history")
+    history = files.read_table(spark, f"{path}/history")
+    files.write_table(backtest.judged_targets(history, targets), f"{path}/targets")
+    targets = files.read_table(spark, f"{path}/targets")
+
+    judged = history.join(targets.select("user_id").distinct(), "user_id", "left_semi")
+    scores = model.cold_start_scores(catalogue.listing_facets(listings), tables.fm_factors(spark, data_dir), listings)
+    areas = recommend.latest_bookings(judged).join(
+        listings.select(F.col("listing_id").alias("last_listing_id"), "neighbourhood_group"), "last_listing_id"
+    )
+    popular = recommend.popular_listings_by_area(history, listings).withColumnRenamed("popularity_rank", "rec_rank")
+    return backtest.ranking_measures(
+        {
+            "similar": recommend.similar_to_last_booked(judged, _stages(spark, data_dir, 1).read("neighbours")),
+            "scored": recommend.top_n_in_latest_area(judged, listings, scores),
+            "popular": areas.select("user_id", "neighbourhood_group").join(popular, "neighbourhood_group"),
+        },
+        targets,
+    )
+
+
 # -- reports ------------------------------------------------------------------
 def popular_listings_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most booked listings in each area."""
