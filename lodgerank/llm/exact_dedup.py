@@ -17,6 +17,8 @@ from lodgerank.sources.files import new_work_dir
 
 #: 2 to this power runs meet in a round.
 ROUND_BITS = 3
+#: Rows in a run, at most about; runs, and with them rounds, follow the row count.
+RUN_ROWS = 1 << 20
 SPACE = " \t\n\x0b\x0c\r"
 
 
@@ -55,24 +57,34 @@ def _fingerprints() -> list[Column]:
     ]
 
 
-def _groups(docs: DataFrame, rounds: int) -> tuple[DataFrame, DataFrame]:
+def rounds_for(rows: int) -> int:
+    """Merge rounds for runs of at most ``RUN_ROWS`` rows; two at least, so that the
+    copies of one text never start in one task."""
+    rounds = 2
+    while rows > RUN_ROWS << (ROUND_BITS * rounds):
+        rounds += 1
+    return rounds
+
+
+def _groups(docs: DataFrame, rounds: int | None) -> tuple[DataFrame, DataFrame]:
     """Every row's fingerprints, and the best row of each text."""
     path = new_work_dir(docs.sparkSession, "digests")
     chars = F.length(F.coalesce("text", F.lit(""))).alias("chars")
     docs.select(F.monotonically_increasing_id().alias("row_id"), "doc_id", chars, *_fingerprints()).write.parquet(path)
     rows = docs.sparkSession.read.parquet(path)  # the written row_id stays the same whatever is read again
     best = F.struct((-F.col("chars")).alias("shorter"), F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_id")
-    return rows, merge_runs(rows.withColumn("best", best), rounds)
+    return rows, merge_runs(rows.withColumn("best", best), rounds or rounds_for(rows.count()))
 
 
-def exact_duplicates(docs: DataFrame, rounds: int = 2) -> DataFrame:
+def exact_duplicates(docs: DataFrame, rounds: int | None = None) -> DataFrame:
     """Groups of ``docs`` (doc_id, text) whose texts are equal without white space.
 
     One row per document: doc_id, keep_id, group_size, kept, text_sha256.  Of a
     group the row with the most characters stays, then the one with the smallest
     doc_id (null last), then either of two repeated rows.  Texts count as equal
     only if SHA-256, length and a second hash all agree.  Null texts are empty
-    and equal each other; no rows give no rows.
+    and equal each other; no rows give no rows.  ``rounds`` follow the number of
+    rows unless given.
     """
     rows, groups = _groups(docs, rounds)
     return rows.join(groups, ["digest", "check"]).select(
@@ -84,7 +96,7 @@ def exact_duplicates(docs: DataFrame, rounds: int = 2) -> DataFrame:
     )
 
 
-def without_exact_duplicates(docs: DataFrame, rounds: int = 2) -> DataFrame:
+def without_exact_duplicates(docs: DataFrame, rounds: int | None = None) -> DataFrame:
     """``docs``, with all its columns, less the copies that ``exact_duplicates``
     does not keep."""
     _, groups = _groups(docs, rounds)
@@ -94,6 +106,7 @@ def without_exact_duplicates(docs: DataFrame, rounds: int = 2) -> DataFrame:
     copied = docs.sparkSession.read.parquet(path)
     marked = docs.withColumn("own_print", F.struct(*_fingerprints()))
     same = F.col("own_print") == F.col("copied")
-    best = F.col("doc_id").eqNullSafe(F.col("copied_best.doc_id")) & (F.length("text") == -F.col("copied_best.shorter"))
-    kept = marked.join(copied, same).where(best | F.col("text").isNull()).dropDuplicates(["own_print"])
+    chars = F.length(F.coalesce("text", F.lit("")))
+    best = F.col("doc_id").eqNullSafe(F.col("copied_best.doc_id")) & (chars == -F.col("copied_best.shorter"))
+    kept = marked.join(copied, same).where(best).dropDuplicates(["own_print"])
     return marked.join(copied, same, "left_anti").select(docs.columns).union(kept.select(docs.columns))

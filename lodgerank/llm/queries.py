@@ -7,6 +7,7 @@ Each job applies one operator with its production parameters to the whole
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -74,10 +75,15 @@ def exact_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def mixed_source_words(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """How many words of each document a 5:2:1 mix of all sources takes."""
-    words = F.aggregate("draws", F.lit(0).cast("bigint"), lambda n, d: n + d["n_words"])
+    """How many words of each document a 5:2:1 mix of all sources takes, and the
+    output shards that drew it."""
     return source_mix.plan_mix(documents(spark, sf_dir)).select(
-        "doc_id", "size", "source_size", "target", words.alias("taken")
+        "document.doc_id",
+        "size",
+        "source_size",
+        "target",
+        (F.size("draws") * F.col("size")).alias("taken"),
+        F.col("draws.shard").alias("shards"),
     )
 
 
@@ -103,8 +109,10 @@ def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def documents_with_surrogates(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All documents with their personal data replaced by surrogates."""
-    return surrogates.replace_personal_data(documents(spark, sf_dir), secret="corpus")
+    """All documents with their personal data replaced by surrogates.  The key is
+    the environment's SURROGATE_KEY; without it, every run draws a new one."""
+    key = os.environ.get("SURROGATE_KEY") or secrets.token_hex(32)
+    return surrogates.replace_personal_data(documents(spark, sf_dir), secret=key)
 
 
 def document_licenses(spark: SparkSession, sf_dir: str) -> DataFrame:

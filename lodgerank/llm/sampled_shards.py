@@ -22,8 +22,6 @@ ROW_BITS = (1 << 24) - 1
 RANGE_BYTES = 64 << 20
 MOST_RANGES = 1 << 14
 DRAWS = 32
-#: Equal texts stay in one shard while they fill at most this part of it.
-WHOLE_GROUP = 0.01
 
 
 def _range_of(splitters: np.ndarray):
@@ -42,13 +40,14 @@ def _weighted_keys(keyed: DataFrame, every: float) -> np.ndarray:
     return np.sort(np.repeat(drawn["key"].to_numpy(np.int64), drawn["n"]))
 
 
-def assign_shards(docs: DataFrame, shards: int = 8, keep: tuple[str, ...] = ()) -> DataFrame:
+def assign_shards(docs: DataFrame, shards: int = 8, keep: tuple[str, ...] = (), whole_group: float = 0.01) -> DataFrame:
     """Deal ``docs`` (doc_id, text) into ``shards`` of nearly equal size.
 
     One row per document: doc_id, the ``keep`` columns, size (UTF-8 bytes plus
     one), shard, and slot, gapless from 0 in each shard.  Equal texts share a
-    shard unless they would fill more than ``WHOLE_GROUP`` of it.  A null text
-    has size 1; null and repeated doc_ids are documents of their own; no rows
+    shard while they fill at most the part ``whole_group`` of it; larger groups
+    are dealt apart, so that shards stay even: 0 lets every group part, 1 only
+    those that no shard can hold.  A null text has size 1; null and repeated doc_ids are documents of their own; no rows
     give no rows.
     """
     spark = docs.sparkSession
@@ -93,7 +92,7 @@ def assign_shards(docs: DataFrame, shards: int = 8, keep: tuple[str, ...] = ())
         .join(F.broadcast(before), "range")
     )
     per_shard = max(total, 1) / shards
-    whole = F.col("group_size") <= WHOLE_GROUP * per_shard
+    whole = F.col("group_size") <= whole_group * per_shard
     middle = F.when(whole, F.col("group_start") + F.col("group_size") / 2).otherwise(F.col("start") + F.col("size") / 2)
     path = new_work_dir(spark, "shards")
     placed.select(

@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 BLOCKS = 1024
 #: Parts of a source's stream that are summed on their own.
 STRETCHES = 1024
-SPACE = r"[\x20\x09-\x0D]+"
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -75,16 +74,18 @@ def plan_mix(
 ) -> DataFrame:
     """What the mix takes of each of ``docs`` (doc_id, text, source).
 
-    Adds size (words), source_size, target and draws, an array of (pass,
-    n_words, shard): one entry for each time that the document is taken, whole
-    but for at most one document of a source, whose first ``n_words`` close its
-    quota.  ``shards`` is a power of two.  Documents without words are never
-    drawn; null is a source of its own; repeated rows and null doc_ids are
-    documents of their own; no rows give no rows.
+    One row per document: document (a struct of all columns of ``docs``, whatever
+    their names), size (words), source_size, target and draws, an array of (pass,
+    shard): one entry for each drawn block that holds the document, which is
+    always taken whole.  The document that would close a source's quota is taken
+    if that comes nearer to the target than leaving it out.  ``shards`` is a power
+    of two.  Documents without words are never drawn; null is a source of its
+    own; repeated rows and null doc_ids are documents of their own; no rows give
+    no rows.
     """
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("bigint")
     mix_key = F.xxhash64(F.lit(seed), "doc_id", "text")
-    sized = docs.withColumn("size", size).withColumn("mix_key", mix_key)
+    sized = docs.select(F.struct("*").alias("document"), "doc_id", "source", size.alias("size"), mix_key.alias("mix_key"))
     stretch = F.floor(F.pmod("mix_key", F.lit(1 << 40)) / ((1 << 40) // STRETCHES))
     sized = sized.withColumn("stretch", stretch).withColumn("source_key", _key("source"))
     stretches = sized.groupBy("source", "stretch").agg(F.sum("size").alias("words"))
@@ -118,36 +119,27 @@ def plan_mix(
         .join(stretches, ["source_key", "stretch"])
         .withColumn("start", F.col("words_before") + F.col("within"))
     )
-    taken = lambda p: F.when(p < F.col("passes"), F.col("size")).otherwise(
-        F.greatest(F.lit(0), F.least(F.col("size"), F.col("rest") - F.col("start")))
-    )
     block = F.floor(F.col("start") / F.col("block_words"))
     draws = F.transform(
         F.sequence(F.lit(0).cast("bigint"), F.col("passes")),
         lambda p: F.struct(
-            p.alias("pass"),
-            taken(p).alias("n_words"),
-            F.get("dealt", (p * F.col("pass_blocks") + block).cast("int")).alias("shard"),
+            p.alias("pass"), F.get("dealt", (p * F.col("pass_blocks") + block).cast("int")).alias("shard")
         ),
     )
-    return placed.withColumn("draws", F.filter(draws, lambda d: d["n_words"] > 0)).select(
-        *docs.columns, "size", "source_size", "target", "draws"
-    )
+    in_quota = 2 * F.col("start") + F.col("size") < 2 * F.col("rest")  # its middle lies before the end of the quota
+    drawn = lambda d: d["shard"].isNotNull() & (F.col("size") > 0) & ((d["pass"] < F.col("passes")) | in_quota)
+    return placed.select("document", "size", "source_size", "target", F.filter(draws, drawn).alias("draws"))
 
 
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:
-    """The mix itself: a row of ``docs`` for each time that it is taken, with its
-    shard, in a random order within each shard.  See ``plan_mix``."""
-    planned = plan_mix(docs, **options)
-    drawn = planned.withColumn("draw", F.explode("draws"))
-    words = F.filter(F.split("text", SPACE), lambda w: w != "")
-    cut = F.array_join(F.slice(words, 1, F.col("draw.n_words").cast("int")), " ")
-    text = F.when(F.col("draw.n_words") < F.col("size"), cut).otherwise(F.col("text"))
-    order = F.xxhash64(F.lit("order"), "doc_id", "draw.pass", F.length("text"))
+    """The mix itself: shard and document (a struct of all columns of ``docs``), a
+    row for each time that a document is taken, in a random order within each
+    shard.  See ``plan_mix``."""
+    drawn = plan_mix(docs, **options).select("document", F.explode("draws").alias("draw"))
+    order = F.xxhash64(F.lit("order"), "document.doc_id", "draw.pass", F.length("document.text"))
     return (
-        drawn.withColumn("text", text)
-        .withColumns({"shard": F.col("draw.shard"), "mix_order": order})
+        drawn.select(F.col("draw.shard").alias("shard"), order.alias("mix_order"), "document")
         .repartitionByRange("shard", "mix_order")
         .sortWithinPartitions("shard", "mix_order")
-        .select(*docs.columns, "shard")
+        .select("shard", "document")
     )

@@ -1,8 +1,8 @@
 """Personal data replaced by made-up data of the same kind.
 
-Emails, phone numbers, addresses of machines, card and account numbers, secrets
-and titled names are found by pattern; a name that has a title once is found
-wherever it stands in the same text.  Each gets a surrogate drawn by a keyed
+Emails, phone numbers, addresses of machines, card, account and social security
+numbers, secrets, and names with a title or an introduction ("My name is") are
+found by pattern; a name found once is found wherever it stands in the same text.  Each gets a surrogate drawn by a keyed
 hash, with the same format: digits for digits, the same alphabet and length, a
 valid check digit where there was one, names of the same script and gender.
 The surrogate depends on the value alone, so all mentions stay alike in the
@@ -13,6 +13,7 @@ drawn again until every value has one of its own.
 from __future__ import annotations
 
 import hashlib
+import ipaddress
 import re
 from collections.abc import Iterator
 
@@ -28,6 +29,10 @@ from lodgerank.sources.files import new_work_dir
 EMAIL = re.compile(r"(?<![\w.+-])[\w.+-]+@[\w-]+(?:\.[\w-]+)*\.[A-Za-z]{2,}")
 NUMBERS = re.compile(r"\d[\d .()/-]{5,}\d")
 MACHINE = re.compile(r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?!\.?\d)")
+#: Groups of hexadecimal digits between colons; ``ipaddress`` tells addresses from times.
+MACHINE_6 = re.compile(r"(?<![\w:.])[0-9A-Fa-f]{0,4}(?::[0-9A-Fa-f]{0,4}){2,7}(?![\w:])")
+SOCIAL = re.compile(r"(?<![\w.+-])(?!000|666|9)\d{3}([- ])(?!00)\d\d\1(?!0000)\d{4}(?![.,-]?\w)")
+IBAN = re.compile(r"(?<!\w)[A-Z]{2}\d\d(?:[ -]?[A-Z\d]{4}){2,7}(?:[ -]?[A-Z\d]{1,3})?(?!\w)")
 PHONE = re.compile(
     r"""\+1[ .-]?\(?\d{3}\)?[ .-]?\d{3}[ .-]?\d{4}(?!\d)  # North America from abroad
     | \+\d{1,3}[ .-]?\(?\d{2,4}\)?(?:[ .-]?\d{2,4}){2,4}(?!\d)
@@ -54,16 +59,21 @@ SECRET_WORDS = ("token", "secret", "password", "api")
 TITLES = {
     "m": ("Mr", "Herr", "Monsieur", "Señor", "г-н"),
     "f": ("Mrs", "Ms", "Miss", "Frau", "Madame", "Mme", "Señora", "г-жа"),
+    "any": ("Dr", "Prof", "Doctor", "Professor", "Docteur", "Professeur", "Doktor", "Profesor", "доктор", "профессор"),
 }
-TITLE = rf"(?:{'|'.join(t for titles in TITLES.values() for t in titles)}|Dr|Prof)\b"
+#: What people say before their own name.
+INTRODUCTIONS = (
+    "my name is", "mein name ist", "ich heiße", "je m'appelle", "je m’appelle", "mon nom est", "me llamo", "mi nombre es",
+    "меня зовут",
+)
+TITLE = rf"(?:{'|'.join(t for titles in TITLES.values() for t in titles)})\b"
 NAME = r"[A-ZÀ-ÖØ-ÞА-ЯЁ][a-zß-öø-ÿа-яё]+(?:[A-ZÀ-ÖØ-ÞА-ЯЁ][a-zß-öø-ÿа-яё]+)*"
 #: One name between spaces: Larsen, Jean-Luc, O'Brien, or an initial.
 PART = rf"(?!{TITLE})(?:(?:[A-Z]['’])?{NAME}(?:-{NAME})*|[A-ZÀ-ÖØ-ÞА-ЯЁ]\b\.?)"
 BETWEEN = r"(?:(?:van|von|vom|der|den|de|del|della|di|da|du|la|le|zu|bin|al|el|y)[ \xa0]+)*"
-NAMED = {
-    g: re.compile(rf"\b(?:{'|'.join(t)})\b\.?\s+(?:(?:Dr|Prof)\b\.?\s+)*({BETWEEN}{PART}(?:[ \xa0]+{BETWEEN}{PART})*)")
-    for g, t in TITLES.items()
-}
+FULL_NAME = rf"(?:(?:Dr|Prof)\b\.?\s+)*({BETWEEN}{PART}(?:[ \xa0]+{BETWEEN}{PART})*)"
+NAMED = {g: re.compile(rf"\b(?:{'|'.join(t)})\b\.?\s+{FULL_NAME}") for g, t in TITLES.items()}
+INTRODUCED = re.compile(rf"\b(?i:{'|'.join(INTRODUCTIONS)})\s+{FULL_NAME}")
 #: Endings that a name takes in a sentence; they stay.
 CASES = "s|а|у|ым|ом|е|ой|ы"
 #: Syllables of made-up names, and their endings by script and gender.
@@ -72,37 +82,56 @@ SYLLABLES = {
     "cyrillic": "ба бе ди до фа га ка ла ле ли ло ма ме ми на не ни ра ре ри ро са се та те ти ва ве ви".split(),
 }
 ENDINGS = {
-    ("latin", "m"): "n", ("latin", "f"): "na", ("latin", "surname"): "rd",
-    ("cyrillic", "m"): "н", ("cyrillic", "f"): "на", ("cyrillic", "surname"): "енко",
+    ("latin", "m"): "n", ("latin", "f"): "na", ("latin", "any"): "ly", ("latin", "surname"): "rd",
+    ("cyrillic", "m"): "н", ("cyrillic", "f"): "на", ("cyrillic", "any"): "ша", ("cyrillic", "surname"): "енко",
 }
 
 
 def find_names(text: str) -> list[tuple[int, int, str]]:
-    """(start, end, kind) of every mention of the names that have a title
-    somewhere in the text.  A name is of one kind in the whole text."""
-    kinds = {}
-    for gender, titles in TITLES.items():
-        if any(title in text for title in titles):
-            for m in NAMED[gender].finditer(text):
-                *given, last = [re.findall(NAME, part) for part in m[1].split() if re.search(NAME, part)] or [[]]
-                kinds |= {name: "surname" for name in last}
-                for name in (name for part in given for name in part):
-                    kinds.setdefault(name, gender)
+    """(start, end, kind) of every mention of the names that have a title or an
+    introduction somewhere in the text.  A name is of one kind in the whole text."""
+    kinds, low = {}, text.lower()
+    found = [(g, m[1]) for g, titles in TITLES.items() if any(t in text for t in titles) for m in NAMED[g].finditer(text)]
+    if any(phrase in low for phrase in INTRODUCTIONS):
+        found += [("any", m[1]) for m in INTRODUCED.finditer(text)]
+    for gender, full_name in found:
+        *given, last = [re.findall(NAME, part) for part in full_name.split() if re.search(NAME, part)] or [[]]
+        kinds |= {name: "surname" for name in last}
+        for name in (name for part in given for name in part):
+            kinds.setdefault(name, gender)
     if not kinds:
         return []
     names = "|".join(sorted(kinds, key=lambda name: (-len(name), name)))
     return [(*m.span(), kinds[m[0]]) for m in re.finditer(rf"(?<!\w)(?:{names})(?=(?:{CASES})?(?!\w))", text)]
 
 
+def _is_address(value: str) -> bool:
+    """Whether this is an IPv6 address with a digit and two groups or more."""
+    try:
+        ipaddress.IPv6Address(value)
+    except ValueError:
+        return False
+    return len(re.findall(r"[^:]+", value)) > 1 and re.search(r"\d", value) is not None
+
+
+def _remainder(iban: str) -> int:
+    """1 for an international account number with valid check digits."""
+    plain = re.sub(r"[ -]", "", iban)
+    return int("".join(str(int(c, 36)) for c in plain[4:] + plain[:4])) % 97
+
+
 def find_entities(text: str) -> list[tuple[int, int, str]]:
     """(start, end, kind) of all personal data in a text, in order, not overlapping."""
     found = []
     if "@" in text:
         found += [(*m.span(), "email") for m in EMAIL.finditer(text)]
     if NUMBERS.search(text):
-        for kind, pattern in (("machine", MACHINE), ("phone", PHONE), ("account", ACCOUNT)):
+        for kind, pattern in (("machine", MACHINE), ("phone", PHONE), ("account", ACCOUNT), ("social", SOCIAL)):
             found += [(*m.span(), kind) for m in pattern.finditer(text)]
         found += [(*m.span(1), "phone") for m in CALLED.finditer(text)]
+        found += [(*m.span(), "iban") for m in IBAN.finditer(text) if _remainder(m[0]) == 1]
+    if text.count(":") > 1:
+        found += [(*m.span(), "machine6") for m in MACHINE_6.finditer(text) if _is_address(m[0])]
     low = text.lower()
     if any(word in low for word in SECRET_WORDS):
         found += [(*m.span(1), "secret") for m in SECRET.finditer(text)]
@@ -144,7 +173,12 @@ def surrogate(secret: bytes, kind: str, value: str, attempt: int = 0) -> str:
     if kind == "machine":
         spans = [range(1, 10), range(10, 100), range(100, 256)] if attempt < 4 else [range(1, 256)] * 3
         return ".".join(str(draw(spans[len(part) - 1])) for part in value.split("."))
-    if kind in ("m", "f", "surname"):
+    if kind == "machine6":
+        return ":".join(alike(group) for group in value.split(":"))
+    if kind == "iban":  # the country stays, and the check digits become valid
+        new = alike(value[4:])
+        return f"{value[:2]}{98 - _remainder(value[:2] + '00' + new):02}{new}"
+    if kind in ("m", "f", "any", "surname"):
         script = "latin" if value[0] < "Ѐ" else "cyrillic"
         length = 2 + attempt // 2
         return "".join(draw(SYLLABLES[script]) for _ in range(length)).capitalize() + ENDINGS[script, kind]
@@ -186,8 +220,9 @@ def replace_personal_data(docs: DataFrame, secret: str) -> DataFrame:
     decides the surrogates.
 
     One row per document: doc_id, text, n_entities.  Texts without personal data
-    stay as they are, null texts null.  Names that never have a title stay too.  Null and repeated doc_ids are documents
-    of their own; no rows give no rows.
+    stay as they are, null texts null.  Names that have neither a title nor an introduction in
+    their text stay too.  Null and repeated doc_ids are documents of their own; no
+    rows give no rows.
     """
     spark, key = docs.sparkSession, secret.encode()
     path = new_work_dir(spark, "surrogates")

@@ -230,9 +230,18 @@ def test_exact_duplicates_match_plain_grouping(docs, odd, none):
     left = exact_dedup.without_exact_duplicates(docs)
     assert left.columns == docs.columns
     assert Counter(re.sub(SPACE, "", r.text or "") for r in left.collect()) == Counter(groups.keys())
+    kept = Counter((r.doc_id, r.text) for r in left.collect())
+    blank = [r for r in odd if not re.sub(SPACE, "", r[1] or "")]
+    assert len(blank) == 3 and kept[max(blank, key=lambda r: len(r[1] or ""))[:2]] == 1
     assert exact_dedup.exact_duplicates(none).count() == exact_dedup.without_exact_duplicates(none).count() == 0
 
 
+def test_merge_runs_follow_the_row_count(docs):
+    assert [exact_dedup.rounds_for(n) for n in (0, 64 << 20, (64 << 20) + 1, 50_000_000_000)] == [2, 2, 3, 6]
+    results = [Counter(exact_dedup.exact_duplicates(docs, rounds).collect()) for rounds in (2, 3)]
+    assert results[0] == results[1]
+
+
 def plain_targets(sizes: dict, weights: tuple, most: float) -> dict:
     """Targets by sharing the excess again until none is above its limit."""
     order = sorted(sizes, key=lambda s: (s is None, s or ""))
@@ -258,24 +267,28 @@ def test_mix_reaches_targets(spark):
         sizes[source] += len(text.split())
     want, taken, shards = plain_targets(sizes, (5, 2, 1), 3), Counter(), Counter()
     for r in got:
-        assert r["size"] == len(r.text.split()) and r.source_size == sizes[r.source]
-        assert r.target == pytest.approx(want[r.source])
-        assert all(0 < d.n_words <= r["size"] for d in r.draws) and len(r.draws) <= 3
+        source = r.document.source
+        assert r["size"] == len(r.document.text.split()) and r.source_size == sizes[source]
+        assert r.target == pytest.approx(want[source])
+        assert len({d["pass"] for d in r.draws}) == len(r.draws) <= 3
         for d in r.draws:
-            taken[r.source] += d.n_words
-            shards[d.shard] += d.n_words
-    assert all(abs(taken[s] - want[s]) <= 1 for s in want)
+            taken[source] += r["size"]
+            shards[d.shard] += r["size"]
+    assert all(abs(taken[s] - want[s]) <= 40 for s in want)  # half of the longest document
     assert len(shards) == 4 and max(shards.values()) < 1.1 * min(shards.values())
     again = source_mix.plan_mix(frame.repartition(5), shards=4).collect()
-    assert {r.doc_id: r.draws for r in again} == {r.doc_id: r.draws for r in got}
+    assert {r.document.doc_id: r.draws for r in again} == {r.document.doc_id: r.draws for r in got}
 
 
-def test_mixed_documents_hold_the_planned_words(docs, none):
-    planned = source_mix.plan_mix(docs.drop("size"))
-    words = planned.select(F.explode("draws.n_words").alias("n")).agg(F.sum("n")).first()[0]
-    mixed = source_mix.mixed_documents(docs.drop("size"))
-    assert sum(len(re.findall(WORD, r.text)) for r in mixed.collect()) == words
-    assert source_mix.mixed_documents(none.drop("size")).count() == 0
+def test_mixed_documents_are_whole_and_keep_all_columns(docs, odd, none):
+    clashing = docs.withColumns({c: F.lit("own") for c in ("shard", "target", "draws", "stretch", "source_size", "document")})
+    planned = source_mix.plan_mix(clashing).select("document.doc_id", "document.text", F.size("draws").alias("n")).collect()
+    mixed = source_mix.mixed_documents(clashing).select("document.*")
+    assert mixed.columns == clashing.columns
+    rows = mixed.collect()
+    assert Counter((r.doc_id, r.text) for r in rows) == Counter({(r.doc_id, r.text): r.n for r in planned if r.n})
+    assert all(r.shard == r.target == r.document == "own" and r["size"] == "s" for r in rows)
+    assert source_mix.mixed_documents(none).count() == 0
 
 
 def labelled(spark, field: str):
@@ -384,6 +397,29 @@ def test_surrogates_cover_national_phones_and_every_mention_of_a_name(spark):
     assert got[7] == texts[7]
 
 
+def test_surrogates_cover_introductions_and_more_numbers(spark):
+    # Invented people; the account numbers are the published examples of their format.
+    names = [
+        ("Dr ", "Larsen", " came."), ("Prof. ", "Meyer", " came."), ("My name is ", "Anna Larsen", "."),
+        ("Ich heiße ", "Jonas Meyer", "."), ("Je m'appelle ", "Marie Duval", "."), ("Me llamo ", "Lucía Soto", "."),
+        ("Меня зовут ", "Иван Петров", "."),
+    ]
+    numbers = ["219-09-9999", "DE89370400440532013000", "GB82 WEST 1234 5698 7654 32", "2001:db8:85a3::8a2e:370:7334"]
+    clean = "At 10:30:15 std::vector<a::b> ran; part AB12 CDEF 3456 7890 and order 000-12-3456 shipped."
+    texts = ["".join(n) for n in names] + [f"It is {n} today." for n in numbers] + [clean]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.text for r in surrogates.replace_personal_data(frame, "key").collect()}
+    for i, (before, name, after) in enumerate(names):
+        new = got[i].removeprefix(before).removesuffix(after)
+        assert got[i] == before + new + after and len(new.split()) == len(name.split())
+        assert not set(new.split()) & set(name.split())
+    for i, number in enumerate(numbers, len(names)):
+        new = got[i].removeprefix("It is ").removesuffix(" today.")
+        assert new != number and re.sub(r"\w", "x", new) == re.sub(r"\w", "x", number)
+        assert not number[:2].isalpha() or (new[:2] == number[:2] and surrogates._remainder(new) == 1)
+    assert got[len(texts) - 1] == clean
+
+
 def plain_common(a: list, b: list) -> int:
     row = [0] * (len(b) + 1)
     for x in a:
