@@ -77,7 +77,7 @@ def exact_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
 def mixed_source_words(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many words of each document a 5:2:1 mix of all sources takes, and the
     output shards that drew it."""
-    return source_mix.plan_mix(documents(spark, sf_dir)).select(
+    return source_mix.plan_mix(documents(spark, sf_dir), keep=("doc_id",)).select(
         "document.doc_id",
         "size",
         "source_size",

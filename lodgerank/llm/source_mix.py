@@ -70,12 +70,18 @@ def _key(source: str) -> Column:
 
 
 def plan_mix(
-    docs: DataFrame, *, weights: tuple[float, ...] = (5, 2, 1), most: float = 3, shards: int = 8, seed: int = 0
+    docs: DataFrame,
+    *,
+    weights: tuple[float, ...] = (5, 2, 1),
+    most: float = 3,
+    shards: int = 8,
+    seed: int = 0,
+    keep: tuple[str, ...] = ("*",),
 ) -> DataFrame:
     """What the mix takes of each of ``docs`` (doc_id, text, source).
 
-    One row per document: document (a struct of all columns of ``docs``, whatever
-    their names), size (words), source_size, target and draws, an array of (pass,
+    One row per document: document (a struct of the ``keep`` columns of
+    ``docs``, whatever their names), size (words), source_size, target and draws, an array of (pass,
     shard): one entry for each drawn block that holds the document, which is
     always taken whole.  The document that would close a source's quota is taken
     if that comes nearer to the target than leaving it out.  ``shards`` is a power
@@ -85,7 +91,7 @@ def plan_mix(
     """
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("bigint")
     mix_key = F.xxhash64(F.lit(seed), "doc_id", "text")
-    sized = docs.select(F.struct("*").alias("document"), "doc_id", "source", size.alias("size"), mix_key.alias("mix_key"))
+    sized = docs.select(F.struct(*keep).alias("document"), "doc_id", "source", size.alias("size"), mix_key.alias("mix_key"))
     stretch = F.floor(F.pmod("mix_key", F.lit(1 << 40)) / ((1 << 40) // STRETCHES))
     sized = sized.withColumn("stretch", stretch).withColumn("source_key", _key("source"))
     stretches = sized.groupBy("source", "stretch").agg(F.sum("size").alias("words"))
