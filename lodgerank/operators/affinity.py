@@ -9,8 +9,9 @@ bookings whose listing has that value; affinity rescales engagement to
 Engagement only ever grows along a guest's history, so instead of joining
 every example to every earlier booking (quadratic in a guest's history), it
 is a running sum per (guest, facet value): each time a booking touches the
-value, the new total holds for every frequency until the next touch.  The
-rows produced are exactly the output rows.
+value, the new total holds for every frequency until the next touch.  One row
+with that range of frequencies is kept for each touch, so the table grows with
+the bookings; examples look up the ranges that hold their frequency.
 """
 
 from __future__ import annotations
@@ -21,6 +22,8 @@ from pyspark.sql import functions as F
 from lodgerank.functions.sequencing import chunked_sequence
 
 _SEQ_CHUNK = 4096
+#: Frequencies that meet in one join key when examples look up their ranges.
+_FREQUENCIES = 64
 
 
 def largest_gap(log: DataFrame) -> int:
@@ -36,18 +39,9 @@ def booking_weights(log: DataFrame, gap: int | None = None) -> DataFrame:
     return log.select("user_id", "seq", "listing_id", "gap_days", weight.alias("weight"))
 
 
-def facet_engagement(
-    log: DataFrame,
-    facets: DataFrame,
-    examples: DataFrame | None = None,
-    gap: int | None = None,
-) -> DataFrame:
-    """RAdjF per (user_id, frequency, metadata_type, metadata_value).
-
-    Covers every frequency 1..N of each guest (N = the guest's bookings);
-    with ``examples`` given, only their (user_id, frequency) pairs are kept.
-    Values the history never touches give no row.
-    """
+def engagement_ranges(log: DataFrame, facets: DataFrame, gap: int | None = None) -> DataFrame:
+    """RAdjF per (user_id, metadata_type, metadata_value), one row for each booking
+    that touches the value: it holds from ``first_frequency`` to ``last_frequency``."""
     g = largest_gap(log) if gap is None else gap
     touches = log.select("user_id", "seq", "listing_id", F.coalesce("gap_days", F.lit(0)).alias("gap")).join(
         facets, "listing_id"
@@ -63,21 +57,46 @@ def facet_engagement(
         sums_before=["gap"],
     )
     history = log.groupBy("user_id").agg(F.max("seq").alias("_n"))
-    running = running.join(history, "user_id")
-    until = F.coalesce(F.col("next_seq") - F.lit(1), F.col("_n"))
     total = F.col("sum_before_gap") + F.col("gap")
-    radj = F.lit(0.0) if g == 0 else total.cast("double") / F.lit(float(g))
-    out = running.select(
+    return running.join(history, "user_id").select(
         "user_id",
-        F.explode(F.sequence(F.col("seq"), until)).alias("frequency"),
         "metadata_type",
         "metadata_value",
-        radj.alias("RAdjF"),
-    ).withColumn("frequency", F.col("frequency").cast("int"))
+        F.col("seq").cast("int").alias("first_frequency"),
+        F.coalesce(F.col("next_seq") - F.lit(1), F.col("_n")).cast("int").alias("last_frequency"),
+        (F.lit(0.0) if g == 0 else total.cast("double") / F.lit(float(g))).alias("RAdjF"),
+    )
+
+
+def engagement_at(ranges: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """``snapshots`` (user_id, frequency and any other columns), each with the
+    engagement of every value its history touched.  A join key holds a guest's
+    ranges over few frequencies, however many bookings the guest has."""
+    part = lambda c: F.floor(F.col(c) / F.lit(_FREQUENCIES))
+    spread = ranges.withColumn("_part", F.explode(F.sequence(part("first_frequency"), part("last_frequency"))))
+    found = snapshots.withColumn("_part", part("frequency")).join(spread, ["user_id", "_part"])
+    return found.where("frequency between first_frequency and last_frequency").select(
+        *snapshots.columns, "metadata_type", "metadata_value", "RAdjF"
+    )
+
+
+def facet_engagement(
+    log: DataFrame,
+    facets: DataFrame,
+    examples: DataFrame | None = None,
+    gap: int | None = None,
+) -> DataFrame:
+    """RAdjF per (user_id, frequency, metadata_type, metadata_value).
+
+    Covers every frequency 1..N of each guest (N = the guest's bookings);
+    with ``examples`` given, only their (user_id, frequency) pairs are kept.
+    Values the history never touches give no row.
+    """
+    ranges = engagement_ranges(log, facets, gap)
     if examples is not None:
-        keys = examples.select("user_id", F.col("frequency").cast("int").alias("frequency")).distinct()
-        out = out.join(keys, ["user_id", "frequency"], "left_semi")
-    return out
+        return engagement_at(ranges, examples.select("user_id", F.col("frequency").cast("int")).distinct())
+    frequency = F.explode(F.sequence("first_frequency", "last_frequency")).alias("frequency")
+    return ranges.select("user_id", frequency, "metadata_type", "metadata_value", "RAdjF")
 
 
 PEER_KEY = ["RFM_Cohort", "frequency", "metadata_type", "metadata_value"]
@@ -106,27 +125,29 @@ def snapshot_affinities(
     log: DataFrame,
     facets: DataFrame,
     gap: int | None = None,
-    engagement: DataFrame | None = None,
+    ranges: DataFrame | None = None,
 ) -> DataFrame:
     """Affinity rows per (user_id, frequency, RFM_Cohort) of a cohort table.
 
     The snapshot, and so the cohort, is a function of (user_id, frequency):
     every example sharing it (a positive and the negatives that borrowed its
     snapshot, or all candidates of a guest) has the same affinities.
-    ``engagement`` may be a precomputed ``facet_engagement`` over all
-    frequencies, shared by several example sets.
+    ``ranges`` may be stored ``engagement_ranges``, shared by several example sets.
     """
     grain = cohorts.select("user_id", "frequency", "RFM_Cohort").distinct()
-    eng = engagement if engagement is not None else facet_engagement(log, facets, grain, gap)
-    return facet_affinity(eng.join(grain, ["user_id", "frequency"]))
+    if ranges is None:
+        ranges = engagement_ranges(log, facets, gap)
+    return facet_affinity(engagement_at(ranges, grain))
 
 
 def example_affinities(cohorts: DataFrame, log: DataFrame, facets: DataFrame, gap: int | None = None,
                        snapshots: DataFrame | None = None) -> DataFrame:
     """Affinity rows for every example of a cohort table: the per-snapshot
-    rows (computed once) joined to the examples last."""
+    rows (computed once) joined to the examples last.  Each example becomes a
+    dozen rows or more, so the examples are spread over all tasks before."""
     aff = snapshots if snapshots is not None else snapshot_affinities(cohorts, log, facets, gap)
-    return cohorts.select("user_id", "listing_id", "label", "frequency").join(
+    spread = cohorts.select("user_id", "listing_id", "label", "frequency").repartition("user_id", "listing_id")
+    return spread.join(
         aff, ["user_id", "frequency"]
     ).select(
         "user_id",

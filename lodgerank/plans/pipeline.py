@@ -154,12 +154,12 @@ class Pipeline:
     def affinities(self) -> DataFrame:
         log, facets_ = self.log(), self.read("facets")
         gap = affinity.largest_gap(log)
-        # Engagement at every (guest, frequency) serves both example sets.
-        files.write_table(affinity.facet_engagement(log, facets_, gap=gap), self.path("engagement"))
-        engagement = self.read("engagement")
+        # The ranges serve both example sets.
+        files.write_table(affinity.engagement_ranges(log, facets_, gap), self.path("engagement_ranges"))
+        ranges = self.read("engagement_ranges")
         for s in SETS:
             coh = self.read(f"{s}_cohorts")
-            snaps = affinity.snapshot_affinities(coh, log, facets_, gap, engagement=engagement)
+            snaps = affinity.snapshot_affinities(coh, log, facets_, gap, ranges=ranges)
             files.write_table(snaps, self.path(f"{s}_snapshot_affinities"))
             snaps = self.read(f"{s}_snapshot_affinities")
             files.write_table(

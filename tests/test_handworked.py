@@ -218,3 +218,27 @@ def test_fm_margin_closed_form(spark):
     assert math.isclose(m, -0.65)
     p = df.select(model.sigmoid(F.lit(m))).first()[0]
     assert math.isclose(p, 0.342990, rel_tol=1e-5)
+
+
+def test_engagement_ranges_cover_long_histories(spark):
+    """A guest of 150 bookings: looking up frequencies gives what adding up the
+    history gives, and the stored ranges are as many as the touched values."""
+    stays = [(1, n, n % 7, None if n == 1 else n % 5) for n in range(1, 151)] + [(2, 1, 3, None)]
+    log = spark.createDataFrame(stays, "user_id bigint, seq int, listing_id bigint, gap_days int")
+    facets = spark.createDataFrame(
+        [(i, "area", "north" if i else "south") for i in range(7)],
+        "listing_id bigint, metadata_type string, metadata_value string",
+    )
+    assert affinity.engagement_ranges(log, facets).count() == len(stays)
+    asked = [(1, f) for f in (1, 6, 7, 63, 64, 65, 128, 150)] + [(2, 1), (2, 2), (3, 1)]
+    got = affinity.facet_engagement(log, facets, spark.createDataFrame(asked * 2, "user_id bigint, frequency int"))
+    want = {}
+    for user, frequency in asked:
+        if frequency <= max((n for u, n, *_ in stays if u == user), default=0):
+            for u, n, listing, gap in stays:
+                if u == user and n <= frequency:
+                    key = (user, frequency, "north" if listing else "south")
+                    want[key] = want.get(key, 0) + (gap or 0)
+    rows = got.collect()
+    assert len(rows) == len(want)
+    assert {(r.user_id, r.frequency, r.metadata_value): r.RAdjF for r in rows} == {k: v / 4 for k, v in want.items()}
