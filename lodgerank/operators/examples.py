@@ -33,9 +33,10 @@ SEED = 2195
 _RUN_CHUNK = 4096
 
 
-def positive_examples(log: DataFrame) -> DataFrame:
+def positive_examples(log: DataFrame, *also: str) -> DataFrame:
     """Each booking with seq > 1: label 1, frequency = seq - 1, recency =
-    gap_days (the gap ending at this booking), monetary = running_avg_price."""
+    gap_days (the gap ending at this booking), monetary = running_avg_price.
+    ``also`` names columns of the log to keep."""
     return log.where(F.col("seq") > 1).select(
         "user_id",
         "listing_id",
@@ -43,6 +44,7 @@ def positive_examples(log: DataFrame) -> DataFrame:
         (F.col("seq") - 1).cast("int").alias("frequency"),
         F.col("gap_days").cast("int").alias("recency"),
         F.col("running_avg_price").alias("monetary"),
+        *also,
     )
 
 

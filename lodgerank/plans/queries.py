@@ -27,6 +27,7 @@ from lodgerank.operators import (
     model,
     neighbour_updates,
     recommend,
+    rolling_bounds,
     similarity,
     stats,
 )
@@ -264,6 +265,14 @@ def rfm_bounds_p98(spark: SparkSession, data_dir: str) -> DataFrame:
     return cohorts.rfm_bounds_p98(_positives(spark, data_dir))
 
 
+def rolling_rfm_bounds_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes a summary of the positives of each month; returns what the summaries
+    tell about each month and the eleven before it."""
+    path = files.new_work_dir(spark, "month_summaries")
+    rolling_bounds.store_month_summaries(examples.positive_examples(_log(spark, data_dir), "booked_at"), path)
+    return rolling_bounds.moving_bounds(rolling_bounds.read_month_summaries(spark, path))
+
+
 def scale_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weighted min-max scaled RFM values of the positives."""
     return cohorts.scale_rfm(_positives(spark, data_dir)).select(
