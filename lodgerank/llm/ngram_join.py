@@ -13,6 +13,11 @@ n-gram first pairs its texts with one hub; only texts that no hub links are
 paired among each other.  Texts joined by a hub are in one component already, so
 no component is lost, and rows stay in proportion to the input.
 
+A phrase that many texts share without being near copies must not pair them all.
+Of two similar sets, the smaller holds a shared n-gram in an even shorter prefix,
+which ends before the n-grams that texts of one pattern have in common, and only
+postings of similar set sizes meet.
+
 Links are counted afterwards.  All of them lie within components, so each
 component's sets are dealt into blocks, and every two blocks are compared as a
 whole by a matrix product; single pairs never become rows.
@@ -20,12 +25,13 @@ whole by a matrix product; single pairs never become rows.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodgerank.llm.components import connected
@@ -260,6 +266,11 @@ def _written(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def _row_id() -> Column:
+    """The doc_id, or a number made from the text where there is none."""
+    return F.coalesce(F.col("doc_id").cast("bigint"), F.pmod(F.xxhash64("text"), F.lit(NO_ID)) + NO_ID).alias("row_id")
+
+
 def similar_texts(docs: DataFrame, *, n: int = 5, percent: int = 80, count_links: bool = False) -> DataFrame:
     """Components of ``docs`` (doc_id, text) that near copies link.
 
@@ -276,10 +287,22 @@ def similar_texts(docs: DataFrame, *, n: int = 5, percent: int = 80, count_links
     ``count_links`` adds n_links, the number of other rows that each row's own
     text links with, equal sets included.
     """
+    named = lambda c: F.when(F.col(c) < NO_ID, F.col(c))
+    found = _components(docs, n, percent, count_links)
+    return found.select(
+        named("row_id").alias("doc_id"),
+        "n_shingles",
+        named("class_id").alias("class_id"),
+        named("component_id").alias("component_id"),
+        *(["n_links"] if count_links else []),
+    )
+
+
+def _components(docs: DataFrame, n: int, percent: int, count_links: bool = False) -> DataFrame:
+    """``similar_texts`` with the numbers of ``_row_id``."""
     spark = docs.sparkSession
     path = new_work_dir(spark, "similar-texts")
-    unnamed = F.pmod(F.xxhash64("text"), F.lit(NO_ID)) + NO_ID
-    rows = docs.select(F.coalesce(F.col("doc_id").cast("bigint"), unnamed).alias("row_id"), "text")
+    rows = docs.select(_row_id(), "text")
     summaries = _written(spark, _summaries(rows, n), f"{path}/sets")
     sets = summaries.where("row_id is not null").drop("slice")
     classes = sets.where("n > 0").groupBy("digest", "n").agg(F.min_by("spread", "row_id").alias("spread"), F.min("row_id").alias("row_id"), F.count(F.lit(1)).alias("copies"))
@@ -293,7 +316,7 @@ def similar_texts(docs: DataFrame, *, n: int = 5, percent: int = 80, count_links
     shared = postings.join(hubs, "gram").select("gram", "row_id", "n", "at", "hub")
     shared = _written(spark, shared, f"{path}/shared")
 
-    def fits(n1: str, at1: str, n2: str, at2: str) -> F.Column:
+    def fits(n1: str, at1: str, n2: str, at2: str) -> Column:
         """Length and positional filter; an overlap of at least percent / (100 + percent) of both sizes is needed."""
         a, b = F.col(n1), F.col(n2)
         rest = F.least(a - F.col(at1), b - F.col(at2))
@@ -309,9 +332,17 @@ def similar_texts(docs: DataFrame, *, n: int = 5, percent: int = 80, count_links
             grouped = shared.drop("hub").join(group, "row_id", "left").withColumn("group", F.coalesce("group", "row_id"))
             mixed_grams = grouped.groupBy("gram").agg(F.min("group").alias("x"), F.max("group").alias("y")).where("x <> y")
             open_ = _written(spark, grouped.join(mixed_grams.select("gram"), "gram"), f"{path}/open")
-            left, right = (open_.select("gram", *[F.col(c).alias(f"{c}_{s}") for c in ("row_id", "n", "at", "group")]) for s in "ab")
-            near = left.join(right, "gram").where("row_id_a < row_id_b and group_a <> group_b")
-            pairs = near.where(fits("n_a", "at_a", "n_b", "at_b")).select(F.col("row_id_a").alias("a"), F.col("row_id_b").alias("b"))
+            # Similar sizes lie in one band or in neighbouring ones; the bands are a little wider than they must be.
+            band = F.floor(F.log("n") / math.log(100.1 / percent))
+            smaller, larger = (
+                open_.select("gram", band.alias("band"), *[F.col(c).alias(f"{c}_{s}") for c in ("row_id", "n", "at", "group")])
+                for s in "ab"
+            )
+            smaller = smaller.where(fits("n_a", "at_a", "n_a", "at_a"))
+            smaller = smaller.withColumn("band", F.explode(F.array("band", F.col("band") + 1)))
+            near = smaller.join(larger, ["gram", "band"]).where("group_a <> group_b and (n_a, row_id_a) < (n_b, row_id_b)")
+            near = near.where(fits("n_a", "at_a", "n_b", "at_b"))
+            pairs = near.select(F.least("row_id_a", "row_id_b").alias("a"), F.greatest("row_id_a", "row_id_b").alias("b"))
             pairs = pairs.join(done, ["a", "b"], "left_anti")
         pairs = _written(spark, _alike(classes, pairs.distinct(), percent).distinct(), f"{path}/pairs-{k}")
         done = pairs
@@ -330,20 +361,20 @@ def similar_texts(docs: DataFrame, *, n: int = 5, percent: int = 80, count_links
         counts = _written(spark, _link_counts(rows, whole, n, percent), f"{path}/counts")
         members = members.join(counts, "digest", "left")
         n_links = [F.coalesce(F.col("copies") - 1 + F.coalesce("links", F.lit(0)), F.lit(0)).alias("n_links")]
-    named = lambda c: F.when(c < NO_ID, c)
     return sets.join(members, ["digest", "n"], "left").select(
-        named(F.col("row_id")).alias("doc_id"),
+        "row_id",
         F.col("n").alias("n_shingles"),
-        named(F.coalesce("class_id", "row_id")).alias("class_id"),
-        named(F.coalesce("component", "class_id", "row_id")).alias("component_id"),
+        F.coalesce("class_id", "row_id").alias("class_id"),
+        F.coalesce("component", "class_id", "row_id").alias("component_id"),
         *n_links,
     )
 
 
 def without_near_copies(docs: DataFrame, *, n: int = 5, percent: int = 80) -> DataFrame:
     """``docs``, with all its columns, less all but the smallest doc_id of each
-    component.  Documents without a doc_id stay."""
-    dropped = similar_texts(docs, n=n, percent=percent).where("doc_id <> component_id").select("doc_id").distinct()
+    component; a document without a doc_id stays only if the whole component has
+    none.  Rows that repeat both doc_id and text are kept or dropped together."""
+    dropped = _components(docs, n, percent).where("row_id <> component_id").select("row_id").distinct()
     dropped = _written(docs.sparkSession, dropped, new_work_dir(docs.sparkSession, "near-copies"))
     dropped = F.broadcast(dropped) if dropped.count() <= SMALL else dropped
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    return docs.select(_row_id(), F.struct("*").alias("document")).join(dropped, "row_id", "left_anti").select("document.*")

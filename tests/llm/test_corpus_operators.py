@@ -215,6 +215,22 @@ def test_similar_texts_take_odd_rows(docs, odd, none):
     assert kept.columns == docs.columns and 0 < kept.count() < len(odd)
 
 
+def test_near_copies_without_an_id_go_too(spark):
+    text = prose(random.Random(2), 60)
+    rows = [(None, text + " a"), (7, text), (None, text + " b"), (None, "another text"), (9, None), (None, None)]
+    kept = ngram_join.without_near_copies(spark.createDataFrame(rows, "doc_id int, text string"))
+    assert {tuple(r) for r in kept.collect()} == {rows[1], *rows[3:]}
+    nobody = ngram_join.without_near_copies(spark.createDataFrame([rows[0], rows[2]], "doc_id int, text string"))
+    assert nobody.count() == 1
+
+
+def test_texts_of_one_pattern_are_not_paired(spark):
+    phrase, other = prose(random.Random(4), 11), prose(random.Random(6), 40)
+    rows = [(i, f"{phrase} end{i}") for i in range(1500)] + [(5000 + i, f"{phrase} {other} end{i}") for i in range(3)]
+    got = ngram_join.similar_texts(spark.createDataFrame(rows, "doc_id long, text string"), n=4, percent=85)
+    assert {r.doc_id: r.component_id for r in got.collect()} == {i: min(i, 5000) for i, _ in rows}
+
+
 def test_exact_duplicates_match_plain_grouping(docs, odd, none):
     groups = defaultdict(list)
     for doc_id, text, *_ in odd:
