@@ -29,3 +29,12 @@ def test_long_history_takes_few_partitions(spark, stored):
     back = files.read_log(spark, str(path))
     assert back.select("user_id", "seq", "booking_id").exceptAll(log.select("user_id", "seq", "booking_id")).count() == 0
     assert back.count() == log.count()
+
+
+@pytest.mark.parametrize(("seq", "rows"), [(1, 101), (3, 101), (63, 1), (64, 1), (12_345, 1), (20_000, 1), (20_001, 0)])
+def test_one_sequence_number_opens_one_partition(spark, stored, seq, rows):
+    path, _ = stored
+    found = files.read_log(spark, str(path), seq=seq)
+    assert [r.seq for r in found.collect()] == [seq] * rows
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(seq_from" in plan
