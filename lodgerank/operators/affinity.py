@@ -16,10 +16,10 @@ the bookings; examples look up the ranges that hold their frequency.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lodgerank.functions.sequencing import chunked_sequence
+from lodgerank.sources import files
 
 _SEQ_CHUNK = 4096
 #: Frequencies that meet in one join key when examples look up their ranges.
@@ -43,27 +43,33 @@ def engagement_ranges(log: DataFrame, facets: DataFrame, gap: int | None = None)
     """RAdjF per (user_id, metadata_type, metadata_value), one row for each booking
     that touches the value: it holds from ``first_frequency`` to ``last_frequency``."""
     g = largest_gap(log) if gap is None else gap
-    touches = log.select("user_id", "seq", "listing_id", F.coalesce("gap_days", F.lit(0)).alias("gap")).join(
-        facets, "listing_id"
+    key = ["user_id", "metadata_type", "metadata_value"]
+    history = log.groupBy("user_id").agg(F.max("seq").alias("_n"))
+    block = F.floor(F.col("seq") / F.lit(_SEQ_CHUNK)).cast("long")
+    touches = (
+        log.select("user_id", "seq", "listing_id", F.coalesce("gap_days", F.lit(0)).alias("gap"), block.alias("_blk"))
+        .join(history, "user_id")
+        .join(facets.where("metadata_type is not null and metadata_value is not null"), "listing_id")
     )
-    touches = touches.withColumn("_blk", F.floor(F.col("seq") / F.lit(_SEQ_CHUNK)).cast("long"))
-    running = chunked_sequence(
-        touches,
-        ["user_id", "metadata_type", "metadata_value"],
+    within = Window.partitionBy(*key, "_blk").orderBy("seq")
+    upto = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = touches.select("*", F.sum("gap").over(upto).alias("_sum"), F.lead("seq").over(within).alias("_next"))
+
+    # Only histories longer than a block have sums to carry from one to the next.
+    blocks = touches.where(F.col("_n") >= _SEQ_CHUNK).groupBy(*key, "_blk")
+    blocks = blocks.agg(F.sum("gap").alias("_block_sum"), F.min("seq").alias("_block_first"))
+    along = Window.partitionBy(*key).orderBy("_blk")
+    carried = blocks.select(
+        *key,
         "_blk",
-        ["seq"],
-        index="_touch",
-        following=["seq"],
-        sums_before=["gap"],
+        F.sum("_block_sum").over(along.rowsBetween(Window.unboundedPreceding, -1)).alias("_before"),
+        F.lead("_block_first").over(along).alias("_later"),
     )
-    history = log.groupBy("user_id").agg(F.max("seq").alias("_n"))
-    total = F.col("sum_before_gap") + F.col("gap")
-    return running.join(history, "user_id").select(
-        "user_id",
-        "metadata_type",
-        "metadata_value",
+    total = F.coalesce("_before", F.lit(0)) + F.col("_sum")
+    return running.join(carried, [*key, "_blk"], "left").select(
+        *key,
         F.col("seq").cast("int").alias("first_frequency"),
-        F.coalesce(F.col("next_seq") - F.lit(1), F.col("_n")).cast("int").alias("last_frequency"),
+        F.coalesce(F.coalesce("_next", "_later") - F.lit(1), F.col("_n")).cast("int").alias("last_frequency"),
         (F.lit(0.0) if g == 0 else total.cast("double") / F.lit(float(g))).alias("RAdjF"),
     )
 
@@ -85,16 +91,18 @@ def facet_engagement(
     facets: DataFrame,
     examples: DataFrame | None = None,
     gap: int | None = None,
+    also: tuple[str, ...] = (),
 ) -> DataFrame:
     """RAdjF per (user_id, frequency, metadata_type, metadata_value).
 
     Covers every frequency 1..N of each guest (N = the guest's bookings);
-    with ``examples`` given, only their (user_id, frequency) pairs are kept.
+    with ``examples`` given, only their (user_id, frequency) pairs are kept,
+    with the columns of ``examples`` that ``also`` names.
     Values the history never touches give no row.
     """
     ranges = engagement_ranges(log, facets, gap)
     if examples is not None:
-        return engagement_at(ranges, examples.select("user_id", F.col("frequency").cast("int")).distinct())
+        return engagement_at(ranges, examples.select("user_id", F.col("frequency").cast("int"), *also).distinct())
     frequency = F.explode(F.sequence("first_frequency", "last_frequency")).alias("frequency")
     return ranges.select("user_id", frequency, "metadata_type", "metadata_value", "RAdjF")
 
@@ -112,12 +120,17 @@ def peer_bounds(engagement: DataFrame) -> DataFrame:
 def facet_affinity(engagement: DataFrame) -> DataFrame:
     """Add ``affinity`` = (RAdjF - min) / (max - min) among peers, 0.0 when
     max = min.  Peer groups are aggregated first and joined back, so a huge
-    peer group is never one window partition."""
-    bounds = peer_bounds(engagement)
-    j = engagement.join(bounds, PEER_KEY)
-    span = F.col("max_RAdjF") - F.col("min_RAdjF")
-    aff = F.when(span == 0, F.lit(0.0)).otherwise((F.col("RAdjF") - F.col("min_RAdjF")) / span)
-    return j.select(*engagement.columns, aff.alias("affinity"))
+    peer group is never one window partition.  Engagement is stored, and so are
+    the bounds of groups that differ: these are few, and their size tells Spark
+    whether the engagement rows need to move for the join."""
+    spark = engagement.sparkSession
+    path = files.new_work_dir(spark, "affinity")
+    files.write_table(engagement.dropna(subset=PEER_KEY), f"{path}/engagement")
+    stored = files.read_table(spark, f"{path}/engagement")
+    files.write_table(peer_bounds(stored).where("max_RAdjF > min_RAdjF"), f"{path}/bounds")
+    j = stored.join(files.read_table(spark, f"{path}/bounds"), PEER_KEY, "left")
+    aff = (F.col("RAdjF") - F.col("min_RAdjF")) / (F.col("max_RAdjF") - F.col("min_RAdjF"))
+    return j.select(*engagement.columns, F.coalesce(aff, F.lit(0.0)).alias("affinity"))
 
 
 def snapshot_affinities(
