@@ -119,13 +119,15 @@ def nearest(
     limit: int,
     decimals: int,
 ) -> DataFrame:
-    """The ``limit`` best ``points`` for each that is ``asked``, itself included, by
-    score rounded to ``decimals``, then by id.
-
-    ``points`` has a unique id, the attributes (numeric ones without nulls) and
-    ``asked``.  Returns gid, the id asked for, and as arrays in order of rank:
-    yid, ``same`` (bit i is set where categorical attribute i is equal) and each
-    numeric attribute.
+    """The ``limit`` best of the ``points`` that compete, for each that is ``asked``, by
+    score rounded to ``decimals``, then by id.  A point may be on its own list.
+
+    ``points`` has a unique id, the attributes (numeric ones without nulls), ``asked``
+    and ``competes``; one that does not compete has ``limit`` competitors with its very
+    attributes.  Returns one row for each list: ids, the points that share it, their
+    numeric attributes (``x_`` and the name), and as arrays in order of rank: yid,
+    ``same`` (bit i is set where categorical attribute i is equal) and each numeric
+    attribute.
     """
     cats, nums = [c for c, _ in categorical], [c for c, _ in numeric]
     scales = [(w, float(ranges[c][1] - ranges[c][0]) if ranges[c][0] is not None else 0.0) for c, w in numeric]
@@ -148,7 +150,8 @@ def nearest(
     lists = sent.sortWithinPartitions("for_tile", "gap", "tile").select("for_tile", "same", "ids", "asked", "numbers")
     arrays = ", ".join(f"{c} array<double>" for c in nums)
     return lists.mapInArrow(
-        _searcher(nums, scales, categorical, limit, decimals), f"gid long, yid array<long>, same array<int>, {arrays}"
+        _searcher(nums, scales, categorical, limit, decimals),
+        ", ".join(["ids array<long>", *[f"x_{c} double" for c in nums], "yid array<long>", "same array<int>", arrays]),
     )
 
 
@@ -164,12 +167,13 @@ def _sorted_by_place(points: DataFrame, cats: list, nums: list, scales: list, ra
                 bit = F.shiftright(unit, b).bitwiseAND(F.lit(1).cast("long"))
                 place = place.bitwiseOR(F.shiftleft(bit, b * len(nums) + i))
     parts = max(1, n_points // _CUT_ROWS)
-    placed = points.select("id", "asked", *cats, *[F.col(c).cast("double") for c in nums], place.alias("_place"))
+    placed = points.select("id", "asked", "competes", *cats, *[F.col(c).cast("double") for c in nums], place.alias("_place"))
     return placed.repartitionByRange(parts, *cats, "_place", "id").drop("_place")
 
 
 def _cutter(cats: list, nums: list, scales: list, categorical: list, limit: int):
-    """Cuts the points of a partition into tiles, each of one category."""
+    """Cuts the points of a partition into tiles, each of one category.  Points that do
+    not compete have tiles of their own, with an ``n`` of 0."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         batches = list(batches)
@@ -180,7 +184,8 @@ def _cutter(cats: list, nums: list, scales: list, categorical: list, limit: int)
         numbers = np.stack([rows[c].to_numpy() for c in nums])
         scaled = np.stack([w * v / span if span else 0.0 * v for (w, span), v in zip(scales, numbers)])
         codes = [rows[c].combine_chunks().dictionary_encode().indices.fill_null(-1).to_numpy() for c in cats]
-        kind = np.unique(np.stack(codes), axis=1, return_inverse=True)[1].ravel() if cats else np.zeros(len(ids), int)
+        competes = rows["competes"].to_numpy()
+        kind = np.unique(np.stack([*codes, competes]), axis=1, return_inverse=True)[1].ravel()
         first = TaskContext.get().partitionId() << 32
         order = np.argsort(kind, kind="stable")
         out = []
@@ -191,14 +196,17 @@ def _cutter(cats: list, nums: list, scales: list, categorical: list, limit: int)
                 same += weight * (value is not None)
             for part in _halved(scaled, group, _TILE if len(group) >= limit else _RARE_TILE):
                 reach, own = None, part[asked[part]]
-                if len(own) and len(part) >= limit:
+                if not competes[part[0]]:
+                    reach = 1.0 - same - sum(weight for weight, _ in scales)
+                elif len(own) and len(part) >= limit:
                     scores = _scores(numbers[:, own], numbers[:, part], same, scales)
                     reach = 1.0 - float(np.partition(scores, len(part) - limit, axis=1)[:, len(part) - limit].min())
                 elif len(own):
                     reach = float("inf")
                 lo, hi = scaled[:, part].min(axis=1), scaled[:, part].max(axis=1)
                 packed = [ids[part].tobytes(), asked[part].tobytes(), numbers[:, part].tobytes()]
-                out.append([first + len(out), *values, len(part), reach, lo.tolist(), hi.tolist(), *packed])
+                n = len(part) if competes[part[0]] else 0
+                out.append([first + len(out), *values, n, reach, lo.tolist(), hi.tolist(), *packed])
         fields = [("tile", pa.int64()), *[(c, rows[c].type) for c in cats], ("n", pa.int32()), ("reach", pa.float64())]
         fields += [("lo", pa.list_(pa.float64())), ("hi", pa.list_(pa.float64()))]
         fields += [(c, pa.binary()) for c in ("ids", "asked", "numbers")]
@@ -211,7 +219,8 @@ def _cutter(cats: list, nums: list, scales: list, categorical: list, limit: int)
 
 def _tiles_in_reach(bounds: DataFrame, categorical: list, n_numeric: int, limit: int) -> DataFrame:
     """(for_tile, tile, gap, same) for every tile that may hold a listing of a list
-    asked for in ``for_tile``; the tile itself comes first, with a negative gap."""
+    asked for in ``for_tile``; the tile itself comes first, with a negative gap, and
+    without ``same`` if its points do not compete."""
     here = bounds.where("reach is not null").select(*[F.col(c).alias(f"x_{c}") for c in bounds.columns])
     penalty, same = F.lit(0.0), F.lit(0)
     for i, (c, weight) in enumerate(categorical):
@@ -237,23 +246,28 @@ def _tiles_in_reach(bounds: DataFrame, categorical: list, n_numeric: int, limit:
     here = here.join(counted, "x_tile", "left").withColumn("x_reach", reach)
 
     own = F.col("x_tile") == F.col("tile")
-    return here.join(F.broadcast(bounds), own | (least <= F.col("x_reach"))).select(
-        F.col("x_tile").alias("for_tile"), "tile", F.when(own, -1.0).otherwise(least).alias("gap"), same.alias("same")
+    near = own | ((F.col("n") > 0) & (least <= F.col("x_reach")))
+    return here.join(F.broadcast(bounds), near).select(
+        F.col("x_tile").alias("for_tile"),
+        "tile",
+        F.when(own, -1.0).otherwise(least).alias("gap"),
+        F.when(F.col("n") > 0, same).alias("same"),
     )
 
 
 def _searcher(nums: list, scales: list, categorical: list, limit: int, decimals: int):
     """Compares the asked listings of each tile with the tiles sent to it."""
 
-    def lists_of(ids: np.ndarray, lists: _Lists) -> pa.RecordBatch:
+    def lists_of(groups: list[np.ndarray], lists: _Lists) -> pa.RecordBatch:
         lists.shrink()
         row, _, yid, same, *numbers = lists.kept[0]
-        starts = pa.array(np.searchsorted(row, np.arange(len(ids) + 1)), pa.int32())
+        starts = pa.array(np.searchsorted(row, np.arange(len(groups) + 1)), pa.int32())
         columns = [pa.ListArray.from_arrays(starts, pa.array(values)) for values in (yid, same, *numbers)]
-        return pa.RecordBatch.from_arrays([pa.array(ids), *columns], names=["gid", "yid", "same", *nums])
+        columns = [pa.array(groups, pa.list_(pa.int64())), *[pa.array(x) for x in lists.x], *columns]
+        return pa.RecordBatch.from_arrays(columns, names=["ids", *[f"x_{c}" for c in nums], "yid", "same", *nums])
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tile, asked_ids, lists = None, None, None
+        tile, groups, lists = None, None, None
         for batch in batches:
             for i in range(len(batch)):
                 for_tile, pattern, ids, asked, numbers = (batch.column(c)[i].as_py() for c in range(5))
@@ -261,14 +275,19 @@ def _searcher(nums: list, scales: list, categorical: list, limit: int, decimals:
                 numbers = np.frombuffer(numbers, np.float64).reshape(len(nums), -1)
                 if for_tile != tile:
                     if lists:
-                        yield lists_of(asked_ids, lists)
+                        yield lists_of(groups, lists)
                     own = np.frombuffer(asked, bool)
-                    tile, asked_ids, lists = for_tile, ids[own], _Lists(numbers[:, own], limit, scales, decimals)
+                    x, group = np.unique(numbers[:, own], axis=1, return_inverse=True)
+                    order = np.argsort(group.ravel(), kind="stable")
+                    groups = np.split(ids[own][order], np.cumsum(np.bincount(group.ravel()))[:-1])
+                    tile, lists = for_tile, _Lists(x, limit, scales, decimals)
+                if pattern is None:
+                    continue
                 same = 0.0
                 for bit, (_, weight) in enumerate(categorical):
                     same += weight * (pattern >> bit & 1)
                 lists.add(ids, numbers, same, pattern)
         if lists:
-            yield lists_of(asked_ids, lists)
+            yield lists_of(groups, lists)
 
     return search

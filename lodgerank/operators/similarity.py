@@ -15,8 +15,9 @@ exact same rows with less work:
 
 * **Clones.** Listings with identical attributes score identically against
   everybody, so only the k + 1 smallest ids of each identical group can ever
-  be someone's neighbour, and every member of a group shares one ranked list
-  (minus itself).  Groups are ranked once and expanded at the end.
+  be someone's neighbour, and its members share ranked lists (minus themselves).
+  The search knows the members, so lists are expanded where they are found and
+  never move between machines.
 * **Search.** ``neighbour_search`` compares each group with the listings near it
   only.
 * **Scores last.** Ranked lists carry their listings' attributes, so the parts of
@@ -195,32 +196,30 @@ def top_k_similar(
     def asked(ids: DataFrame) -> DataFrame:
         return ids if only is None else ids.join(only.select(F.col(idc).alias("id")), "id", "left_semi")
 
-    # --- clone groups: gid = smallest id of identical attribute tuples -------
-    groups = scored_items.groupBy(*[F.col(c).alias(f"of_{c}") for c in attrs]).agg(F.min("id").alias("gid"))
+    # --- only the first k + 1 of identical listings compete ------------------
+    w_first = Window.partitionBy(*attrs).orderBy("id")
+    first = scored_items.withColumn("_r", F.row_number().over(w_first)).where(F.col("_r") <= k + 1)
+    large = first.groupBy(*[F.col(c).alias(f"of_{c}") for c in attrs]).agg(F.max("id").alias("last"), F.count("id").alias("n"))
     same_group = [F.col(c).eqNullSafe(F.col(f"of_{c}")) for c in attrs]
-    members = asked(scored_items.join(groups, same_group).select("id", "gid", *nums))
-    w_rep = Window.partitionBy(*attrs).orderBy("id")
-    reps = (
-        scored_items.withColumn("_r", F.row_number().over(w_rep))
-        .where(F.col("_r") <= k + 1)
-        .join(groups, same_group)
-        .select("id", "gid", *attrs)
+    points = scored_items.join(large.where(F.col("n") == k + 1), same_group, "left").select(
+        "id", *attrs, (F.col("last").isNull() | (F.col("id") <= F.col("last"))).alias("competes")
     )
-    asked_for = F.col("id") == F.col("gid")
-    if only is not None:
-        wanted = members.select("gid", F.lit(True).alias("wanted")).distinct()
-        reps, asked_for = reps.join(wanted, "gid", "left"), asked_for & F.col("wanted").isNotNull()
-    reps = reliable_checkpoint(reps.select("id", *attrs, asked_for.alias("asked")))
-    group_lists = nearest(reps, list(spec.categorical), list(spec.numeric), ranges, k + 1, SCORE_DECIMALS)
-
-    # --- expand group lists to members, dropping self -----------------------
-    # A member that is on its group's list moves those behind it up by one.
+    if only is None:
+        points = points.withColumn("asked", F.lit(True))
+    else:
+        wanted = only.select(F.col(idc).alias("id"), F.lit(True).alias("asked")).distinct()
+        points = points.join(wanted, "id", "left").withColumn("asked", F.col("asked").isNotNull())
+    points = reliable_checkpoint(points.where("competes or asked"))
+    lists = nearest(points, list(spec.categorical), list(spec.numeric), ranges, k + 1, SCORE_DECIMALS)
+
+    # --- expand lists to the listings that share them, dropping self ---------
+    # A listing that is on its own list moves those behind it up by one.
     own = F.array_position("yid", F.col("id"))
-    ranked = members.join(group_lists.withColumnsRenamed({c: f"_{c}" for c in nums}), "gid").select(
+    ranked = lists.select("*", F.explode("ids").alias("id")).select(
         F.col("id").alias("listing_id_x"),
-        *[F.col(c).alias(f"x_{c}") for c in nums],
+        *[F.col(f"x_{c}") for c in nums],
         own.alias("own"),
-        F.posexplode(F.arrays_zip("yid", "same", *[F.col(f"_{c}") for c in nums])).alias("place", "y"),
+        F.posexplode(F.arrays_zip("yid", "same", *nums)).alias("place", "y"),
     )
     rank = F.col("place") + F.when((F.col("own") > 0) & (F.col("own") <= F.col("place")), 0).otherwise(1)
     scored_lists = ranked.where((F.col("place") + 1 != F.col("own")) & (rank <= k)).select(
@@ -229,7 +228,7 @@ def top_k_similar(
         rank.alias("similarity_rank"),
         F.col("y.same").alias("same"),
         *[f"x_{c}" for c in nums],
-        *[F.col(f"y._{c}").alias(f"y_{c}") for c in nums],
+        *[F.col(f"y.{c}").alias(f"y_{c}") for c in nums],
     )
 
     def finished(pairs: DataFrame, same: Column | None = None) -> DataFrame:

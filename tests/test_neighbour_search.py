@@ -49,3 +49,22 @@ def test_expanded_lists_are_not_shuffled(spark):
     plan = similarity.top_k_similar(listings, k=5)._jdf.queryExecution().executedPlan().toString()
     above, found, _ = plan.partition("Generate posexplode")
     assert found and "Exchange" not in above and "Window" not in above
+
+
+def test_lists_expand_where_they_are_found(spark):
+    """A list is much larger than the listing it belongs to, so no join moves it."""
+    _, listings = _catalogue(spark, 300)
+    plan = similarity.top_k_similar(listings, k=5)._jdf.queryExecution().executedPlan().toString()
+    between = plan.partition("Generate posexplode")[2].partition("MapInArrow")
+    assert between[1] and "Exchange" not in between[0] and "Join" not in between[0]
+
+
+def test_many_copies_of_a_listing_share_the_smallest_ids(spark):
+    """Thirty copies of one made-up listing and, on the next price, of another."""
+    rows = [(i, 1, "Hill", 2, 80.0 + i // 30, 4.5) for i in range(60)]
+    listings = spark.createDataFrame(rows, _catalogue(spark, 1)[1].schema)
+    found = {(r["listing_id_x"], r["similarity_rank"]): r["listing_id_y"] for r in similarity.top_k_similar(listings, k=3).collect()}
+    for i, *_ in rows:
+        first = i // 30 * 30
+        assert [found[i, rank] for rank in (1, 2, 3)] == [y for y in range(first, first + 4) if y != i][:3]
+    assert len(found) == 180
