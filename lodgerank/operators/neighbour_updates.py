@@ -129,12 +129,13 @@ def update_neighbours(spark: SparkSession, path: str, old: DataFrame, new: DataF
     the same."""
     stored = read_neighbours(spark, path)
     refresh = refreshed_lists(stored, old, new, k, work_dir)
-    gone = refresh.replaced.withColumnRenamed("listing_id", "listing_id_x").distinct()
-    parts = gone.select(_part().alias("part")).distinct()
-    kept = files.read_table(spark, path).join(parts, "part", "left_semi").join(gone, "listing_id_x", "left_anti")
-    fresh = refresh.lists.withColumn("part", _part())
-    files.write_table(kept.select(fresh.columns).union(fresh), f"{work_dir}/parts")
-    ready = files.read_table(spark, f"{work_dir}/parts").repartition("part")
+    ready = refresh.lists.withColumn("part", _part())
+    if not refresh.rebuilt:  # else no stored list is kept
+        gone = refresh.replaced.withColumnRenamed("listing_id", "listing_id_x").distinct()
+        parts = F.broadcast(gone.select(_part().alias("part")).distinct())
+        kept = files.read_table(spark, path).join(parts, "part", "left_semi").join(gone, "listing_id_x", "left_anti")
+        files.write_table(kept.select(ready.columns).union(ready), f"{work_dir}/parts")
+        ready = files.read_table(spark, f"{work_dir}/parts")
     ready.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("part").parquet(path)
     return refresh
 

@@ -71,6 +71,16 @@ def test_a_moved_range_rebuilds_every_list(spark, old, stored, tmp_path):
     assert same_rows(refresh.lists.toPandas(), top_k_similar(new, K).toPandas()) is None
 
 
+def test_a_rebuilt_table_is_written_without_a_copy(spark, old, stored, tmp_path):
+    """No stored list is kept, so none is joined to the new ones and written twice."""
+    new, _ = edited(spark, old, price=1e6)
+    path, work = str(tmp_path / "table"), tmp_path / "work"
+    nu.store_neighbours(stored, path)
+    refresh = nu.update_neighbours(spark, path, old, new, K, str(work))
+    assert refresh.rebuilt and sorted(p.name for p in work.iterdir()) == ["lists", "replaced"]
+    assert same_rows(nu.read_neighbours(spark, path).select(refresh.lists.columns).toPandas(), refresh.lists.toPandas()) is None
+
+
 def test_differences_name_both_sides(spark):
     schema = "listing_id_x bigint, similarity_rank int, listing_id_y bigint, listing_sim double"
     before = spark.createDataFrame([(1, 1, 2, 0.5), (1, 2, 3, 0.4), (4, 1, 1, None), (5, 1, 1, 0.1)], schema)
