@@ -64,6 +64,11 @@ def _log(spark, d):
     return bookings.booking_log(tables.bookings(spark, d), _listings(spark, d))
 
 
+def _stored_log(spark, d):
+    """The log for jobs that read it several times."""
+    return bookings.stored_booking_log(tables.bookings(spark, d), _listings(spark, d))
+
+
 def _clean(spark, d):
     """Clean bookings reduced to the columns the reports use."""
     return bookings.clean_bookings(
@@ -296,7 +301,7 @@ def rfm_cohorts_job(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- affinities ---------------------------------------------------------------
 def facet_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gap-weighted engagement of each positive example with every touched facet value."""
-    log = _log(spark, data_dir)
+    log = _stored_log(spark, data_dir)
     facets = catalogue.listing_facets(_listings(spark, data_dir))
     return affinity.facet_engagement(log, facets, examples.positive_examples(log))
 

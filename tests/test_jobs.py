@@ -250,3 +250,10 @@ def test_odd_tables(spark, data_root):
     assert top.count() == n * min(10, n - 1)
     merged = queries.catalogue_as_of(spark, odd)
     assert merged.count() == merged.select("listing_id").distinct().count()
+
+
+def test_engagement_reads_the_log_from_a_table(spark, data_root):
+    """The log is read several times for it; each reading of a plan that still has
+    to number the bookings would do so again."""
+    engagement = queries.facet_engagement(spark, f"{data_root}/sf0.001")
+    assert "InMemoryTableScan" not in engagement._jdf.queryExecution().executedPlan().toString()
