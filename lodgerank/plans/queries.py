@@ -237,7 +237,7 @@ def sample_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def borrow_context(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sampled negatives carrying a random positive snapshot of the same guest."""
-    pos = _positives(spark, data_dir)
+    pos = examples.positive_examples(_stored_log(spark, data_dir))
     neg = examples.sample_negatives(pos, _listings(spark, data_dir), 2, SEED)
     return examples.borrow_context(neg, pos, SEED)
 
