@@ -20,6 +20,9 @@ ROUND_BITS = 3
 #: Rows in a run, at most about; runs, and with them rounds, follow the row count.
 RUN_ROWS = 1 << 20
 SPACE = " \t\n\x0b\x0c\r"
+#: Prints of copies up to this number are broadcast (16 bytes each); more are joined by shuffle.
+FEW_COPIES = 1_000_000
+ROW_PRINT = ["print_1", "print_2"]
 
 
 def squeezed(text: Column | str) -> Column:
@@ -57,6 +60,11 @@ def _fingerprints() -> list[Column]:
     ]
 
 
+def _row_print() -> list[Column]:
+    """Two hashes of doc_id and exact text, by which a row is known when it is read again."""
+    return [F.xxhash64(F.lit(k), "doc_id", "text").alias(name) for k, name in enumerate(ROW_PRINT)]
+
+
 def rounds_for(rows: int) -> int:
     """Merge rounds for runs of at most ``RUN_ROWS`` rows; two at least, so that the
     copies of one text never start in one task."""
@@ -66,11 +74,11 @@ def rounds_for(rows: int) -> int:
     return rounds
 
 
-def _groups(docs: DataFrame, rounds: int | None) -> tuple[DataFrame, DataFrame]:
-    """Every row's fingerprints, and the best row of each text."""
+def _groups(docs: DataFrame, rounds: int | None, *also: Column) -> tuple[DataFrame, DataFrame]:
+    """Every row's fingerprints (with what ``also`` adds), and the best row of each text."""
     path = new_work_dir(docs.sparkSession, "digests")
     chars = F.length(F.coalesce("text", F.lit(""))).alias("chars")
-    docs.select(F.monotonically_increasing_id().alias("row_id"), "doc_id", chars, *_fingerprints()).write.parquet(path)
+    docs.select(F.monotonically_increasing_id().alias("row_id"), "doc_id", chars, *_fingerprints(), *also).write.parquet(path)
     rows = docs.sparkSession.read.parquet(path)  # the written row_id stays the same whatever is read again
     best = F.struct((-F.col("chars")).alias("shorter"), F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_id")
     return rows, merge_runs(rows.withColumn("best", best), rounds or rounds_for(rows.count()))
@@ -98,15 +106,19 @@ def exact_duplicates(docs: DataFrame, rounds: int | None = None) -> DataFrame:
 
 def without_exact_duplicates(docs: DataFrame, rounds: int | None = None) -> DataFrame:
     """``docs``, with all its columns, less the copies that ``exact_duplicates``
-    does not keep."""
-    _, groups = _groups(docs, rounds)
-    path = new_work_dir(docs.sparkSession, "copied")
-    copied = groups.where("n > 1").select(F.struct("digest", "check").alias("copied"), F.col("best").alias("copied_best"))
-    copied.write.parquet(path)  # its size tells Spark how to join
-    copied = docs.sparkSession.read.parquet(path)
-    marked = docs.withColumn("own_print", F.struct(*_fingerprints()))
-    same = F.col("own_print") == F.col("copied")
-    chars = F.length(F.coalesce("text", F.lit("")))
-    best = F.col("doc_id").eqNullSafe(F.col("copied_best.doc_id")) & (chars == -F.col("copied_best.shorter"))
-    kept = marked.join(copied, same).where(best).dropDuplicates(["own_print"])
-    return marked.join(copied, same, "left_anti").select(docs.columns).union(kept.select(docs.columns))
+    does not keep.  Copies are told by their row prints alone, so that texts stay
+    where they are read unless the copies are too many to broadcast."""
+    spark, path = docs.sparkSession, new_work_dir(docs.sparkSession, "copied")
+    rows, groups = _groups(docs, rounds, *_row_print())
+    groups.where("n > 1").select("digest", "check", F.col("best.row_id").alias("best_id")).write.parquet(f"{path}/groups")
+    copied = rows.join(spark.read.parquet(f"{path}/groups"), ["digest", "check"])  # the written size tells Spark how to join
+    prints = copied.groupBy(*ROW_PRINT).agg(F.max(F.col("row_id") == F.col("best_id")).alias("stays"), F.count(F.lit(1)).alias("n"))
+    prints.where("n > 1 or not stays").write.parquet(f"{path}/prints")
+    prints = spark.read.parquet(f"{path}/prints")
+    repeated = prints.where("stays")  # rows that repeat doc_id and text: one of them is kept
+    by_print = docs.select(*_row_print(), F.struct("*").alias("document"))
+    met = F.broadcast if prints.count() <= FEW_COPIES else lambda x: x
+    left = by_print.join(met(prints), ROW_PRINT, "left_anti")
+    if not repeated.isEmpty():
+        left = left.union(by_print.join(met(repeated), ROW_PRINT, "left_semi").dropDuplicates(ROW_PRINT))
+    return left.select("document.*")

@@ -252,6 +252,23 @@ def test_exact_duplicates_match_plain_grouping(docs, odd, none):
     assert exact_dedup.exact_duplicates(none).count() == exact_dedup.without_exact_duplicates(none).count() == 0
 
 
+def test_dropping_copies_leaves_texts_where_they_are_read(spark, monkeypatch):
+    rows = [(i, f"made-up text {i // 2}" + " " * (i % 2)) for i in range(60)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    size = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(size)
+    spark.conf.set(size, -1)  # as for tables of any size
+    try:
+        left = exact_dedup.without_exact_duplicates(frame)
+        assert "SortMergeJoin" not in left._jdf.queryExecution().executedPlan().toString()
+        assert {r.doc_id for r in left.collect()} == set(range(1, 60, 2))
+        monkeypatch.setattr(exact_dedup, "FEW_COPIES", 0)
+        twice = exact_dedup.without_exact_duplicates(frame.union(frame))
+        assert sorted(r.doc_id for r in twice.collect()) == list(range(1, 60, 2))
+    finally:
+        spark.conf.set(size, before)
+
+
 def test_merge_runs_follow_the_row_count(docs):
     assert [exact_dedup.rounds_for(n) for n in (0, 64 << 20, (64 << 20) + 1, 50_000_000_000)] == [2, 2, 3, 6]
     results = [Counter(exact_dedup.exact_duplicates(docs, rounds).collect()) for rounds in (2, 3)]
