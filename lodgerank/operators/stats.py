@@ -1,8 +1,8 @@
 """Descriptive statistics over the clean log: facet counts, quantiles and
 approximate distinct guests.
 
-Quantiles use ``percentile_approx`` and distinct counts HyperLogLog++
-(``approx_count_distinct``): both merge fixed-size partial sketches, so a hot
+Quantiles use ``percentile_approx`` and distinct counts HyperLogLog sketches
+(``hll_sketch_agg``): both merge partial sketches of bounded size, so a hot
 listing or a huge table never needs one task to see all of its rows.
 """
 
@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 QUANTILE_ACCURACY = 10000
-DISTINCT_RSD = 0.01
+#: Sketches have 2 to this power registers: a relative error of 0.8%.
+DISTINCT_LG_K = 14
 
 
 def facet_booking_counts(clean: DataFrame, facets: DataFrame) -> DataFrame:
@@ -79,7 +80,9 @@ def rfm_quantile_summary(rfm: DataFrame, quantiles: list[float] = (0.25, 0.5, 0.
 
 
 def approx_distinct_guests(clean: DataFrame) -> DataFrame:
-    """Per booked listing, HyperLogLog++ estimate of distinct guests."""
-    return clean.groupBy("listing_id").agg(
-        F.approx_count_distinct("user_id", DISTINCT_RSD).cast("long").alias("guests")
-    )
+    """Per booked listing, HyperLogLog estimate of distinct guests.
+
+    A sketch is as small as its listing's guests are few, and a task holds few at
+    once, so memory does not grow with the number of listings."""
+    sketch = F.hll_sketch_agg("user_id", F.lit(DISTINCT_LG_K))
+    return clean.groupBy("listing_id").agg(F.hll_sketch_estimate(sketch).cast("long").alias("guests"))

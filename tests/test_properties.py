@@ -208,6 +208,11 @@ def test_sample_listings_size(small):
     assert list(s.sort_values("listing_id").sample_id) == list(range(1, len(s) + 1))
 
 
+def test_listings_with_few_guests_have_small_exact_sketches(spark):
+    nine = spark.range(180_000).selectExpr("id div 9 as listing_id", "id as user_id")
+    assert [r[0] for r in stats.approx_distinct_guests(nine).select("guests").distinct().collect()] == [9]
+
+
 def test_approx_distinct_error_bounds(small):
     d, listings, log, _ = small
     est = stats.approx_distinct_guests(log).toPandas().set_index("listing_id").guests
