@@ -62,7 +62,8 @@ def co_booked_listings(bookings: DataFrame, n: int = 10, busy: int = BUSY) -> Da
     through_busy = through_busy.withColumnRenamed("count", "both").select(swapped.columns)
 
     # A pair may come from both sides; the one through busy guests then counts too few.
-    candidates = pairs.select(swapped.columns).union(swapped).union(through_busy)
+    # Rows of a listing meet once, for its overlaps and for their ranks.
+    candidates = pairs.select(swapped.columns).union(swapped).union(through_busy).repartition("listing_id_x")
     overlaps = candidates.groupBy("listing_id_x", "listing_id_y").agg(
         F.max("both").cast("bigint").alias("guests_both"), (F.max("guests_x") + F.max("guests_y") - F.max("both")).alias("guests_either")
     )

@@ -33,3 +33,9 @@ def test_busy_guests_change_nothing(spark, busy):
     assert {tuple(r)[:5] for r in got} == plain(set(booked), 4)
     assert len(got) == len({(r.listing_id_x, r.overlap_rank) for r in got})
     assert all(r.overlap == r.guests_both / r.guests_either for r in got)
+
+
+def test_candidates_of_a_listing_move_once(spark):
+    found = co_booked_listings(spark.range(50).selectExpr("id % 7 as user_id", "id as listing_id"))
+    ranked = found._jdf.queryExecution().executedPlan().toString().split("Union")[0]
+    assert ranked.count("Exchange") == 1
